@@ -23,8 +23,8 @@ def rounded_cents(value: Column) -> Column:
 
 
 def decimal_text(text: Column) -> Column:
-    """Decimal text as DECIMAL(38,10); null when it is not a plain decimal number."""
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("decimal(38,10)"))
+    """Decimal text as DECIMAL(38,18), exact to 18 places; null when it is not a plain decimal number."""
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("decimal(38,18)"))
 
 
 def cents_within(value: Column, limit: int, precision: int) -> Column:

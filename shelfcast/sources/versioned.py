@@ -36,23 +36,32 @@ def committed_versions(spark: SparkSession, base: str) -> list[int]:
     return sorted(found)
 
 
-def read_current(spark: SparkSession, base: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
+def read_current(
+    spark: SparkSession, base: str, schema=None, fmt: str = "parquet", options: dict | None = None
+) -> DataFrame | None:
     """The newest committed version under ``base``, or None when there is none."""
     versions = committed_versions(spark, base)
     if not versions:
         return None
-    reader = spark.read.format(fmt) if schema is None else spark.read.format(fmt).schema(schema)
+    reader = spark.read.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
     return reader.load(f"{base}/{_PREFIX}{versions[-1]}")
 
 
 def write_version(
-    spark: SparkSession, df: DataFrame, base: str, partition_by: list[str] | None = None, fmt: str = "parquet"
+    spark: SparkSession,
+    df: DataFrame,
+    base: str,
+    partition_by: list[str] | None = None,
+    fmt: str = "parquet",
+    options: dict | None = None,
 ) -> DataFrame:
     """Write ``df`` as a new version under ``base`` and return the newest committed version."""
     versions = committed_versions(spark, base)
     version = max(time.time_ns() // 1000, (versions[-1] + 1) if versions else 0)
-    writer = df.write.mode("errorifexists").format(fmt)
+    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(f"{base}/{_PREFIX}{version}")
-    return read_current(spark, base, schema=df.schema, fmt=fmt)
+    return read_current(spark, base, schema=df.schema, fmt=fmt, options=options)

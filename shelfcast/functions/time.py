@@ -52,3 +52,9 @@ def parse_wall_clock(text: Column) -> Column:
     ok = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
     parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
     return F.when(ok & parsed.isNotNull(), F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm:ss")))
+
+
+def truncate_to_hour(ts: Column) -> Column:
+    """The start of the hour of a zone-free time."""
+    into_hour = F.minute(ts) * 60 + F.second(ts)
+    return F.timestamp_add("SECOND", -into_hour, truncate_to_second(ts))

@@ -22,7 +22,7 @@ def stage_products(history: DataFrame) -> DataFrame:
     return history.select(F.col("id").alias("product_id"), *PRODUCT_COLUMNS, "loaded_at")
 
 
-def _newest_row_key(loaded_at: Column) -> list[Column]:
+def newest_row_key(loaded_at: Column) -> list[Column]:
     """Ordering key of "the newest row": newest ``loaded_at`` first, null ranking last, then
     the product columns, each larger value first and null last, so ties resolve the same way
     on every run and every partitioning."""
@@ -38,7 +38,7 @@ def newest_rows(staged: DataFrame) -> DataFrame:
     compares field by field with null below any value, so the maximum is the row
     with the newest time, then the largest product columns, nulls last.
     """
-    newest = F.max(F.struct(*_newest_row_key(F.col("loaded_at")))).alias("_newest")
+    newest = F.max(F.struct(*newest_row_key(F.col("loaded_at")))).alias("_newest")
     return staged.groupBy("product_id").agg(newest, F.max("loaded_at").alias("last_seen_date")).select(
         "product_id", *[F.col(f"_newest.{c}").alias(c) for c in PRODUCT_COLUMNS], "last_seen_date"
     )

@@ -338,3 +338,30 @@ SELECT category, CAST(loaded_at AS DATE) AS ds, COUNT(*) AS rows, COUNT(DISTINCT
        SUM(price)::DOUBLE / COUNT(*) AS y
 FROM product_history WHERE price > 0 AND loaded_at IS NOT NULL GROUP BY 1, 2
 """
+
+
+def stream_daily_mean_prices(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Daily mean prices kept current by a stream over the history, drained and read back."""
+    from shelfcast.streaming import catalogue_streams as cs
+
+    target = job_dir(spark, "stream_daily_mean_prices", root, work_dir)
+    cs.daily_mean_prices(spark, f"{root}/product_history.parquet", target, max_files=1)
+    return cs.stored(spark, target, cs.DAILY_MEAN_SCHEMA)
+
+
+def stream_product_status(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, work_dir: str | None = None) -> DataFrame:
+    """Product status kept current by a stream over the history, drained and read back."""
+    from shelfcast.streaming import catalogue_streams as cs
+
+    target = job_dir(spark, "stream_product_status", root, work_dir)
+    cs.product_status(spark, f"{root}/product_history.parquet", target, as_of, max_files=1)
+    return cs.stored(spark, target, cs.STATUS_SCHEMA)
+
+
+def stream_latest_upsert(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, work_dir: str | None = None) -> DataFrame:
+    """The latest-products table kept current by upserts from a stream over the history."""
+    from shelfcast.streaming import catalogue_streams as cs
+
+    target = job_dir(spark, "stream_latest_upsert", root, work_dir)
+    cs.latest_products(spark, f"{root}/product_history.parquet", target, as_of, max_files=1)
+    return cs.stored(spark, target, cs.LATEST_SCHEMA)

@@ -23,9 +23,8 @@ def is_number(t: Column) -> Column:
     return (t == "BIGINT") | t.startswith("DECIMAL") | (t == "DOUBLE")
 
 
-def is_integer(t: Column, v: Column, path: str) -> Column:
-    """An integral JSON number (``3`` or ``3.0``, not ``3.5``)."""
-    as_double = F.try_variant_get(v, path, "double")
+def is_integer(t: Column, as_double: Column) -> Column:
+    """An integral JSON number (``3`` or ``3.0``, not ``3.5``), given its type and value as a double."""
     return (t == "BIGINT") | t.rlike(r"^DECIMAL\(\d+,0\)$") | ((t == "DOUBLE") & (F.floor(as_double) == as_double))
 
 

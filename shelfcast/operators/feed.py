@@ -44,18 +44,53 @@ def unique_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["fetch_id"])
 
 
-def _record_facts(element: Column, position: Column) -> Column:
-    """Everything later steps need to know about one array element, as a struct."""
-    v = F.try_parse_json(element)
-    kind = F.schema_of_variant(v)
-    t = {f: J.json_type(v, f"$.{f}") for f in ("id", "title", "price", "description", "image", "category", "rating")}
-    rate_t = J.json_type(v, "$.rating.rate")
-    count_t = J.json_type(v, "$.rating.count")
+_FIELDS = ("id", "title", "price", "description", "image", "category", "rating")
+
+
+def _parsed(element: Column, position: Column) -> Column:
+    """Step 1: parse each element once."""
+    return F.struct(
+        position.alias("position"),
+        element.alias("element"),
+        F.try_parse_json(element).alias("v"),
+    )
+
+
+def _typed(p: Column) -> Column:
+    """Step 2: the JSON type of every checked field, and the raw values, extracted once."""
+    v = p["v"]
+    types = [J.json_type(v, f"$.{f}").alias(f"t_{f}") for f in _FIELDS]
+    rating = F.when(J.is_object(J.json_type(v, "$.rating")), F.try_variant_get(v, "$.rating", "variant"))
+    return F.struct(
+        p["position"].alias("position"),
+        p["element"].alias("element"),
+        p["v"].isNull().alias("unparsed"),
+        F.schema_of_variant(v).alias("kind"),
+        *types,
+        J.json_type(rating, "$.rate").alias("t_rate"),
+        J.json_type(rating, "$.count").alias("t_count"),
+        F.try_variant_get(v, "$.id", "bigint").alias("id"),
+        F.try_variant_get(v, "$.id", "double").alias("id_double"),
+        F.try_variant_get(v, "$.title", "string").alias("title"),
+        F.try_variant_get(v, "$.price", "double").alias("price"),
+        F.try_variant_get(v, "$.price", "decimal(38,10)").alias("price_decimal"),
+        F.try_variant_get(v, "$.description", "string").alias("description"),
+        F.try_variant_get(v, "$.image", "string").alias("image"),
+        F.try_variant_get(v, "$.category", "string").alias("category"),
+        F.try_variant_get(rating, "$.rate", "double").alias("rating_rate"),
+        F.try_variant_get(rating, "$.rate", "decimal(38,10)").alias("rate_decimal"),
+        F.try_variant_get(rating, "$.count", "bigint").alias("rating_count"),
+        F.try_variant_get(rating, "$.count", "double").alias("count_double"),
+    )
+
+
+def _record_facts(r: Column) -> Column:
+    """Step 3: the record's error codes and the fields later steps need."""
+    t = {f: r[f"t_{f}"] for f in _FIELDS}
     rating_obj = J.is_object(t["rating"])
-    id_value = F.try_variant_get(v, "$.id", "bigint")
     object_errors = J.code_list(
         (t["id"].isNull(), "missing_id"),
-        (t["id"].isNotNull() & (~J.is_integer(t["id"], v, "$.id") | id_value.isNull()), "id_type"),
+        (t["id"].isNotNull() & (~J.is_integer(t["id"], r["id_double"]) | r["id"].isNull()), "id_type"),
         (t["title"].isNull(), "missing_title"),
         (t["title"].isNotNull() & ~J.is_string(t["title"]), "title_type"),
         (t["price"].isNull(), "missing_price"),
@@ -64,33 +99,38 @@ def _record_facts(element: Column, position: Column) -> Column:
         (t["image"].isNotNull() & ~J.is_string(t["image"]), "image_type"),
         (t["category"].isNotNull() & ~J.is_string(t["category"]), "category_type"),
         (t["rating"].isNotNull() & ~rating_obj, "rating_type"),
-        (rating_obj & rate_t.isNotNull() & ~J.is_number(rate_t), "rate_type"),
-        (rating_obj & count_t.isNotNull() & ~J.is_integer(count_t, v, "$.rating.count"), "count_type"),
+        (rating_obj & r["t_rate"].isNotNull() & ~J.is_number(r["t_rate"]), "rate_type"),
+        (rating_obj & r["t_count"].isNotNull() & ~J.is_integer(r["t_count"], r["count_double"]), "count_type"),
     )
-    has_duplicate_key = v.isNull() & element.isNotNull() & F.json_object_keys(element).isNotNull()
+    has_duplicate_key = r["unparsed"] & r["element"].isNotNull() & F.json_object_keys(r["element"]).isNotNull()
     errors = (
         F.when(has_duplicate_key, F.array(F.lit(DUPLICATE_KEY)))
-        .when(~F.coalesce(J.is_object(kind), F.lit(False)), F.array(F.lit(NOT_OBJECT)))
+        .when(~F.coalesce(J.is_object(r["kind"]), F.lit(False)), F.array(F.lit(NOT_OBJECT)))
         .otherwise(object_errors)
     )
-    rating = F.when(rating_obj, v)
     return F.struct(
-        position.alias("position"),
-        F.coalesce(element, F.lit("null")).alias("record"),
+        r["position"].alias("position"),
+        F.coalesce(r["element"], F.lit("null")).alias("record"),
         errors.alias("errors"),
-        id_value.alias("id"),
-        F.try_variant_get(v, "$.title", "string").alias("title"),
-        F.try_variant_get(v, "$.price", "double").alias("price"),
-        F.round(F.try_variant_get(v, "$.price", "decimal(38,10)"), 2).alias("price_cents"),
-        F.try_variant_get(v, "$.description", "string").alias("description"),
-        F.try_variant_get(v, "$.image", "string").alias("image"),
-        F.try_variant_get(v, "$.category", "string").alias("category"),
-        F.try_variant_get(rating, "$.rating.rate", "double").alias("rating_rate"),
-        F.round(F.try_variant_get(rating, "$.rating.rate", "decimal(38,10)"), 2).alias("rate_cents"),
-        F.try_variant_get(rating, "$.rating.count", "bigint").alias("rating_count"),
+        r["id"].alias("id"),
+        r["title"].alias("title"),
+        r["price"].alias("price"),
+        F.round(r["price_decimal"], 2).alias("price_cents"),
+        r["description"].alias("description"),
+        r["image"].alias("image"),
+        r["category"].alias("category"),
+        r["rating_rate"].alias("rating_rate"),
+        F.round(r["rate_decimal"], 2).alias("rate_cents"),
+        r["rating_count"].alias("rating_count"),
     )
 
 
+def _facts(elements: Column) -> Column:
+    parsed = F.transform(elements, lambda e, i: _parsed(e, i))
+    typed = F.transform(parsed, _typed)
+    return F.transform(typed, _record_facts)
+
+
 def assess_responses(responses: DataFrame) -> DataFrame:
     """Per response: its records' facts and the response-level decision, all row-local.
 
@@ -101,11 +141,10 @@ def assess_responses(responses: DataFrame) -> DataFrame:
     """
     elements = F.from_json(F.col("body"), "array<string>")
     readable = (F.col("status_code") == OK_STATUS) & elements.isNotNull()
-    facts = F.transform(elements, lambda e, i: _record_facts(e, i))
+    facts = _facts(elements)
     unreadable = F.transform(
-        F.array(F.lit(None).cast("string")),
-        lambda e, i: _record_facts(e, i)
-        .withField("position", F.lit(None).cast("int"))
+        _facts(F.array(F.lit(None).cast("string"))),
+        lambda r: r.withField("position", F.lit(None).cast("int"))
         .withField("record", F.col("body"))
         .withField("errors", F.array(F.lit(UNREADABLE))),
     )

@@ -18,12 +18,12 @@ from .conftest import rows_of
 
 @pytest.fixture(scope="module")
 def landed(data_root, tmp_path_factory):
-    """The history cut into six files in append (``_synched``) order, with a few rows landing twice."""
-    table = pq.read_table(f"{data_root}/sf0.01/product_history.parquet").to_pandas().sort_values("_synched")
+    """The history cut into six files in append (``_synched``) order."""
+    table = pq.read_table(f"{data_root}/sf0.01/product_history.parquet").sort_by("_synched")
     staged = tmp_path_factory.mktemp("staged")
-    size = len(table) // 6 + 1
+    size = table.num_rows // 6 + 1
     for i in range(6):
-        table.iloc[i * size:(i + 1) * size].to_parquet(staged / f"{i:02d}.parquet", index=False)
+        pq.write_table(table.slice(i * size, size), staged / f"{i:02d}.parquet")
     return staged
 
 

@@ -48,7 +48,7 @@ _FIELDS = ("id", "title", "price", "description", "image", "category", "rating")
 
 
 def _parsed(element: Column, position: Column) -> Column:
-    """Step 1: parse each element once."""
+    """Step 1 on a split body: parse each element text once."""
     return F.struct(
         position.alias("position"),
         element.alias("element"),
@@ -56,6 +56,22 @@ def _parsed(element: Column, position: Column) -> Column:
     )
 
 
+def _parsed_elements(body: Column, elements: Column) -> Column:
+    """Step 1: every element with its JSON text and parsed value.
+
+    A body that parses strictly is read once as a VARIANT array, which keeps
+    string elements as strings. A body the strict parser refuses (a key given
+    twice, a bare NaN, trailing text) is split leniently into element texts and
+    each element is parsed on its own, so one bad element cannot hide the others.
+    """
+    strict = F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
+    whole = F.transform(
+        strict, lambda v, i: F.struct(i.alias("position"), F.to_json(v).alias("element"), v.alias("v"))
+    )
+    split = F.transform(elements, lambda e, i: _parsed(e, i))
+    return F.coalesce(whole, split)
+
+
 def _typed(p: Column) -> Column:
     """Step 2: the JSON type of every checked field, and the raw values, extracted once."""
     v = p["v"]
@@ -125,8 +141,7 @@ def _record_facts(r: Column) -> Column:
     )
 
 
-def _facts(elements: Column) -> Column:
-    parsed = F.transform(elements, lambda e, i: _parsed(e, i))
+def _facts(parsed: Column) -> Column:
     typed = F.transform(parsed, _typed)
     return F.transform(typed, _record_facts)
 
@@ -141,9 +156,9 @@ def assess_responses(responses: DataFrame) -> DataFrame:
     """
     elements = F.from_json(F.col("body"), "array<string>")
     readable = (F.col("status_code") == OK_STATUS) & elements.isNotNull()
-    facts = _facts(elements)
+    facts = _facts(_parsed_elements(F.col("body"), elements))
     unreadable = F.transform(
-        _facts(F.array(F.lit(None).cast("string"))),
+        _facts(F.transform(F.array(F.lit(None).cast("string")), lambda e, i: _parsed(e, i))),
         lambda r: r.withField("position", F.lit(None).cast("int"))
         .withField("record", F.col("body"))
         .withField("errors", F.array(F.lit(UNREADABLE))),
@@ -177,14 +192,21 @@ def assess_responses(responses: DataFrame) -> DataFrame:
     return assessed.drop("_valid")
 
 
-def _records(assessed: DataFrame) -> DataFrame:
-    """One row per record: readable elements by position, or the one unreadable record."""
-    return assessed.select("fetch_id", "fetched_at", "readable", "accepted", F.explode("records").alias("r"))
+def _records(assessed: DataFrame, *extra: str) -> DataFrame:
+    """One row per record: readable elements by position, or the one unreadable record.
+
+    Only the response columns a caller names are carried, so the record array is
+    computed once for the explode and not again for unused response decisions.
+    ``explode_outer`` keeps the optimizer from copying the whole record computation
+    into an inferred non-empty filter below the explode; empty arrays are dropped after.
+    """
+    exploded = assessed.select("fetch_id", "fetched_at", *extra, F.explode_outer("records").alias("r"))
+    return exploded.where(F.col("r").isNotNull())
 
 
 def payload_records(assessed: DataFrame) -> DataFrame:
     """Each response split into records with their position; an unsplittable one stays whole."""
-    return _records(assessed).select(
+    return _records(assessed, "readable").select(
         "fetch_id", F.col("r.position").alias("position"), "fetched_at", "readable", F.col("r.record").alias("record")
     )
 
@@ -255,7 +277,7 @@ def fetch_outcomes(assessed: DataFrame) -> DataFrame:
 
 def accepted_rows(assessed: DataFrame) -> DataFrame:
     """The history rows of accepted responses: typed, cents-rounded, empty strings as null."""
-    rows = _records(assessed).where(F.col("accepted") & (F.size("r.errors") == 0))
+    rows = _records(assessed, "accepted").where(F.col("accepted") & (F.size("r.errors") == 0))
 
     def text(c: str) -> Column:
         return F.when(F.col(f"r.{c}") != "", F.col(f"r.{c}"))

@@ -88,6 +88,9 @@ def test_unreadable_and_odd_bodies(spark):
     assert errors[(4, 0)] == ["duplicate_key"]
     assert errors[(5, 0)] == ["price_type"]
     assert errors[(6, 0)] == ["not_object"] and errors[(6, 1)] == ["not_object"]
+    texts = {(r.fetch_id, r.position): r.record for r in feed.quarantine_records(assessed).collect()}
+    assert json.loads(texts[(6, 0)]) == "text" and json.loads(texts[(6, 1)]) is None
+    assert json.loads(texts[(4, 0)])["title"] == "t" and texts[(1, None)] == "[1, 2"
     http = feed.assess_responses(_responses(spark, ["[]"], status=503)).first()
     assert http.outcome == "http_error" and http.fetched == 1
 

@@ -17,7 +17,8 @@ The fit is the posterior mode. For a fixed noise scale that is least squares
 with L2 and L1 penalties; it is solved by iteratively reweighted ridge steps
 alternated with the closed-form noise update. The 80% band comes from simulated
 future slope changes (as many, on average, as in the history, with the fitted
-mean change size) plus observation noise, seeded per product.
+mean change size) plus observation noise, seeded per product; over the history,
+where only the noise varies, it is the exact normal quantile.
 
 This module depends only on NumPy and pandas so that it can be shipped to
 Python workers by value.
@@ -37,8 +38,11 @@ NOISE_PRIOR = 0.5
 WEEKLY = (7.0, 3)
 YEARLY = (365.25, 10)
 INTERVAL_WIDTH = 0.8
+# The standard normal quantile at 0.9: an 80% band spans this many noise scales each side.
+NORMAL_QUANTILE = 1.2815515655446004
 UNCERTAINTY_SAMPLES = 1000
 MAX_ITERATIONS = 200
+TOLERANCE = 1e-7
 NOISE_FLOOR = 1e-4
 L1_SMOOTHING = 1e-6
 
@@ -119,7 +123,8 @@ def fit(days: np.ndarray, y: np.ndarray) -> dict | None:
         sse = float(resid @ resid)
         p2 = NOISE_PRIOR**2
         new_sigma = max(float(np.sqrt((-n + np.sqrt(n * n + 4.0 * sse / p2)) * p2 / 2.0)), NOISE_FLOOR)
-        done = not first and np.max(np.abs(new_theta - theta)) < 1e-10 and abs(new_sigma - sigma) < 1e-10
+        step = np.max(np.abs(new_theta - theta))
+        done = not first and step < TOLERANCE * (1.0 + np.max(np.abs(new_theta))) and abs(new_sigma - sigma) < TOLERANCE * sigma
         theta, sigma, first = new_theta, new_sigma, False
         if done:
             break
@@ -154,22 +159,27 @@ def predict(params: dict, days: np.ndarray, seed: int | None = None, with_interv
     rng = np.random.default_rng(seed)
     deltas = np.asarray(params["deltas"], dtype=float)
     mean_change = float(np.mean(np.abs(deltas))) + 1e-8 if deltas.size else 1e-8
-    rate = changepoints.size
-    trend_noise = np.zeros((UNCERTAINTY_SAMPLES, t.size))
-    horizon = float(t.max())
-    if horizon > 1.0:
-        counts = rng.poisson(rate * (horizon - 1.0), UNCERTAINTY_SAMPLES)
+    # Within the history only observation noise varies, so the band is the normal quantile.
+    half_width = NORMAL_QUANTILE * params["sigma"] * params["y_scale"]
+    lower, upper = yhat - half_width, yhat + half_width
+    future = t > 1.0
+    if future.any():
+        tf = t[future]
+        horizon = float(tf.max())
+        counts = rng.poisson(changepoints.size * (horizon - 1.0), UNCERTAINTY_SAMPLES)
+        trend_noise = np.zeros((UNCERTAINTY_SAMPLES, tf.size))
         total = int(counts.sum())
         if total:
-            sample = np.repeat(np.arange(UNCERTAINTY_SAMPLES), counts)
             where = rng.uniform(1.0, horizon, total)
             sizes = rng.laplace(0.0, mean_change, total)
-            contribution = sizes[:, None] * np.clip(t[None, :] - where[:, None], 0.0, None)
-            np.add.at(trend_noise, sample, contribution)
-    noise = rng.normal(0.0, params["sigma"], (UNCERTAINTY_SAMPLES, t.size))
-    samples = (trend_and_season[None, :] + trend_noise + noise) * params["y_scale"]
-    lower = np.quantile(samples, (1 - INTERVAL_WIDTH) / 2, axis=0)
-    upper = np.quantile(samples, 1 - (1 - INTERVAL_WIDTH) / 2, axis=0)
+            contribution = sizes[:, None] * np.clip(tf[None, :] - where[:, None], 0.0, None)
+            has_changes = counts > 0
+            starts = np.concatenate([[0], np.cumsum(counts)[:-1]])[has_changes]
+            trend_noise[has_changes] = np.add.reduceat(contribution, starts, axis=0)
+        noise = rng.normal(0.0, params["sigma"], (UNCERTAINTY_SAMPLES, tf.size))
+        samples = (trend_and_season[future][None, :] + trend_noise + noise) * params["y_scale"]
+        lower[future] = np.quantile(samples, (1 - INTERVAL_WIDTH) / 2, axis=0)
+        upper[future] = np.quantile(samples, 1 - (1 - INTERVAL_WIDTH) / 2, axis=0)
     return yhat, lower, upper
 
 

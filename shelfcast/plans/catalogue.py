@@ -195,12 +195,15 @@ def history_by_load_day(spark: SparkSession, root: str, work_dir: str | None = N
 
     Each run writes a new complete version next to the earlier ones and reads the
     newest version that finished; a reader never sees a half-written copy. Null
-    load days land in their own partition.
+    load days land in their own partition. Rows are rebalanced by load day before
+    the write, so each day is written by as few tasks as its size needs (adaptive
+    execution splits a heavy day and merges light ones) rather than by every input
+    task.
     """
     from shelfcast.sources.versioned import write_version
 
     history = read_table(spark, root, "product_history")
-    copy = history.withColumn("load_day", F.col("loaded_at").cast("date"))
+    copy = history.withColumn("load_day", F.col("loaded_at").cast("date")).hint("rebalance", "load_day")
     base = job_dir(spark, "history_by_load_day", root, work_dir)
     return write_version(spark, copy, base, partition_by=["load_day"])
 

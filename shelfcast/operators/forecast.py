@@ -70,3 +70,27 @@ def forecast_dates(series: DataFrame, horizon: int = FORECAST_HORIZON_DAYS) -> D
         F.lit(True).alias("is_future"),
     )
     return history.unionByName(future)
+
+
+def backtest(series: DataFrame, holdout_days: int = FORECAST_HORIZON_DAYS) -> DataFrame:
+    """Held-out accuracy per product: fit on all but the last ``holdout_days`` days, score those.
+
+    Products need at least two training days and one held-out day. Reports the
+    training and test sizes, mean absolute error and mean absolute percentage error.
+    """
+    dated = _series(series)
+    last = dated.groupBy("product_id").agg(F.max("ds").alias("_last"))
+    cut = dated.join(last, "product_id").withColumn(
+        "_test", F.col("ds") > F.date_sub(F.col("_last"), holdout_days)
+    )
+    train = cut.where(~F.col("_test")).select("product_id", "ds", "y")
+    test = cut.where(F.col("_test")).select("product_id", F.col("ds").alias("date"), F.col("y").alias("actual"))
+    predicted = forecast(train, horizon=holdout_days, with_interval=False).where("is_future")
+    scored = test.join(predicted.select("product_id", "date", "yhat"), ["product_id", "date"], "inner")
+    n_train = train.groupBy("product_id").agg(F.count("*").alias("train_days"))
+    errors = scored.groupBy("product_id").agg(
+        F.count("*").alias("test_days"),
+        F.avg(F.abs(F.col("yhat") - F.col("actual"))).alias("mae"),
+        F.avg(F.abs(F.col("yhat") - F.col("actual")) / F.abs(F.col("actual"))).alias("mape"),
+    )
+    return n_train.join(errors, "product_id", "inner").select("product_id", "train_days", "test_days", "mae", "mape")

@@ -85,3 +85,28 @@ def series_for_requests(requests: DataFrame, series: DataFrame) -> DataFrame:
         .select("request_id", "product_id", "ds", "y")
         .orderBy("request_id", "ds")
     )
+
+
+def category_trend_estimate(staged: DataFrame) -> DataFrame:
+    """Each category's yearly relative price change, estimated from the history itself.
+
+    Daily means are normalised by the product's own mean daily price, and a least
+    squares slope of the normalised price over time is fitted per category
+    (``regr_slope``, a partial aggregation), then scaled to a year. Categories are
+    compared exactly, as the trend rates are.
+    """
+    observations = staged.where(F.col("price") > 0).select(
+        "product_id", "category", F.to_date("loaded_at").alias("ds"), F.col("price").alias("y")
+    ).where(F.col("ds").isNotNull())
+    daily = observations.groupBy("product_id", "category", "ds").agg(
+        (F.sum("y").cast("double") / F.count("*")).alias("y")
+    )
+    per_product = Window.partitionBy("product_id", "category")
+    normalised = daily.withColumn("rel", F.col("y") / F.avg("y").over(per_product)).withColumn(
+        "day", F.datediff(F.col("ds"), F.lit("1970-01-01").cast("date")).cast("double")
+    )
+    return normalised.groupBy("category").agg(
+        F.countDistinct("product_id").alias("products"),
+        F.count("*").alias("product_days"),
+        (F.regr_slope("rel", "day") * 365.0).alias("annual_rate_estimate"),
+    )

@@ -368,3 +368,8 @@ def stream_latest_upsert(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, wo
     target = job_dir(spark, "stream_latest_upsert", root, work_dir)
     cs.latest_products(spark, f"{root}/product_history.parquet", target, as_of, max_files=1)
     return cs.stored(spark, target, cs.LATEST_SCHEMA)
+
+
+def category_trend_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's yearly relative price change as the history shows it, to check the trend rates."""
+    return series.category_trend_estimate(_staged(spark, root))

@@ -92,3 +92,8 @@ UNION ALL
 SELECT e.product_id, CAST(e.last + INTERVAL (d.k) DAY AS DATE) AS date, true AS is_future
 FROM eligible e CROSS JOIN (SELECT range AS k FROM range(1, 31)) d
 """
+
+
+def forecast_backtest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Held-out accuracy of the forecast: each active product's last 30 days predicted from the rest."""
+    return forecast.backtest(_forecast_input(spark, root, as_of))

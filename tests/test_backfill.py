@@ -87,3 +87,15 @@ def test_backfill_history_writes_its_own_target(spark, sf001, tmp_path):
     positive = snapshot.where(F.col("price") > 0).count()
     assert prepared.count() <= positive * 365
     assert prepared.where(F.col("y") <= 0).count() == 0
+
+
+def test_trend_estimate_recovers_backfill_rates(spark):
+    from shelfcast.operators import catalogue, series
+
+    rows = [(i, "100.00", c) for i, c in enumerate(["electronics"] * 4 + ["jewelry"] * 4 + ["toys"] * 4)]
+    history = backfill.backfill(_snapshot(spark, rows), _rates(spark), RUN, seed=3)
+    got = {r.category: r.annual_rate_estimate for r in series.category_trend_estimate(
+        catalogue.stage_products(history)).collect()}
+    assert abs(got["electronics"] - (-0.1)) < 0.02
+    assert abs(got["jewelry"] - 0.2) < 0.03
+    assert abs(got["toys"]) < 0.01

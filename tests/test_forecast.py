@@ -101,3 +101,13 @@ def test_price_forecast_covers_every_eligible_product(spark, sf001):
     future = jobs.forecast_future(spark, sf001)
     per_product = future.groupBy("product_id").count().select(F.min("count"), F.max("count")).first()
     assert tuple(per_product) == (30, 30)
+
+
+def test_backtest_scores_held_out_days(spark):
+    start = dt.date(2025, 1, 1)
+    rows = [(1, start + dt.timedelta(days=d), 50 + 0.1 * d) for d in range(120)]
+    rows += [(2, start, 3.0), (2, start + dt.timedelta(days=40), 4.0)]
+    scores = {r.product_id: r for r in forecast.backtest(spark.createDataFrame(rows, "product_id bigint, ds date, y double")).collect()}
+    assert set(scores) == {1}
+    assert (scores[1].train_days, scores[1].test_days) == (90, 30)
+    assert scores[1].mape < 0.01

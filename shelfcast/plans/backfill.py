@@ -88,9 +88,10 @@ FROM catalog_snapshot s LEFT JOIN category_rates r ON s.category = r.category
 """
 
 EXPAND_SNAPSHOT_DAYS_SQL = """
-SELECT s.id, CAST(d.days_ago AS INTEGER) AS days_ago,
-       TIMESTAMP '2025-12-31 08:00:00' - d.days_ago * INTERVAL 1 DAY AS loaded_at, s.price AS base_price
-FROM catalog_snapshot s CROSS JOIN (SELECT range AS days_ago FROM range(365)) d
+WITH expanded AS (SELECT id, price, UNNEST(range(365)) AS days_ago FROM catalog_snapshot)
+SELECT id, CAST(days_ago AS INTEGER) AS days_ago,
+       TIMESTAMP '2025-12-31 08:00:00' - days_ago * INTERVAL 1 DAY AS loaded_at, price AS base_price
+FROM expanded
 """
 
 RATE_CATEGORY_MISMATCHES_SQL = """

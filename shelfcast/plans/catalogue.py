@@ -208,7 +208,7 @@ def history_by_load_day(spark: SparkSession, root: str, work_dir: str | None = N
     return write_version(spark, copy, base, partition_by=["load_day"])
 
 
-# Reference SQL: the newest-row rule (newest load time, then larger product columns, nulls last).
+# The newest-row rule in SQL (newest load time, then larger product columns, nulls last).
 _NEWEST_ROW_SQL = """
     SELECT id AS product_id, title, price, category, description, image, rating_rate, rating_count,
            MAX(loaded_at) OVER (PARTITION BY id) AS last_seen_date,

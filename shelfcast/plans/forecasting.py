@@ -89,8 +89,8 @@ series AS (SELECT product_id, ds FROM counted WHERE total >= 30 AND ds IS NOT NU
 eligible AS (SELECT product_id, MAX(ds) AS last FROM series GROUP BY product_id HAVING COUNT(*) >= 2)
 SELECT product_id, ds AS date, false AS is_future FROM series WHERE product_id IN (SELECT product_id FROM eligible)
 UNION ALL
-SELECT e.product_id, CAST(e.last + INTERVAL (d.k) DAY AS DATE) AS date, true AS is_future
-FROM eligible e CROSS JOIN (SELECT range AS k FROM range(1, 31)) d
+SELECT product_id, CAST(last + INTERVAL (k) DAY AS DATE) AS date, true AS is_future
+FROM (SELECT product_id, last, UNNEST(range(1, 31)) AS k FROM eligible)
 """
 
 

@@ -74,7 +74,7 @@ def rows_of(records) -> list[tuple]:
 
 
 def sql_rows(root: str, sql: str, tables: list[str]) -> tuple[list[str], list[tuple]]:
-    """Run reference SQL in DuckDB over the named tables of ``root``."""
+    """Run an SQL statement in DuckDB over the named tables of ``root``."""
     import duckdb
 
     con = duckdb.connect()

@@ -73,7 +73,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
+def test_job_matches_equivalent_sql(spark, data_root, folder, name, job, sql):
     root = f"{data_root}/{folder}"
     assert_same_rows(job(spark, root), root, sql, ["catalog_snapshot", "category_rates"])
 

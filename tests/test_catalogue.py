@@ -1,6 +1,6 @@
 """Catalogue model: staging, status, latest rows, series and audits.
 
-Each job is compared with its reference SQL run in DuckDB over the same tables,
+Each job is compared with an equivalent SQL statement run in DuckDB over the same tables,
 on the regular tables and on the small copy with nulls and repeated rows; the
 edge cases run on small histories built here.
 """
@@ -49,13 +49,13 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
+def test_job_matches_equivalent_sql(spark, data_root, folder, name, job, sql):
     root = f"{data_root}/{folder}"
     assert_same_rows(job(spark, root), root, sql, TABLES)
 
 
 def _history(spark, rows):
-    """Build a small history; each row is (id, title, price, loaded_at) with defaults for the rest."""
+    """An invented small history; each row is (id, title, price, loaded_at), defaults for the rest."""
     full = [
         (pid, title, Decimal(str(price)) if price is not None else None, "c", "d", "i", None, None, ts,
          ts or dt.datetime(2024, 3, 1))

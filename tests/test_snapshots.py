@@ -18,6 +18,7 @@ from shelfcast.streaming import snapshot_load
 
 
 def _line(load_id, row_no, **fields):
+    """An invented landed line; keyword arguments replace single fields with test text."""
     base = {"id": str(row_no), "title": f"item {row_no}", "price": "10.00", "category": "toys", "description": "d",
             "image": "i", "rating_rate": "4.5", "rating_count": "12", "loaded_at": "2025-06-01 08:00:00"}
     base.update(fields)

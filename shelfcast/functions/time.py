@@ -37,9 +37,28 @@ def truncate_to_second(ts: Column) -> Column:
     return F.timestamp_add("MICROSECOND", -micros, ts)
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal of a wall-clock time, independent of any time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zone-free time, from its calendar fields."""
+    days = F.datediff(ts.cast("date"), F.lit(EPOCH[:10]).cast("date")).cast("bigint")
+    seconds_micros = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+    hours, minutes = F.hour(ts).cast("bigint"), F.minute(ts).cast("bigint")
+    return days * 86_400_000_000 + hours * 3_600_000_000 + minutes * 60_000_000 + seconds_micros
+
+
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 of a zone-free time."""
-    return F.timestamp_diff("SECOND", F.lit(EPOCH).cast("timestamp_ntz"), ts)
+    return F.floor(epoch_micros(ts) / 1_000_000).cast("bigint")
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from ``start`` to ``end`` (truncated toward zero; negative when ``end`` is earlier)."""
+    micros = epoch_micros(end) - epoch_micros(start)
+    return (F.signum(micros) * F.floor(F.abs(micros) / 1_000_000)).cast("bigint")
 
 
 def shift_days(ts: Column, days: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.time import to_day
+from shelfcast.functions.time import seconds_between, to_day
 from shelfcast.schema import PRODUCT_COLUMNS, SNAPSHOT_COLUMNS, STATUS_VALUES
 
 LATE_SECONDS = 86_400
@@ -67,7 +67,7 @@ def latest_ties(staged: DataFrame) -> DataFrame:
 def sync_lag_summary(history: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
     """Per load day: rows, rows synced more than ``late_seconds`` late, and the largest lag."""
     timed = history.where(F.col("loaded_at").isNotNull())
-    lag = F.timestamp_diff("SECOND", F.col("loaded_at"), F.col("_synched"))
+    lag = seconds_between(F.col("loaded_at"), F.col("_synched"))
     return (
         timed.select(to_day(F.col("loaded_at")).alias("ds"), lag.alias("lag"))
         .groupBy("ds")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import drift_price, price_jitter
-from shelfcast.functions.time import shift_days
+from shelfcast.functions.time import ntz_literal, shift_days
 from shelfcast.schema import BACKFILL_DAYS, SNAPSHOT_COLUMNS
 
 # Rate tables larger than this are joined with a shuffle instead of being broadcast.
@@ -56,7 +56,7 @@ def with_rates(snapshot: DataFrame, rates: DataFrame) -> DataFrame:
 def expand_days(snapshot: DataFrame, run_time: dt.datetime, days: int = BACKFILL_DAYS) -> DataFrame:
     """Every snapshot row repeated for ``days_ago`` = 0 … days-1 with its back-dated load time."""
     expanded = snapshot.withColumn("days_ago", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-    return expanded.withColumn("loaded_at", shift_days(F.lit(run_time).cast("timestamp_ntz"), F.col("days_ago")))
+    return expanded.withColumn("loaded_at", shift_days(ntz_literal(run_time), F.col("days_ago")))
 
 
 def backfill(

@@ -51,13 +51,16 @@ def classify_status(last_seen: Column, as_of: str | dt.date | None, days: int =
     return F.when(last_seen >= cutoff, F.lit(ACTIVE)).otherwise(F.lit(OUT_OF_SALE))
 
 
-def product_status(staged: DataFrame, as_of: str | dt.date | None = None, days: int = ACTIVITY_DAYS) -> DataFrame:
+def product_status(
+    staged: DataFrame, as_of: str | dt.date | None = None, days: int = ACTIVITY_DAYS, newest: DataFrame | None = None
+) -> DataFrame:
     """One row per product: a title, the last-seen time and the sale status.
 
     The title is the newest row's title (the newest-row rule), a legal choice for
     "any one of its titles" that stays stable across runs. ``as_of`` None means today.
+    ``newest`` reuses an already computed ``newest_rows`` result.
     """
-    latest = newest_rows(staged)
+    latest = newest if newest is not None else newest_rows(staged)
     return latest.select(
         "product_id",
         "title",
@@ -71,13 +74,15 @@ def latest_products(
     status: DataFrame | None = None,
     as_of: str | dt.date | None = None,
     days: int = ACTIVITY_DAYS,
+    newest: DataFrame | None = None,
 ) -> DataFrame:
     """The current catalogue: each product's newest row whole, with last-seen time and status.
 
     With a stored ``status`` relation, last-seen time and status come from it (the
     run's single status); otherwise they are derived in the same aggregation.
+    ``newest`` reuses an already computed ``newest_rows`` result.
     """
-    latest = newest_rows(staged)
+    latest = newest if newest is not None else newest_rows(staged)
     if status is None:
         result = latest.withColumn("product_status", classify_status(F.col("last_seen_date"), as_of, days))
     else:

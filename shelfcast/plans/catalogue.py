@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,15 +60,19 @@ def catalogue_refresh(
     """
     wh = _warehouse(spark, root, work_dir)
     staged = wh.view("stg_products", _staged(spark, root))
-    status = wh.store("intm_product_status", catalogue.product_status(staged, as_of))
-    latest = wh.store("intm_latest_products", catalogue.latest_products(staged, status=status))
-    latest = latest.orderBy("product_id")
+    # One pass over the history gives each product's newest row; status and latest both read it.
+    newest = catalogue.newest_rows(staged).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        status = wh.store("intm_product_status", catalogue.product_status(staged, as_of, newest=newest))
+        latest = wh.store("intm_latest_products", catalogue.latest_products(staged, status=status, newest=newest))
+    finally:
+        newest.unpersist()
     daily = series.forecast_input(series.positive_observations(staged), status)
     if store_forecast_input:
         wh.store("forecast_input", daily)
     else:
         wh.view("forecast_input", daily)
-    return latest
+    return latest.orderBy("product_id")
 
 
 def product_lookup(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -192,18 +192,28 @@ def assess_responses(responses: DataFrame) -> DataFrame:
     return assessed.drop("_valid")
 
 
-def _records(assessed: DataFrame, *extra: str) -> DataFrame:
+def _records(assessed: DataFrame, *extra: str, only_if: Column | None = None) -> DataFrame:
     """One row per record: readable elements by position, or the one unreadable record.
 
     Only the response columns a caller names are carried, so the record array is
     computed once for the explode and not again for unused response decisions.
-    ``explode_outer`` keeps the optimizer from copying the whole record computation
-    into an inferred non-empty filter below the explode; empty arrays are dropped after.
+    Filters on response decisions (``only_if``) are applied inside the explode and
+    emptiness is tested on its output: a filter on a derived response column would
+    otherwise be pushed below the projection with the whole record computation
+    copied into it, and ``explode_outer`` avoids the inferred non-empty filter.
     """
-    exploded = assessed.select("fetch_id", "fetched_at", *extra, F.explode_outer("records").alias("r"))
+    records = F.col("records") if only_if is None else F.when(only_if, F.col("records"))
+    exploded = assessed.select("fetch_id", "fetched_at", *extra, F.explode_outer(records).alias("r"))
     return exploded.where(F.col("r").isNotNull())
 
 
+def _responses_where(assessed: DataFrame, condition: Column, *columns: str) -> DataFrame:
+    """The named response columns of responses meeting ``condition``, filtered after an explode
+    of at most one element, for the same reason as in ``_records``."""
+    kept = F.explode_outer(F.when(condition, F.array(F.struct(*columns))))
+    return assessed.select(kept.alias("_kept")).where(F.col("_kept").isNotNull()).select("_kept.*")
+
+
 def payload_records(assessed: DataFrame) -> DataFrame:
     """Each response split into records with their position; an unsplittable one stays whole."""
     return _records(assessed, "readable").select(
@@ -260,7 +270,7 @@ def quarantine_reason_counts(assessed: DataFrame) -> DataFrame:
 
 def batch_acceptance(assessed: DataFrame) -> DataFrame:
     """Per response with valid records: their count, the decision and its reasons."""
-    return assessed.where(F.col("valid_records") > 0).select("fetch_id", "valid_records", "accepted", "reasons")
+    return _responses_where(assessed, F.col("valid_records") > 0, "fetch_id", "valid_records", "accepted", "reasons")
 
 
 def load_counts(assessed: DataFrame) -> DataFrame:
@@ -277,7 +287,7 @@ def fetch_outcomes(assessed: DataFrame) -> DataFrame:
 
 def accepted_rows(assessed: DataFrame) -> DataFrame:
     """The history rows of accepted responses: typed, cents-rounded, empty strings as null."""
-    rows = _records(assessed, "accepted").where(F.col("accepted") & (F.size("r.errors") == 0))
+    rows = _records(assessed, only_if=F.col("accepted")).where(F.size("r.errors") == 0)
 
     def text(c: str) -> Column:
         return F.when(F.col(f"r.{c}") != "", F.col(f"r.{c}"))

@@ -54,3 +54,22 @@ def read_history(spark: SparkSession, target: str) -> DataFrame:
 
 def read_load_log(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/load_log")
+
+
+def load_snapshot_file(spark: SparkSession, path: str, target: str, load_id: int) -> DataFrame:
+    """Check one landed snapshot CSV file whole and append it to ``<target>/history`` if accepted.
+
+    Loading the same ``load_id`` again replaces its own rows instead of adding them.
+    Returns the file's acceptance row.
+    """
+    from shelfcast.sources.snapshot_csv import read_snapshot_lines
+
+    ensure_table(spark, f"{target}/history", HISTORY_SCHEMA)
+    lines = read_snapshot_lines(spark, path, load_id).persist()
+    try:
+        _process_batch(target)(lines, load_id)
+        return snapshots.file_acceptance(snapshots.convert_lines(lines)).select(
+            "load_id", "lines", "accepted", "reasons"
+        ).collect()[0]
+    finally:
+        lines.unpersist()

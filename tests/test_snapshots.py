@@ -177,3 +177,20 @@ def test_load_checks_whole_files_and_loads_each_once(spark, sf001, tmp_path):
     log = snapshot_load.read_load_log(spark, target)
     assert log.agg(F.sum("loaded")).first()[0] == accepted_lines
     assert log.count() == acceptance.count()
+
+
+def test_snapshot_csv_file_load(spark, tmp_path):
+    lines = [_line(1, 1, title='a, "b"\nc', description=""), _line(1, 2, rating_count="120.0"), _line(1, 3)]
+    rows = snapshots.convert_lines(spark.createDataFrame(lines, SNAPSHOT_ROWS_SCHEMA)).select(*SNAPSHOT_COLUMNS)
+    write_snapshot_csv(rows, str(tmp_path / "file"))
+    target = str(tmp_path / "target")
+    decision = snapshot_load.load_snapshot_file(spark, str(tmp_path / "file"), target, load_id=7)
+    assert (decision.accepted, decision.lines) == (True, 3)
+    snapshot_load.load_snapshot_file(spark, str(tmp_path / "file"), target, load_id=7)
+    loaded = snapshot_load.read_history(spark, target).drop("_synched")
+    assert sorted(loaded.collect()) == sorted(rows.collect())
+    bad = [_line(2, 1, id="9"), _line(2, 2, id="9")]
+    write_snapshot_csv(spark.createDataFrame(bad, SNAPSHOT_ROWS_SCHEMA).select(*SNAPSHOT_COLUMNS), str(tmp_path / "bad"))
+    rejected = snapshot_load.load_snapshot_file(spark, str(tmp_path / "bad"), target, load_id=8)
+    assert (rejected.accepted, list(rejected.reasons)) == (False, ["duplicate_id"])
+    assert snapshot_load.read_history(spark, target).count() == 3

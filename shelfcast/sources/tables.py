@@ -37,7 +37,9 @@ class Warehouse:
 
     ``view`` registers a relation that is recomputed on every read; ``store``
     fully rebuilds a Parquet table and registers the stored copy under the same
-    name, so later steps read the stored rows rather than recomputing them.
+    name, so later steps read the stored rows rather than recomputing them. A
+    rebuild is written as a new version that becomes current once committed, so
+    readers keep the previous table until the new one is whole.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -52,10 +54,7 @@ class Warehouse:
         return self.spark.table(name)
 
     def store(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        stored = self.spark.read.schema(df.schema).parquet(self.path(name))
-        stored.createOrReplaceTempView(name)
+        from shelfcast.sources.versioned import write_version
+
+        write_version(self.spark, df, self.path(name), partition_by=partition_by).createOrReplaceTempView(name)
         return self.spark.table(name)

@@ -22,22 +22,32 @@ from shelfcast.schema import FORECAST_HORIZON_DAYS
 cloudpickle.register_pickle_by_value(forecast_model)
 
 FIT_SCHEMA = (
-    "product_id bigint, n_points int, start_date date, span_days double, y_scale double, k double, m double, "
+    "product_id bigint, n_points int, start_day int, span_days double, y_scale double, k double, m double, "
     "sigma double, changepoints array<double>, deltas array<double>, seasonal_periods array<double>, "
     "seasonal_orders array<int>, beta array<double>"
 )
-FORECAST_SCHEMA = (
-    "product_id bigint, date date, is_future boolean, yhat double, yhat_lower double, yhat_upper double"
-)
+FORECAST_SCHEMA = "product_id bigint, day int, is_future boolean, yhat double, yhat_lower double, yhat_upper double"
+EPOCH_DAY = "1970-01-01"
+
+
+# Fitting is CPU-bound while the series are small, so the grouped map gets this many
+# tasks per core; an explicit partition count is kept as is by adaptive execution,
+# which would otherwise merge the few megabytes of series into a handful of tasks.
+TASKS_PER_CORE = 4
 
 
 def _series(series: DataFrame) -> DataFrame:
-    return series.select("product_id", "ds", F.col("y").cast("double")).where(F.col("ds").isNotNull())
+    day = F.datediff(F.col("ds"), F.lit(EPOCH_DAY).cast("date"))
+    dated = series.where(F.col("ds").isNotNull()).select("product_id", day.alias("day"), F.col("y").cast("double"))
+    tasks = max(1, series.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE)
+    return dated.repartition(tasks, "product_id")
 
 
 def fit_models(series: DataFrame) -> DataFrame:
     """One row of fitted model parameters per product with at least two observed days."""
-    return _series(series).groupBy("product_id").applyInPandas(forecast_model.fit_group, FIT_SCHEMA)
+    fitted = _series(series).groupBy("product_id").applyInPandas(forecast_model.fit_group, FIT_SCHEMA)
+    start = F.date_add(F.lit(EPOCH_DAY).cast("date"), F.col("start_day")).alias("start_date")
+    return fitted.select("product_id", "n_points", start, *[c for c in fitted.columns[3:]])
 
 
 def forecast(series: DataFrame, horizon: int = FORECAST_HORIZON_DAYS, with_interval: bool = True) -> DataFrame:
@@ -50,7 +60,9 @@ def forecast(series: DataFrame, horizon: int = FORECAST_HORIZON_DAYS, with_inter
     def kernel(group: pd.DataFrame) -> pd.DataFrame:
         return forecast_model.forecast_group(group, horizon=horizon, with_interval=with_interval)
 
-    return _series(series).groupBy("product_id").applyInPandas(kernel, FORECAST_SCHEMA)
+    predicted = _series(series).groupBy("product_id").applyInPandas(kernel, FORECAST_SCHEMA)
+    date = F.date_add(F.lit(EPOCH_DAY).cast("date"), F.col("day")).alias("date")
+    return predicted.select("product_id", date, "is_future", "yhat", "yhat_lower", "yhat_upper")
 
 
 def forecast_dates(series: DataFrame, horizon: int = FORECAST_HORIZON_DAYS) -> DataFrame:
@@ -78,7 +90,7 @@ def backtest(series: DataFrame, holdout_days: int = FORECAST_HORIZON_DAYS) -> Da
     Products need at least two training days and one held-out day. Reports the
     training and test sizes, mean absolute error and mean absolute percentage error.
     """
-    dated = _series(series)
+    dated = series.where(F.col("ds").isNotNull()).select("product_id", "ds", F.col("y").cast("double"))
     last = dated.groupBy("product_id").agg(F.max("ds").alias("_last"))
     cut = dated.join(last, "product_id").withColumn(
         "_test", F.col("ds") > F.date_sub(F.col("_last"), holdout_days)

@@ -183,32 +183,28 @@ def predict(params: dict, days: np.ndarray, seed: int | None = None, with_interv
     return yhat, lower, upper
 
 
-_EPOCH = np.datetime64("1970-01-01", "D")
-
-
-def _day_numbers(ds: pd.Series) -> np.ndarray:
-    return (pd.to_datetime(ds).values.astype("datetime64[D]") - _EPOCH).astype(np.int64).astype(float)
+def _clean(series: pd.DataFrame) -> pd.DataFrame:
+    return series[series["day"].notna()].sort_values("day")
 
 
-def _clean(series: pd.DataFrame) -> pd.DataFrame:
-    series = series[series["ds"].notna()].sort_values("ds")
-    return series
+FIT_COLUMNS = ["product_id", "n_points", "start_day", "span_days", "y_scale", "k", "m", "sigma",
+               "changepoints", "deltas", "seasonal_periods", "seasonal_orders", "beta"]
+FORECAST_COLUMNS = ["product_id", "day", "is_future", "yhat", "yhat_lower", "yhat_upper"]
 
 
 def fit_group(series: pd.DataFrame) -> pd.DataFrame:
-    """Grouped-map kernel: one row of fitted parameters per product series."""
+    """Grouped-map kernel: one row of fitted parameters per product series.
+
+    Input columns: ``product_id``, ``day`` (days since 1970-01-01, one row per day), ``y``.
+    """
     series = _clean(series)
-    columns = ["product_id", "n_points", "start_date", "span_days", "y_scale", "k", "m", "sigma",
-               "changepoints", "deltas", "seasonal_periods", "seasonal_orders", "beta"]
-    if series.empty:
-        return pd.DataFrame(columns=columns)
-    params = fit(_day_numbers(series["ds"]), series["y"].to_numpy(dtype=float))
+    params = fit(series["day"].to_numpy(dtype=float), series["y"].to_numpy(dtype=float)) if len(series) else None
     if params is None:
-        return pd.DataFrame(columns=columns)
+        return pd.DataFrame(columns=FIT_COLUMNS)
     return pd.DataFrame([{
         "product_id": int(series["product_id"].iloc[0]),
         "n_points": params["n_points"],
-        "start_date": (_EPOCH + np.timedelta64(int(params["start_day"]), "D")).astype("datetime64[D]").item(),
+        "start_day": int(params["start_day"]),
         "span_days": params["span_days"],
         "y_scale": params["y_scale"],
         "k": params["k"],
@@ -219,30 +215,27 @@ def fit_group(series: pd.DataFrame) -> pd.DataFrame:
         "seasonal_periods": [p for p, _ in params["seasonalities"]],
         "seasonal_orders": [int(o) for _, o in params["seasonalities"]],
         "beta": params["beta"],
-    }], columns=columns)
+    }], columns=FIT_COLUMNS)
 
 
 def forecast_group(series: pd.DataFrame, horizon: int = 30, with_interval: bool = True) -> pd.DataFrame:
-    """Grouped-map kernel: history dates plus ``horizon`` days after the last, with ``yhat`` and band."""
+    """Grouped-map kernel: every observed day plus ``horizon`` days after the last, with ``yhat`` and band.
+
+    Input columns: ``product_id``, ``day`` (days since 1970-01-01, one row per day), ``y``.
+    """
     series = _clean(series)
-    columns = ["product_id", "date", "is_future", "yhat", "yhat_lower", "yhat_upper"]
-    if series.empty:
-        return pd.DataFrame(columns=columns)
-    days = _day_numbers(series["ds"])
-    params = fit(days, series["y"].to_numpy(dtype=float))
+    days = series["day"].to_numpy(dtype=float)
+    params = fit(days, series["y"].to_numpy(dtype=float)) if len(series) else None
     if params is None:
-        return pd.DataFrame(columns=columns)
-    future = days[-1] + np.arange(1, horizon + 1, dtype=float)
-    all_days = np.concatenate([days, future])
+        return pd.DataFrame(columns=FORECAST_COLUMNS)
+    all_days = np.concatenate([days, days[-1] + np.arange(1, horizon + 1, dtype=float)])
     product = int(series["product_id"].iloc[0])
     yhat, lower, upper = predict(params, all_days, seed=product, with_interval=with_interval)
-    dates = (_EPOCH + all_days.astype(np.int64).astype("timedelta64[D]")).astype("datetime64[D]")
-    out = pd.DataFrame({
+    return pd.DataFrame({
         "product_id": product,
-        "date": pd.Series(dates).dt.date,
+        "day": all_days.astype(np.int64),
         "is_future": np.concatenate([np.zeros(days.size, bool), np.ones(horizon, bool)]),
         "yhat": yhat,
         "yhat_lower": lower if lower is not None else np.nan,
         "yhat_upper": upper if upper is not None else np.nan,
     })
-    return out[columns]

@@ -84,9 +84,10 @@ def test_grouped_forecast_matches_the_kernel(spark):
     assert set(out.product_id) == {1, 2}
     assert out.groupby("product_id").size().to_dict() == {1: 90, 2: 90}
     assert out.groupby("product_id").is_future.sum().to_dict() == {1: 30, 2: 30}
-    local = forecast_model.forecast_group(pd.DataFrame([r for r in rows if r[0] == 1], columns=["product_id", "ds", "y"]))
+    local_rows = [(p, (d - dt.date(1970, 1, 1)).days, y) for p, d, y in rows if p == 1]
+    local = forecast_model.forecast_group(pd.DataFrame(local_rows, columns=["product_id", "day", "y"]))
     mine = out[out.product_id == 1].sort_values("date")
-    assert np.allclose(mine.yhat.to_numpy(), local.sort_values("date").yhat.to_numpy())
+    assert np.allclose(mine.yhat.to_numpy(), local.sort_values("day").yhat.to_numpy())
     dates = forecast.forecast_dates(series).toPandas()
     assert len(dates) == 180 and set(dates.product_id) == {1, 2}
     fits = forecast.fit_models(series).collect()

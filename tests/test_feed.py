@@ -249,3 +249,16 @@ def test_quarantine_is_partitioned_by_epoch(spark, sf001, tmp_path):
     out = jobs.quarantine_records(spark, sf001, work_dir=str(tmp_path))
     assert out.count() == jobs.record_validation(spark, sf001).where(~F.col("valid")).count()
     assert glob.glob(str(tmp_path / "quarantine" / "*" / "version=*" / "batch_epoch=*"))
+
+
+def test_continuous_ingest_with_processing_time_trigger(spark, sf001, tmp_path):
+    target = str(tmp_path / "continuous")
+    query = feed_ingest.ingest_feed(spark, f"{sf001}/feed_responses.parquet", target, trigger="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = feed_ingest.read_history(spark, target).drop("_synched")
+    expected = jobs.accepted_history_rows(spark, sf001)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0

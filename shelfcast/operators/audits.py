@@ -25,17 +25,30 @@ def accepted_values(df: DataFrame, column: str, values=STATUS_VALUES) -> DataFra
     return bad.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("failures"))
 
 
+def _fingerprint(columns: list[str]) -> list:
+    """Two independent 64-bit hashes of the given columns, with nulls marked so that
+    moving a null between columns changes the hash."""
+    flags = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns])
+    return [F.xxhash64(flags, *columns).alias("_h1"), F.hash(flags, *columns).alias("_h2")]
+
+
 def duplicate_rows(history: DataFrame) -> DataFrame:
     """Sets of history rows equal in all columns but ``_synched`` (nulls equal), with copy counts.
 
-    Copies are first reduced per distinct sync time, then per row content, both with
-    map-side partial aggregation.
+    Rows are first counted by a 128-bit fingerprint of their content, which
+    shuffles a few bytes per row instead of the row. Only rows whose fingerprint
+    occurs twice or more are then grouped exactly on their full content, so hash
+    collisions can add candidates but never change the result.
     """
-    per_sync = history.groupBy(*SNAPSHOT_COLUMNS, "_synched").agg(F.count("*").alias("n"))
-    sets = per_sync.groupBy(*SNAPSHOT_COLUMNS).agg(
-        F.sum("n").alias("copies"), F.count("*").alias("syncs")
-    )
-    return sets.where(F.col("copies") >= 2)
+    printed = history.select(*SNAPSHOT_COLUMNS, "_synched", *_fingerprint(SNAPSHOT_COLUMNS))
+    repeated = printed.groupBy("_h1", "_h2").agg(F.count("*").alias("n")).where(F.col("n") >= 2).select("_h1", "_h2")
+    candidates = printed.join(repeated, ["_h1", "_h2"], "left_semi")
+    # Equal rows share a fingerprint, so grouping by it as well changes nothing but lets the
+    # exact grouping reuse the join's partitioning when the join shuffles.
+    keys = ["_h1", "_h2", *SNAPSHOT_COLUMNS]
+    per_sync = candidates.groupBy(*keys, "_synched").agg(F.count("*").alias("n"))
+    sets = per_sync.groupBy(*keys).agg(F.sum("n").alias("copies"), F.count("*").alias("syncs"))
+    return sets.where(F.col("copies") >= 2).select(*SNAPSHOT_COLUMNS, "copies", "syncs")
 
 
 def non_positive_prices(history: DataFrame) -> DataFrame:
@@ -51,17 +64,17 @@ def non_positive_prices(history: DataFrame) -> DataFrame:
 def latest_ties(staged: DataFrame) -> DataFrame:
     """Products whose newest non-null load time has rows that disagree on product columns.
 
-    Rows are reduced per (product, time, content), then per (product, time), then the
-    newest time is picked per product; each step is a partial aggregation, so a heavily
-    polled product is spread over tasks by its many load times.
+    The newest time per product comes from a small partial aggregation; only rows
+    at that time go on to be compared. The join is keyed on (product, time), so
+    even when it shuffles, a heavily polled product spreads over its many load
+    times, and adaptive execution broadcasts the per-product side when it is small.
     """
     timed = staged.where(F.col("loaded_at").isNotNull())
-    variants = timed.groupBy("product_id", "loaded_at", *PRODUCT_COLUMNS).agg(F.count("*").alias("n"))
-    per_time = variants.groupBy("product_id", "loaded_at").agg(
-        F.sum("n").alias("rows"), F.count("*").alias("variants")
-    )
-    newest = per_time.groupBy("product_id").agg(F.max(F.struct("loaded_at", "rows", "variants")).alias("t"))
-    return newest.select("product_id", "t.loaded_at", "t.rows", "t.variants").where(F.col("variants") > 1)
+    newest = timed.groupBy("product_id").agg(F.max("loaded_at").alias("loaded_at"))
+    at_newest = timed.join(newest, ["product_id", "loaded_at"], "left_semi")
+    variants = at_newest.groupBy("product_id", "loaded_at", *PRODUCT_COLUMNS).agg(F.count("*").alias("n"))
+    per_time = variants.groupBy("product_id", "loaded_at").agg(F.sum("n").alias("rows"), F.count("*").alias("variants"))
+    return per_time.where(F.col("variants") > 1)
 
 
 def sync_lag_summary(history: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:

@@ -34,12 +34,21 @@ def newest_row_key(loaded_at: Column) -> list[Column]:
 def newest_rows(staged: DataFrame) -> DataFrame:
     """Per product: the whole newest row (product columns) and the newest non-null load time.
 
-    One aggregation: ``max`` over a struct ordered by the newest-row key. A struct
-    compares field by field with null below any value, so the maximum is the row
-    with the newest time, then the largest product columns, nulls last.
+    First each product's newest load time comes from a two-column aggregation;
+    then only the rows at that time (compared null-safely, so a product seen only
+    without a time keeps its rows) reach ``max`` over a struct ordered by the
+    newest-row key. A struct compares field by field with null below any value, so
+    the maximum is the row with the newest time, then the largest product columns,
+    nulls last. Whole rows are shuffled only for about one row per product, and the
+    semi-join is keyed by (product, time), so a heavily polled product spreads out.
     """
+    last_seen = staged.groupBy("product_id").agg(F.max("loaded_at").alias("_last"))
+    at_newest = staged.join(
+        last_seen, (staged["product_id"] == last_seen["product_id"]) & staged["loaded_at"].eqNullSafe(last_seen["_last"]),
+        "left_semi",
+    )
     newest = F.max(F.struct(*newest_row_key(F.col("loaded_at")))).alias("_newest")
-    return staged.groupBy("product_id").agg(newest, F.max("loaded_at").alias("last_seen_date")).select(
+    return at_newest.groupBy("product_id").agg(newest, F.max("loaded_at").alias("last_seen_date")).select(
         "product_id", *[F.col(f"_newest.{c}").alias(c) for c in PRODUCT_COLUMNS], "last_seen_date"
     )
 

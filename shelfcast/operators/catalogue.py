@@ -78,6 +78,16 @@ def product_status(
     )
 
 
+def sale_status(staged: DataFrame, as_of: str | dt.date | None = None, days: int = ACTIVITY_DAYS) -> DataFrame:
+    """One row per product: last-seen time and sale status, from one two-column aggregation.
+
+    The same status as ``product_status`` without the title, for jobs that only
+    need to know which products are on sale.
+    """
+    seen = staged.groupBy("product_id").agg(F.max("loaded_at").alias("last_seen_date"))
+    return seen.withColumn("product_status", classify_status(F.col("last_seen_date"), as_of, days))
+
+
 def latest_products(
     staged: DataFrame,
     status: DataFrame | None = None,

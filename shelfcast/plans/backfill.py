@@ -78,7 +78,7 @@ def backfill_and_prepare(
     """Backfill a year from the snapshot, then the forecast input over that history (as of the run day)."""
     history = write_backfill(spark, root, run_time, seed, work_dir, "backfill_and_prepare")
     staged = catalogue.stage_products(history)
-    status = catalogue.product_status(staged, run_time.date())
+    status = catalogue.sale_status(staged, run_time.date())
     return series.forecast_input(series.positive_observations(staged), status)
 
 

@@ -101,7 +101,7 @@ def forecast_input(
 ) -> DataFrame:
     """Daily mean prices of active products with enough history; a view unless ``store``."""
     staged = _staged(spark, root)
-    daily = series.forecast_input(series.positive_observations(staged), catalogue.product_status(staged, as_of))
+    daily = series.forecast_input(series.positive_observations(staged), catalogue.sale_status(staged, as_of))
     wh = _warehouse(spark, root, work_dir)
     published = wh.store("forecast_input", daily) if store else wh.view("forecast_input", daily)
     return published.orderBy("product_id", "ds")
@@ -121,13 +121,13 @@ def thin_series_products(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     """Forecastable products whose observations cover fewer than 30 days."""
     staged = _staged(spark, root)
     counts = series.observation_counts(series.positive_observations(staged))
-    return series.thin_series(counts, catalogue.product_status(staged, as_of))
+    return series.thin_series(counts, catalogue.sale_status(staged, as_of))
 
 
 def series_lookup(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The forecast-input series of each requested product, by request and day."""
     staged = _staged(spark, root)
-    daily = series.forecast_input(series.positive_observations(staged), catalogue.product_status(staged, as_of))
+    daily = series.forecast_input(series.positive_observations(staged), catalogue.sale_status(staged, as_of))
     return series.series_for_requests(read_table(spark, root, "lookup_requests"), daily)
 
 
@@ -142,7 +142,7 @@ def history_null_audit(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
 
 def status_value_audit(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Status values other than active and out_of_sale, with the number of products carrying each."""
-    return audits.accepted_values(catalogue.product_status(_staged(spark, root), as_of), "product_status")
+    return audits.accepted_values(catalogue.sale_status(_staged(spark, root), as_of), "product_status")
 
 
 def duplicate_history_rows(spark: SparkSession, root: str) -> DataFrame:

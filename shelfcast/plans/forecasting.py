@@ -19,7 +19,7 @@ from shelfcast.sources.tables import read_table
 
 def _forecast_input(spark: SparkSession, root: str, as_of) -> DataFrame:
     staged = catalogue.stage_products(read_table(spark, root, "product_history"))
-    return series.forecast_input(series.positive_observations(staged), catalogue.product_status(staged, as_of))
+    return series.forecast_input(series.positive_observations(staged), catalogue.sale_status(staged, as_of))
 
 
 def _prices(forecasts: DataFrame) -> DataFrame:

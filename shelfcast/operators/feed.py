@@ -155,7 +155,10 @@ def assess_responses(responses: DataFrame) -> DataFrame:
     holding the whole body.
     """
     elements = F.from_json(F.col("body"), "array<string>")
-    readable = (F.col("status_code") == OK_STATUS) & elements.isNotNull()
+    # The lenient split stops after the first JSON value, so text after the array is caught here.
+    framed = F.trim(F.col("body"), F.lit(" \t\r\n"))
+    whole_array = framed.startswith("[") & framed.endswith("]")
+    readable = (F.col("status_code") == OK_STATUS) & whole_array & elements.isNotNull()
     facts = _facts(_parsed_elements(F.col("body"), elements))
     unreadable = F.transform(
         _facts(F.transform(F.array(F.lit(None).cast("string")), lambda e, i: _parsed(e, i))),

@@ -79,10 +79,11 @@ def test_valid_record_fields(spark):
 
 def test_unreadable_and_odd_bodies(spark):
     bodies = ['{"data": []}', "[1, 2", "", "[]", '[{"id": 1, "id": 2, "title": "t", "price": 1}]',
-              '[{"id": 1, "title": "t", "price": NaN}]', '["text", null]']
+              '[{"id": 1, "title": "t", "price": NaN}]', '["text", null]', "[1, 2] trailing", " [7]\n"]
     assessed = feed.assess_responses(_responses(spark, bodies))
     got = {r.fetch_id: r.outcome for r in assessed.collect()}
-    assert [got[i] for i in range(7)] == ["unreadable", "unreadable", "unreadable", "empty", "no_valid", "no_valid", "no_valid"]
+    assert [got[i] for i in range(9)] == ["unreadable", "unreadable", "unreadable", "empty", "no_valid", "no_valid",
+                                          "no_valid", "unreadable", "no_valid"]
     errors = {(r.fetch_id, r.position): list(r.errors) for r in feed.record_validation(assessed).collect()}
     assert errors[(0, None)] == ["unreadable"]
     assert errors[(4, 0)] == ["duplicate_key"]

@@ -1,9 +1,10 @@
 """Landed API responses: split into records, check every record, decide per response.
 
-All record and response decisions are computed inside the response's own row
-with higher-order array functions, so validation and batch acceptance need no
-shuffle at all. Only the de-duplication of re-delivered responses shuffles, and
-only by ``fetch_id``.
+Re-delivered responses are first collapsed to one per ``fetch_id`` (the one
+shuffle). Each response is then split into one row per record, where every
+rule is a plain column expression, and the per-response decision is a partial
+aggregation over those rows. Both keep the ``fetch_id`` partitioning of the
+de-duplication, so neither shuffles again.
 
 Record rules: a record is a JSON object with no key twice; ``id`` an integer
 (``3.0`` counts), ``title`` a string and ``price`` a number are required;
@@ -45,68 +46,61 @@ def unique_responses(responses: DataFrame) -> DataFrame:
 
 
 _FIELDS = ("id", "title", "price", "description", "image", "category", "rating")
+_RESPONSE_COLUMNS = ["fetch_id", "endpoint", "fetched_at", "landed_at", "status_code"]
 
 
-def _parsed(element: Column, position: Column) -> Column:
-    """Step 1 on a split body: parse each element text once."""
-    return F.struct(
-        position.alias("position"),
-        element.alias("element"),
-        F.try_parse_json(element).alias("v"),
-    )
-
+def _split(responses: DataFrame) -> DataFrame:
+    """One row per record, and one empty marker row for a response with no records.
 
-def _parsed_elements(body: Column, elements: Column) -> Column:
-    """Step 1: every element with its JSON text and parsed value.
-
-    A body that parses strictly is read once as a VARIANT array, which keeps
-    string elements as strings. A body the strict parser refuses (a key given
-    twice, a bare NaN, trailing text) is split leniently into element texts and
-    each element is parsed on its own, so one bad element cannot hide the others.
+    A body that parses strictly is read once as a VARIANT array, which keeps string
+    elements as strings. A body the strict parser refuses (a key given twice, a
+    bare NaN) is split leniently into element texts, each parsed on its own, so
+    one bad element cannot hide the others. Text after the array, a truncated
+    body, a non-array or a non-200 status makes the one unreadable record.
     """
+    body = F.col("body")
     strict = F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
-    whole = F.transform(
-        strict, lambda v, i: F.struct(i.alias("position"), F.to_json(v).alias("element"), v.alias("v"))
+    lenient = F.from_json(body, "array<string>")
+    framed = F.trim(body, F.lit(" \t\r\n"))
+    readable = (F.col("status_code") == OK_STATUS) & framed.startswith("[") & framed.endswith("]") & lenient.isNotNull()
+    framed_rows = responses.select(
+        *_RESPONSE_COLUMNS, "body", readable.alias("readable"), strict.alias("_strict"), lenient.alias("_lenient")
     )
-    split = F.transform(elements, lambda e, i: _parsed(e, i))
-    return F.coalesce(whole, split)
-
-
-def _typed(p: Column) -> Column:
-    """Step 2: the JSON type of every checked field, and the raw values, extracted once."""
-    v = p["v"]
-    types = [J.json_type(v, f"$.{f}").alias(f"t_{f}") for f in _FIELDS]
-    rating = F.when(J.is_object(J.json_type(v, "$.rating")), F.try_variant_get(v, "$.rating", "variant"))
-    return F.struct(
-        p["position"].alias("position"),
-        p["element"].alias("element"),
-        p["v"].isNull().alias("unparsed"),
-        F.schema_of_variant(v).alias("kind"),
-        *types,
-        J.json_type(rating, "$.rate").alias("t_rate"),
-        J.json_type(rating, "$.count").alias("t_count"),
-        F.try_variant_get(v, "$.id", "bigint").alias("id"),
-        F.try_variant_get(v, "$.id", "double").alias("id_double"),
-        F.try_variant_get(v, "$.title", "string").alias("title"),
-        F.try_variant_get(v, "$.price", "double").alias("price"),
-        F.try_variant_get(v, "$.price", "decimal(38,10)").alias("price_decimal"),
-        F.try_variant_get(v, "$.description", "string").alias("description"),
-        F.try_variant_get(v, "$.image", "string").alias("image"),
-        F.try_variant_get(v, "$.category", "string").alias("category"),
-        F.try_variant_get(rating, "$.rate", "double").alias("rating_rate"),
-        F.try_variant_get(rating, "$.rate", "decimal(38,10)").alias("rate_decimal"),
-        F.try_variant_get(rating, "$.count", "bigint").alias("rating_count"),
-        F.try_variant_get(rating, "$.count", "double").alias("count_double"),
+    count = F.when(F.col("readable"), F.size(F.coalesce(F.col("_strict"), F.col("_lenient")))).otherwise(F.lit(1))
+    indexes = F.when(count > 0, F.sequence(F.lit(0), count - 1))
+    exploded = framed_rows.select("*", F.explode_outer(indexes).alias("_i"))
+    strict_value = F.get(F.col("_strict"), F.col("_i"))
+    lenient_text = F.get(F.col("_lenient"), F.col("_i"))
+    readable_row = F.col("readable") & F.col("_i").isNotNull()
+    return exploded.select(
+        *_RESPONSE_COLUMNS,
+        "readable",
+        F.col("_i").isNotNull().alias("present"),
+        F.when(F.col("readable"), F.col("_i")).cast("int").alias("position"),
+        F.when(readable_row, F.coalesce(F.to_json(strict_value), lenient_text)).otherwise(body).alias("element"),
+        F.when(readable_row, F.coalesce(strict_value, F.try_parse_json(lenient_text))).alias("v"),
+        (F.col("_strict").isNull() & lenient_text.isNotNull()).alias("_from_text"),
     )
 
 
-def _record_facts(r: Column) -> Column:
-    """Step 3: the record's error codes and the fields later steps need."""
-    t = {f: r[f"t_{f}"] for f in _FIELDS}
+def assess_records(responses: DataFrame) -> DataFrame:
+    """Every record of every response with its error codes and extracted fields.
+
+    Columns: the response columns, ``readable``, ``present`` (false only on the
+    marker row of a response without records), ``position``, ``record`` (JSON
+    text, or the whole body when unreadable), ``errors`` and the typed fields.
+    All checks are plain column expressions on the exploded rows.
+    """
+    rows = _split(responses)
+    v = F.col("v")
+    t = {f: J.json_type(v, f"$.{f}") for f in _FIELDS}
+    rating = F.when(J.is_object(t["rating"]), F.try_variant_get(v, "$.rating", "variant"))
+    rate_t, count_t = J.json_type(rating, "$.rate"), J.json_type(rating, "$.count")
     rating_obj = J.is_object(t["rating"])
+    id_value = F.try_variant_get(v, "$.id", "bigint")
     object_errors = J.code_list(
         (t["id"].isNull(), "missing_id"),
-        (t["id"].isNotNull() & (~J.is_integer(t["id"], r["id_double"]) | r["id"].isNull()), "id_type"),
+        (t["id"].isNotNull() & (~J.is_integer(t["id"], F.try_variant_get(v, "$.id", "double")) | id_value.isNull()), "id_type"),
         (t["title"].isNull(), "missing_title"),
         (t["title"].isNotNull() & ~J.is_string(t["title"]), "title_type"),
         (t["price"].isNull(), "missing_price"),
@@ -115,194 +109,158 @@ def _record_facts(r: Column) -> Column:
         (t["image"].isNotNull() & ~J.is_string(t["image"]), "image_type"),
         (t["category"].isNotNull() & ~J.is_string(t["category"]), "category_type"),
         (t["rating"].isNotNull() & ~rating_obj, "rating_type"),
-        (rating_obj & r["t_rate"].isNotNull() & ~J.is_number(r["t_rate"]), "rate_type"),
-        (rating_obj & r["t_count"].isNotNull() & ~J.is_integer(r["t_count"], r["count_double"]), "count_type"),
+        (rating_obj & rate_t.isNotNull() & ~J.is_number(rate_t), "rate_type"),
+        (rating_obj & count_t.isNotNull() & ~J.is_integer(count_t, F.try_variant_get(rating, "$.count", "double")), "count_type"),
     )
-    has_duplicate_key = r["unparsed"] & r["element"].isNotNull() & F.json_object_keys(r["element"]).isNotNull()
+    duplicate_key = v.isNull() & F.col("_from_text") & F.json_object_keys(F.col("element")).isNotNull()
     errors = (
-        F.when(has_duplicate_key, F.array(F.lit(DUPLICATE_KEY)))
-        .when(~F.coalesce(J.is_object(r["kind"]), F.lit(False)), F.array(F.lit(NOT_OBJECT)))
+        F.when(~F.col("readable"), F.array(F.lit(UNREADABLE)))
+        .when(duplicate_key, F.array(F.lit(DUPLICATE_KEY)))
+        .when(~F.coalesce(J.is_object(F.schema_of_variant(v)), F.lit(False)), F.array(F.lit(NOT_OBJECT)))
         .otherwise(object_errors)
     )
-    return F.struct(
-        r["position"].alias("position"),
-        F.coalesce(r["element"], F.lit("null")).alias("record"),
-        errors.alias("errors"),
-        r["id"].alias("id"),
-        r["title"].alias("title"),
-        r["price"].alias("price"),
-        F.round(r["price_decimal"], 2).alias("price_cents"),
-        r["description"].alias("description"),
-        r["image"].alias("image"),
-        r["category"].alias("category"),
-        r["rating_rate"].alias("rating_rate"),
-        F.round(r["rate_decimal"], 2).alias("rate_cents"),
-        r["rating_count"].alias("rating_count"),
+    return rows.select(
+        *_RESPONSE_COLUMNS,
+        "readable",
+        "present",
+        "position",
+        F.coalesce(F.col("element"), F.lit("null")).alias("record"),
+        F.when(F.col("present"), errors).alias("errors"),
+        id_value.alias("id"),
+        F.try_variant_get(v, "$.title", "string").alias("title"),
+        F.try_variant_get(v, "$.price", "double").alias("price"),
+        F.round(F.try_variant_get(v, "$.price", "decimal(38,10)"), 2).alias("price_cents"),
+        F.try_variant_get(v, "$.description", "string").alias("description"),
+        F.try_variant_get(v, "$.image", "string").alias("image"),
+        F.try_variant_get(v, "$.category", "string").alias("category"),
+        F.try_variant_get(rating, "$.rate", "double").alias("rating_rate"),
+        F.round(F.try_variant_get(rating, "$.rate", "decimal(38,10)"), 2).alias("rate_cents"),
+        F.try_variant_get(rating, "$.count", "bigint").alias("rating_count"),
     )
 
 
-def _facts(parsed: Column) -> Column:
-    typed = F.transform(parsed, _typed)
-    return F.transform(typed, _record_facts)
-
+def decide_responses(records: DataFrame) -> DataFrame:
+    """Per response: records fetched, valid records, rejection reasons, acceptance and outcome.
 
-def assess_responses(responses: DataFrame) -> DataFrame:
-    """Per response: its records' facts and the response-level decision, all row-local.
-
-    Adds ``readable``, ``records`` (array of record structs: position, record text,
-    errors and extracted fields), ``valid_records``, ``reasons``, ``accepted`` and
-    ``outcome``. A response that is not a 200 JSON array is one unreadable record
-    holding the whole body.
+    A partial aggregation per response; after the de-duplication shuffle the
+    records are already partitioned by ``fetch_id``, so it needs no shuffle of its own.
     """
-    elements = F.from_json(F.col("body"), "array<string>")
-    # The lenient split stops after the first JSON value, so text after the array is caught here.
-    framed = F.trim(F.col("body"), F.lit(" \t\r\n"))
-    whole_array = framed.startswith("[") & framed.endswith("]")
-    readable = (F.col("status_code") == OK_STATUS) & whole_array & elements.isNotNull()
-    facts = _facts(_parsed_elements(F.col("body"), elements))
-    unreadable = F.transform(
-        _facts(F.transform(F.array(F.lit(None).cast("string")), lambda e, i: _parsed(e, i))),
-        lambda r: r.withField("position", F.lit(None).cast("int"))
-        .withField("record", F.col("body"))
-        .withField("errors", F.array(F.lit(UNREADABLE))),
-    )
-    valid = F.filter(F.col("records"), lambda r: F.size(r["errors"]) == 0)
-    with_records = responses.withColumn("readable", readable).withColumn(
-        "records", F.when(readable, facts).otherwise(unreadable)
+    valid = F.col("present") & (F.size("errors") == 0)
+    per_response = records.groupBy(*_RESPONSE_COLUMNS, "readable").agg(
+        F.count_if(F.col("present")).alias("fetched"),
+        F.count_if(valid).alias("valid_records"),
+        F.size(F.collect_set(F.when(valid, F.col("id")))).alias("_ids"),
+        F.bool_or(valid & (F.col("title") == "")).alias("_empty_title"),
+        F.bool_or(valid & F.coalesce(F.abs(F.col("price_cents")) >= PRICE_LIMIT, F.lit(True))).alias("_price_overflow"),
+        F.bool_or(valid & F.coalesce(F.abs(F.col("rate_cents")) >= RATE_LIMIT, F.lit(False))).alias("_rate_overflow"),
     )
     reasons = J.code_list(
-        (F.size(F.array_distinct(F.transform(F.col("_valid"), lambda r: r["id"]))) < F.size(F.col("_valid")), DUPLICATE_ID),
-        (F.exists(F.col("_valid"), lambda r: r["title"] == ""), EMPTY_TITLE),
-        (F.exists(F.col("_valid"), lambda r: F.coalesce(F.abs(r["price_cents"]) >= PRICE_LIMIT, F.lit(True))), PRICE_OVERFLOW),
-        (F.exists(F.col("_valid"), lambda r: F.coalesce(F.abs(r["rate_cents"]) >= RATE_LIMIT, F.lit(False))), RATE_OVERFLOW),
+        (F.col("_ids") < F.col("valid_records"), DUPLICATE_ID),
+        (F.col("_empty_title"), EMPTY_TITLE),
+        (F.col("_price_overflow"), PRICE_OVERFLOW),
+        (F.col("_rate_overflow"), RATE_OVERFLOW),
     )
-    assessed = (
-        with_records.withColumn("_valid", valid)
-        .withColumn("fetched", F.size("records").cast("bigint"))
-        .withColumn("valid_records", F.size("_valid").cast("bigint"))
-        .withColumn("reasons", reasons)
-        .withColumn("accepted", (F.col("valid_records") > 0) & (F.size("reasons") == 0))
-        .withColumn(
-            "outcome",
-            F.when(F.col("status_code") != OK_STATUS, F.lit("http_error"))
-            .when(~F.col("readable"), F.lit("unreadable"))
-            .when(F.col("fetched") == 0, F.lit("empty"))
-            .when(F.col("valid_records") == 0, F.lit("no_valid"))
-            .when(~F.col("accepted"), F.lit("rejected"))
-            .otherwise(F.lit("accepted")),
-        )
+    accepted = (F.col("valid_records") > 0) & (F.size("reasons") == 0)
+    outcome = (
+        F.when(F.col("status_code") != OK_STATUS, F.lit("http_error"))
+        .when(~F.col("readable"), F.lit("unreadable"))
+        .when(F.col("fetched") == 0, F.lit("empty"))
+        .when(F.col("valid_records") == 0, F.lit("no_valid"))
+        .when(~F.col("accepted"), F.lit("rejected"))
+        .otherwise(F.lit("accepted"))
+    )
+    return (
+        per_response.withColumn("reasons", reasons)
+        .withColumn("accepted", accepted)
+        .withColumn("outcome", outcome)
+        .drop("_ids", "_empty_title", "_price_overflow", "_rate_overflow")
     )
-    return assessed.drop("_valid")
 
 
-def _records(assessed: DataFrame, *extra: str, only_if: Column | None = None) -> DataFrame:
-    """One row per record: readable elements by position, or the one unreadable record.
+def _present(records: DataFrame) -> DataFrame:
+    return records.where(F.col("present"))
 
-    Only the response columns a caller names are carried, so the record array is
-    computed once for the explode and not again for unused response decisions.
-    Filters on response decisions (``only_if``) are applied inside the explode and
-    emptiness is tested on its output: a filter on a derived response column would
-    otherwise be pushed below the projection with the whole record computation
-    copied into it, and ``explode_outer`` avoids the inferred non-empty filter.
-    """
-    records = F.col("records") if only_if is None else F.when(only_if, F.col("records"))
-    exploded = assessed.select("fetch_id", "fetched_at", *extra, F.explode_outer(records).alias("r"))
-    return exploded.where(F.col("r").isNotNull())
 
+def _records_where(records: DataFrame, condition: Column, *columns: str) -> DataFrame:
+    """The named columns of the records meeting ``condition``.
 
-def _responses_where(assessed: DataFrame, condition: Column, *columns: str) -> DataFrame:
-    """The named response columns of responses meeting ``condition``, filtered after an explode
-    of at most one element, for the same reason as in ``_records``."""
-    kept = F.explode_outer(F.when(condition, F.array(F.struct(*columns))))
-    return assessed.select(kept.alias("_kept")).where(F.col("_kept").isNotNull()).select("_kept.*")
+    The condition is evaluated inside an explode of at most one element and the
+    emptiness test is on the explode's output: a plain filter on ``errors`` would
+    be pushed below the projection with the whole record computation copied into it.
+    """
+    kept = F.explode_outer(F.when(F.col("present") & condition, F.array(F.struct(*columns))))
+    return records.select(kept.alias("_kept")).where(F.col("_kept").isNotNull()).select("_kept.*")
 
 
-def payload_records(assessed: DataFrame) -> DataFrame:
+def payload_records(records: DataFrame) -> DataFrame:
     """Each response split into records with their position; an unsplittable one stays whole."""
-    return _records(assessed, "readable").select(
-        "fetch_id", F.col("r.position").alias("position"), "fetched_at", "readable", F.col("r.record").alias("record")
-    )
+    return _present(records).select("fetch_id", "position", "fetched_at", "readable", "record")
 
 
-def record_validation(assessed: DataFrame) -> DataFrame:
+def record_validation(records: DataFrame) -> DataFrame:
     """Every record with its validity and the ascending list of rules it breaks."""
-    return _records(assessed).select(
-        "fetch_id",
-        F.col("r.position").alias("position"),
-        (F.size("r.errors") == 0).alias("valid"),
-        F.col("r.errors").alias("errors"),
-    )
+    return _present(records).select("fetch_id", "position", (F.size("errors") == 0).alias("valid"), "errors")
 
 
-def valid_records(assessed: DataFrame) -> DataFrame:
+def valid_records(records: DataFrame) -> DataFrame:
     """The valid side: each valid record flattened and stamped with its fetch time."""
-    rows = _records(assessed).where(F.size("r.errors") == 0)
-    return rows.select(
-        "fetch_id",
-        F.col("r.position").alias("position"),
-        F.col("r.id").alias("id"),
-        F.col("r.title").alias("title"),
-        F.col("r.price").alias("price"),
-        F.col("r.description").alias("description"),
-        F.col("r.image").alias("image"),
-        F.col("r.category").alias("category"),
-        F.col("r.rating_rate").alias("rating_rate"),
-        F.col("r.rating_count").alias("rating_count"),
-        truncate_to_second(F.col("fetched_at")).alias("loaded_at"),
+    rows = _records_where(
+        records, F.size("errors") == 0, "fetch_id", "position", "id", "title", "price", "description", "image",
+        "category", "rating_rate", "rating_count", "fetched_at",
     )
+    return rows.withColumn("loaded_at", truncate_to_second(F.col("fetched_at"))).drop("fetched_at")
 
 
-def quarantine_records(assessed: DataFrame) -> DataFrame:
+def quarantine_records(records: DataFrame) -> DataFrame:
     """The rejected side, unchanged, with every reason, filed under the fetch's epoch second."""
-    rows = _records(assessed).where(F.size("r.errors") > 0)
+    rows = _records_where(records, F.size("errors") > 0, "fetch_id", "position", "fetched_at", "record", "errors")
     return rows.select(
-        "fetch_id",
-        F.col("r.position").alias("position"),
-        epoch_seconds(F.col("fetched_at")).alias("batch_epoch"),
-        F.col("r.record").alias("record"),
-        F.col("r.errors").alias("errors"),
+        "fetch_id", "position", epoch_seconds(F.col("fetched_at")).alias("batch_epoch"), "record", "errors"
     )
 
 
-def quarantine_reason_counts(assessed: DataFrame) -> DataFrame:
+def quarantine_reason_counts(records: DataFrame) -> DataFrame:
     """Invalid records per fetch day and broken rule; a record with two codes counts under both."""
-    rows = _records(assessed).where(F.size("r.errors") > 0)
-    codes = rows.select(to_day(F.col("fetched_at")).alias("ds"), F.explode("r.errors").alias("code"))
+    rows = _records_where(records, F.size("errors") > 0, "fetched_at", "errors")
+    codes = rows.select(to_day(F.col("fetched_at")).alias("ds"), F.explode("errors").alias("code"))
     return codes.groupBy("ds", "code").agg(F.count("*").alias("records"))
 
 
-def batch_acceptance(assessed: DataFrame) -> DataFrame:
+def batch_acceptance(decisions: DataFrame) -> DataFrame:
     """Per response with valid records: their count, the decision and its reasons."""
-    return _responses_where(assessed, F.col("valid_records") > 0, "fetch_id", "valid_records", "accepted", "reasons")
+    return decisions.where(F.col("valid_records") > 0).select("fetch_id", "valid_records", "accepted", "reasons")
 
 
-def load_counts(assessed: DataFrame) -> DataFrame:
+def load_counts(decisions: DataFrame) -> DataFrame:
     """Per response: records fetched, records valid and rows loaded."""
     loaded = F.when(F.col("accepted"), F.col("valid_records")).otherwise(F.lit(0)).cast("bigint")
-    return assessed.select("fetch_id", "fetched", F.col("valid_records").alias("valid"), loaded.alias("loaded"))
+    return decisions.select("fetch_id", "fetched", F.col("valid_records").alias("valid"), loaded.alias("loaded"))
 
 
-def fetch_outcomes(assessed: DataFrame) -> DataFrame:
+def fetch_outcomes(decisions: DataFrame) -> DataFrame:
     """Per response: what ingestion makes of it, and whether it landed more than an hour late."""
     late = F.col("landed_at") > F.timestamp_add("SECOND", F.lit(LATE_LANDING_SECONDS), F.col("fetched_at"))
-    return assessed.select("fetch_id", "endpoint", "fetched_at", "status_code", late.alias("landed_late"), "outcome")
+    return decisions.select("fetch_id", "endpoint", "fetched_at", "status_code", late.alias("landed_late"), "outcome")
 
 
-def accepted_rows(assessed: DataFrame) -> DataFrame:
+def accepted_rows(records: DataFrame, decisions: DataFrame) -> DataFrame:
     """The history rows of accepted responses: typed, cents-rounded, empty strings as null."""
-    rows = _records(assessed, only_if=F.col("accepted")).where(F.size("r.errors") == 0)
+    accepted = decisions.where("accepted").select("fetch_id")
+    fields = ["fetch_id", "fetched_at", "id", "title", "price_cents", "category", "description", "image",
+              "rate_cents", "rating_count"]
+    rows = _records_where(records, F.size("errors") == 0, *fields).join(accepted, "fetch_id", "left_semi")
 
     def text(c: str) -> Column:
-        return F.when(F.col(f"r.{c}") != "", F.col(f"r.{c}"))
+        return F.when(F.col(c) != "", F.col(c))
 
     return rows.select(
-        F.col("r.id").alias("id"),
+        "id",
         text("title").alias("title"),
-        F.col("r.price_cents").cast("decimal(10,2)").alias("price"),
+        F.col("price_cents").cast("decimal(10,2)").alias("price"),
         text("category").alias("category"),
         text("description").alias("description"),
         text("image").alias("image"),
-        F.col("r.rate_cents").cast("decimal(5,2)").alias("rating_rate"),
-        F.col("r.rating_count").try_cast("int").alias("rating_count"),
+        F.col("rate_cents").cast("decimal(5,2)").alias("rating_rate"),
+        F.col("rating_count").try_cast("int").alias("rating_count"),
         truncate_to_second(F.col("fetched_at")).alias("loaded_at"),
     ).select(*SNAPSHOT_COLUMNS)

@@ -28,19 +28,21 @@ from shelfcast.streaming.common import BATCH_COLUMN, ensure_table, read_stream,
 
 def _process_batch(target: str):
     def process(batch: DataFrame, batch_id: int):
-        assessed = feed.assess_responses(batch).persist()
+        records = feed.assess_records(batch).persist()
+        decisions = feed.decide_responses(records).persist()
         try:
-            rows = feed.accepted_rows(assessed).withColumn("_synched", F.localtimestamp())
+            rows = feed.accepted_rows(records, decisions).withColumn("_synched", F.localtimestamp())
             write_batch(rows, f"{target}/history", batch_id)
-            write_batch(feed.quarantine_records(assessed), f"{target}/quarantine", batch_id, ("batch_epoch",), "json")
-            log = assessed.select(
+            write_batch(feed.quarantine_records(records), f"{target}/quarantine", batch_id, ("batch_epoch",), "json")
+            log = decisions.select(
                 "fetch_id", "fetched_at", "fetched", F.col("valid_records").alias("valid"),
                 F.when(F.col("accepted"), F.col("valid_records")).otherwise(F.lit(0)).cast("bigint").alias("loaded"),
                 "outcome",
             )
             write_batch(log, f"{target}/load_log", batch_id)
         finally:
-            assessed.unpersist()
+            decisions.unpersist()
+            records.unpersist()
 
     return process
 

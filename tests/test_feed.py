@@ -61,14 +61,14 @@ def _responses(spark, bodies, status=200):
 
 def test_record_cases(spark):
     body = "[" + ",".join(_case(n) for n in range(17)) + "]"
-    checked = feed.record_validation(feed.assess_responses(_responses(spark, [body])))
+    checked = feed.record_validation(feed.assess_records(_responses(spark, [body])))
     got = {r.position: list(r.errors) for r in checked.collect()}
     assert got == {n: INVALID.get(n, []) for n in range(17)}
 
 
 def test_valid_record_fields(spark):
     body = "[" + ",".join(_case(n) for n in (0, 4, 6, 11, 15)) + "]"
-    rows = {r.position: r for r in feed.valid_records(feed.assess_responses(_responses(spark, [body]))).collect()}
+    rows = {r.position: r for r in feed.valid_records(feed.assess_records(_responses(spark, [body]))).collect()}
     assert rows[0].price == 19.99 and rows[0].rating_rate == 4.1 and rows[0].rating_count == 120
     assert rows[1].rating_count is None and rows[1].rating_rate == 4.1
     assert rows[2].rating_rate is None and rows[2].rating_count is None
@@ -80,8 +80,8 @@ def test_valid_record_fields(spark):
 def test_unreadable_and_odd_bodies(spark):
     bodies = ['{"data": []}', "[1, 2", "", "[]", '[{"id": 1, "id": 2, "title": "t", "price": 1}]',
               '[{"id": 1, "title": "t", "price": NaN}]', '["text", null]', "[1, 2] trailing", " [7]\n"]
-    assessed = feed.assess_responses(_responses(spark, bodies))
-    got = {r.fetch_id: r.outcome for r in assessed.collect()}
+    assessed = feed.assess_records(_responses(spark, bodies))
+    got = {r.fetch_id: r.outcome for r in feed.decide_responses(assessed).collect()}
     assert [got[i] for i in range(9)] == ["unreadable", "unreadable", "unreadable", "empty", "no_valid", "no_valid",
                                           "no_valid", "unreadable", "no_valid"]
     errors = {(r.fetch_id, r.position): list(r.errors) for r in feed.record_validation(assessed).collect()}
@@ -92,7 +92,7 @@ def test_unreadable_and_odd_bodies(spark):
     texts = {(r.fetch_id, r.position): r.record for r in feed.quarantine_records(assessed).collect()}
     assert json.loads(texts[(6, 0)]) == "text" and json.loads(texts[(6, 1)]) is None
     assert json.loads(texts[(4, 0)])["title"] == "t" and texts[(1, None)] == "[1, 2"
-    http = feed.assess_responses(_responses(spark, ["[]"], status=503)).first()
+    http = feed.decide_responses(feed.assess_records(_responses(spark, ["[]"], status=503))).first()
     assert http.outcome == "http_error" and http.fetched == 1
 
 
@@ -102,7 +102,8 @@ def test_batch_level_rejections(spark):
     overflow = '[{"id": 1, "title": "t", "price": 100000000}]'
     near = '[{"id": 1, "title": "t", "price": 99999999.994, "rating": {"rate": 999.995}}]'
     spaces = '[{"id": 1, "title": " ", "price": 1}, {"id": 2, "title": "u", "price": 2}]'
-    decided = feed.batch_acceptance(feed.assess_responses(_responses(spark, [dup, empty_title, overflow, near, spaces])))
+    records = feed.assess_records(_responses(spark, [dup, empty_title, overflow, near, spaces]))
+    decided = feed.batch_acceptance(feed.decide_responses(records))
     got = {r.fetch_id: (r.accepted, list(r.reasons), r.valid_records) for r in decided.collect()}
     assert got[0] == (False, ["duplicate_id"], 2)
     assert got[1] == (False, ["empty_title"], 1)

@@ -70,7 +70,16 @@ def test_forecast_groups_are_partitioned_explicitly(spark, sf001):
     assert "hashpartitioning(product_id#" in plan and f", {expected}), REPARTITION_BY_NUM" in plan
 
 
-def test_responses_are_assessed_in_their_own_rows(spark, sf001):
-    responses = read_table(spark, sf001, "feed_responses")
-    plan = _plan(feed.batch_acceptance(feed.assess_responses(responses)))
-    assert _exchanges(plan) == 0
+def test_response_decisions_reuse_the_deduplication_partitioning(spark, sf001):
+    responses = feed.unique_responses(read_table(spark, sf001, "feed_responses"))
+    records = feed.assess_records(responses)
+    assert _exchanges(_plan(feed.batch_acceptance(feed.decide_responses(records)))) == 1
+    cached = records.persist()
+    try:
+        cached.count()
+        lines = [line.strip(" +-:") for line in _plan(feed.accepted_rows(cached, feed.decide_responses(cached))).splitlines()]
+        partial = [i for i, line in enumerate(lines) if line.startswith("ObjectHashAggregate")][-1]
+        scan = next(i for i in range(partial, len(lines)) if lines[i].startswith("InMemoryTableScan"))
+        assert not any(line.startswith("Exchange") for line in lines[partial:scan])
+    finally:
+        cached.unpersist()

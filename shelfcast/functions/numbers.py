@@ -12,11 +12,6 @@ INTEGER_TEXT = r"^[+-]?\d+$"
 INTEGER_ZERO_FRACTION_TEXT = r"^[+-]?\d+(\.0*)?$"
 
 
-def empty_as_null(text: Column) -> Column:
-    """An empty field is missing; text made only of spaces is kept."""
-    return F.when(text != "", text)
-
-
 def rounded_cents(value: Column) -> Column:
     """Round a decimal to cents, half away from zero (exact decimal arithmetic)."""
     return F.round(value, 2)

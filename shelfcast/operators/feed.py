@@ -36,8 +36,6 @@ DUPLICATE_ID = "duplicate_id"
 EMPTY_TITLE = "empty_title"
 PRICE_OVERFLOW = "price_overflow"
 RATE_OVERFLOW = "rate_overflow"
-# Response outcomes.
-OUTCOMES = ("http_error", "unreadable", "empty", "no_valid", "rejected", "accepted")
 
 
 def unique_responses(responses: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -71,4 +70,3 @@ def test_heavy_hitters(spark, data_root, folder):
             assert pid not in got
     for pid, est in got.items():
         assert abs(est - share[pid]) <= 0.001
-    assert isinstance(share, pd.Series)

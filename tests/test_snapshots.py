@@ -194,3 +194,22 @@ def test_snapshot_csv_file_load(spark, tmp_path):
     rejected = snapshot_load.load_snapshot_file(spark, str(tmp_path / "bad"), target, load_id=8)
     assert (rejected.accepted, list(rejected.reasons)) == (False, ["duplicate_id"])
     assert snapshot_load.read_history(spark, target).count() == 3
+
+
+def test_malformed_snapshot_csv_fails_the_read(spark, tmp_path):
+    # An invented snapshot file whose second data line has one field too many.
+    folder = tmp_path / "broken"
+    folder.mkdir()
+    header = ",".join(SNAPSHOT_COLUMNS)
+    good = '1,ring,10.00,jewelry,"a, b",img,4.5,12,2025-06-01 08:00:00'
+    bad = "2,band,11.00,jewelry,d,img,4.5,12,2025-06-01 08:00:00,extra"
+    (folder / "part-0.csv").write_text("\n".join([header, good, bad]) + "\n", encoding="utf-8")
+    from shelfcast.sources.snapshot_csv import read_snapshot_lines
+
+    with pytest.raises(Exception):
+        read_snapshot_lines(spark, str(folder), load_id=1).collect()
+    fine = tmp_path / "fine"
+    fine.mkdir()
+    (fine / "part-0.csv").write_text("\n".join([header, good]) + "\n", encoding="utf-8")
+    rows = read_snapshot_lines(spark, str(fine), load_id=1).collect()
+    assert [(r.id, r.description, r.row_no) for r in rows] == [("1", "a, b", 1)]

@@ -105,8 +105,13 @@ def daily_catalogue_size(history: DataFrame) -> DataFrame:
 def category_daily_mean_price(history: DataFrame) -> DataFrame:
     """Per (category as stored, day): positive-price rows, distinct products and exact mean price."""
     counted = history.where((F.col("price") > 0) & F.col("loaded_at").isNotNull())
-    grouped = counted.groupBy("category", to_day(F.col("loaded_at")).alias("ds")).agg(
-        F.count("*").alias("rows"), F.countDistinct("id").alias("products"), F.sum("price").alias("_total")
+    # Reduced per (category, day, product) first: the product count is then a plain count,
+    # and every step is a partial aggregation (no row expansion for a distinct count).
+    per_product = counted.groupBy("category", to_day(F.col("loaded_at")).alias("ds"), "id").agg(
+        F.count("*").alias("n"), F.sum("price").alias("_sum")
+    )
+    grouped = per_product.groupBy("category", "ds").agg(
+        F.sum("n").alias("rows"), F.count("*").alias("products"), F.sum("_sum").alias("_total")
     )
     return grouped.select(
         "category", "ds", "rows", "products", (F.col("_total").cast("double") / F.col("rows")).alias("y")

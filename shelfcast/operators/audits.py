@@ -94,12 +94,14 @@ def sync_lag_summary(history: DataFrame, late_seconds: int = LATE_SECONDS) -> Da
 
 def daily_catalogue_size(history: DataFrame) -> DataFrame:
     """Per load day: rows, distinct products and distinct loads."""
-    timed = history.where(F.col("loaded_at").isNotNull())
-    return timed.groupBy(to_day(F.col("loaded_at")).alias("ds")).agg(
-        F.count("*").alias("rows"),
-        F.countDistinct("id").alias("products"),
-        F.countDistinct("loaded_at").alias("loads"),
+    timed = history.where(F.col("loaded_at").isNotNull()).select(to_day(F.col("loaded_at")).alias("ds"), "id", "loaded_at")
+    # Each distinct count comes from its own pre-reduced table (partial aggregations only);
+    # the two per-day results are small and joined on the day.
+    per_product = timed.groupBy("ds", "id").agg(F.count("*").alias("n")).groupBy("ds").agg(
+        F.sum("n").alias("rows"), F.count("*").alias("products")
     )
+    per_load = timed.select("ds", "loaded_at").distinct().groupBy("ds").agg(F.count("*").alias("loads"))
+    return per_product.join(per_load, "ds").select("ds", "rows", "products", "loads")
 
 
 def category_daily_mean_price(history: DataFrame) -> DataFrame:

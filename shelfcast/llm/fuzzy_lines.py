@@ -10,6 +10,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfcast.llm.links import compare_blocks, components, in_blocks, linked_bits, local_stars
 from shelfcast.llm.simhash import majority_bits
@@ -17,6 +18,7 @@ from shelfcast.llm.storage import stored
 from shelfcast.llm.workers import map_arrow
 
 MIN_SIMILARITY = 0.8
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Differing bits of the fingerprints of lines that are compared; one of one more 16-bit blocks is then equal.
 MAX_DISTANCE = 3
 _PLAIN = bytes(ord(chr(x).lower()) if chr(x).isalnum() else 32 for x in range(128)) + bytes(range(128, 256))
@@ -28,10 +30,21 @@ def normal_words(line: bytes) -> list[bytes]:
 
 
 def line_bits(lines: list[list[bytes]]) -> np.ndarray:
-    """The SimHash of each line's words; no line is without words."""
+    """The SimHash of each line's pairs of neighbouring words; no line is without words.
+
+    Single words won't do: long lines that have only the commonest words in common would look alike.
+    """
     n = np.fromiter(map(len, lines), np.int64, len(lines))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(lines)), np.uint64, int(n.sum()))
-    return majority_bits(hashes, n)
+    pairs = hashes * _ODD
+    pairs[:-1] += hashes[1:]
+    pairs = (pairs ^ (pairs >> np.uint64(31))) * _ODD
+    pairs ^= pairs >> np.uint64(32)
+    single = np.repeat(n == 1, n)
+    pairs[single] = hashes[single]
+    last = np.zeros(len(hashes), bool)
+    last[np.cumsum(n) - 1] = True
+    return majority_bits(pairs[~last | single], np.maximum(n - 1, 1))
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -110,12 +123,28 @@ def _lines(docs: DataFrame) -> DataFrame:
     return map_arrow(docs.select("key", "doc", "text"), run, "key long, doc long, line int, hash long, bits long")
 
 
+def _line_texts(docs: DataFrame) -> DataFrame:
+    """The ``wanted`` lines of each text: ``hash``, ``cell`` and ``text``, normalised."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: list[tuple[int, int, str]] = []
+            for text, wanted in zip(batch.column(0), batch.column(1).to_pylist()):
+                lines = text.as_py().encode("utf-8", "surrogatepass").split(b"\n")
+                found += [(x["hash"], x["cell"], b" ".join(normal_words(lines[x["line"]])).decode("utf-8", "replace"))
+                          for x in wanted]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.int64()),
+                pa.array([x[2] for x in found], pa.string())], ["hash", "cell", "text"])
+
+    return map_arrow(docs, run, "hash long, cell long, text string")
+
+
 def _verified(candidates: DataFrame, least: float) -> DataFrame:
     """Links between the hashes of similar lines (``hash``, ``text``) of a common ``cell``."""
 
     def compare(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        hashes, texts = table["hash"].to_numpy(), [
-            b" ".join(normal_words(x.encode("utf-8", "surrogatepass"))).decode("utf-8", "replace") for x in table["text"].to_pylist()]
+        hashes, texts = table["hash"].to_numpy(), table["text"].to_pylist()
         block, low, high = (table[x].to_numpy() for x in ("block", "low", "high"))
         a, b = [], []
         for lo, hi in zip(starts.tolist(), [*starts[1:].tolist(), len(texts)]):
@@ -128,28 +157,51 @@ def _verified(candidates: DataFrame, least: float) -> DataFrame:
     return compare_blocks(in_blocks(candidates, "hash", 512), compare)
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Each document with the lines that others have before it: ``row`` (a struct), ``text`` and ``repeated`` (line numbers).
+def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                           min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """Each document as ``row`` (a struct), with its ``text`` without repeated lines and ``n_removed``, their number.
 
     Lines are normalised and fingerprinted. Lines whose fingerprints chain together over
     ``MAX_DISTANCE`` bits or fewer are candidates; those with at least ``min_similarity`` by edit
     distance are linked. Of each connected group, the occurrence with the smallest document id
-    and line number stays, and all others are repeated.
+    and line number stays, and all others go.
 
-    Null texts, and lines without a word, have nothing to repeat. Documents without an id come
-    last. Rows that are equal in id and text count as one document and get the same result.
-    Names of further columns can't clash, as the row stays a struct.
+    Null texts stay null, and lines without a word stay. Documents without an id come last. Rows
+    that are equal in id and text count as one document and get the same result. Names of
+    further columns can't clash, as the row stays a struct.
     """
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(id_col, text_col).alias("key"),
                        F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     lines = stored(_lines(rows), "lines")
+    groups = _line_groups(rows.select("key", "text"), lines, min_similarity)
+    first = groups.groupBy("group").agg(F.min("first").alias("kept"))
+    kept = groups.join(first, "group").select("hash", F.col("kept.key").alias("kept_key"), F.col("kept.line").alias("kept_line"))
+    repeated = (
+        lines.join(kept, "hash").where((F.col("key") != F.col("kept_key")) | (F.col("line") != F.col("kept_line")))
+        .groupBy("key").agg(F.collect_set("line").alias("repeated"))
+    )
+    joined = rows.join(stored(repeated, "repeated-lines"), "key", "left").select("row", "text", "repeated")
+    schema = T.StructType([joined.schema["row"], T.StructField("text", T.StringType()), T.StructField("n_removed", T.LongType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, removed = [], []
+            for text, gone in zip(batch.column(1), batch.column(2).to_pylist()):
+                text, gone = text.as_py(), set(gone or ())
+                texts.append("\n".join([x for i, x in enumerate(text.split("\n")) if i not in gone]) if gone else text)
+                removed.append(len(gone))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(texts, pa.string()), pa.array(removed, pa.int64())], schema.names)
+
+    return map_arrow(joined, run, schema)
+
+
+def _line_groups(texts: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
+    """Distinct lines by ``hash``, with their ``first`` place and the ``group`` of similar lines that they belong to."""
     place = F.struct(F.isnull("doc").alias("last"), "doc", "key", "line")
     distinct = stored(lines.groupBy("hash").agg(F.min(place).alias("first"), F.min("bits").alias("bits")), "distinct-lines")
-
-    bits = distinct.select("bits").distinct()
     size = 64 // (MAX_DISTANCE + 1)
-    cells = bits.select("bits", F.explode(F.array(*[
+    cells = distinct.select("bits").distinct().select("bits", F.explode(F.array(*[
         F.xxhash64(F.lit(i), F.shiftright("bits", i * size).bitwiseAND((1 << size) - 1)) for i in range(MAX_DISTANCE + 1)
     ])).alias("cell"))
     near = components(linked_bits(cells, MAX_DISTANCE))
@@ -158,39 +210,21 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     several = rooted.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell")
     wanted = rooted.join(several, "cell").groupBy(F.col("first.key").alias("key")).agg(
         F.collect_list(F.struct("hash", "cell", F.col("first.line").alias("line"))).alias("wanted"))
-    texts = (rows.select("key", "text").join(stored(wanted, "compared-lines"), "key")
-             .select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
-             .select("w.hash", "w.cell", F.get("lines", F.col("w.line")).alias("text")))
-    same = components(_verified(stored(texts, "compared-texts"), min_similarity))
-
-    grouped = stored(distinct.join(same.withColumnRenamed("node", "hash"), "hash", "left").select(
+    compared = _line_texts(texts.join(stored(wanted, "compared-lines"), "key").select("text", "wanted"))
+    same = components(_verified(stored(compared.dropDuplicates(["hash"]), "compared-texts"), min_similarity))
+    return stored(distinct.join(same.withColumnRenamed("node", "hash"), "hash", "left").select(
         "hash", "first", F.coalesce("root", "hash").alias("group")), "line-groups")
-    first = grouped.groupBy("group").agg(F.min("first").alias("kept"))
-    kept = grouped.join(first, "group").select("hash", "kept.key", "kept.line")
-    repeated = (
-        lines.join(kept.toDF("hash", "kept_key", "kept_line"), "hash")
-        .where((F.col("key") != F.col("kept_key")) | (F.col("line") != F.col("kept_line")))
-        .groupBy("key").agg(F.collect_set("line").alias("repeated"))
-    )
-    return rows.join(stored(repeated, "repeated-lines"), "key", "left").select(
-        "row", "text", F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated"))
-
-
-def _without(text: str, repeated: str) -> F.Column:
-    kept = F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains(repeated, i))
-    return F.when(F.size(repeated) == 0, F.col(text)).otherwise(F.array_join(kept, "\n"))
 
 
 def line_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """One row per document: its id, ``n_removed`` lines and the ``text`` that is left (null stays null)."""
-    found = repeated_lines(docs, id_col, text_col, min_similarity)
-    return found.select(F.col("row")[id_col].alias(id_col), F.size("repeated").alias("n_removed"),
-                        _without("text", "repeated").alias("text"))
+    """One row per document: its id, ``n_removed`` lines and the ``text`` that is left."""
+    found = without_repeated_lines(docs.select(id_col, text_col), id_col, text_col, min_similarity)
+    return found.select(F.col("row")[id_col].alias(id_col), "n_removed", "text")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``docs`` with its own columns, and texts without their repeated lines. Every document stays."""
-    found = repeated_lines(docs, id_col, text_col, min_similarity).withColumn("text", _without("text", "repeated"))
+    found = without_repeated_lines(docs, id_col, text_col, min_similarity)
     return found.select(*[F.col("text" if x == text_col else f"row.`{x}`").alias(x) for x in docs.columns])

@@ -69,30 +69,32 @@ def compare_blocks(blocked: DataFrame, compare: Callable, schema: str = "a long,
     keys = ["cell", "low", "high"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        n = 0
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            held.append(batch)
-            n += batch.num_rows
-            if n < 50_000:
-                continue
-            table = pa.Table.from_batches(held).combine_chunks()
-            starts = group_starts(table, keys)
-            if starts[-1]:
-                yield from compare(table.slice(0, starts[-1]), starts[:-1])
-                held = table.slice(starts[-1]).combine_chunks().to_batches()
-                n = sum(x.num_rows for x in held)
-            else:
-                held = table.to_batches()
-        if held:
-            table = pa.Table.from_batches(held).combine_chunks()
-            yield from compare(table, group_starts(table, keys))
+        for table, starts in whole_groups(batches, keys):
+            yield from compare(table, starts)
 
     return map_arrow(blocked.repartition(*keys).sortWithinPartitions(*keys), run, schema)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int = 50_000
+                 ) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """From batches sorted by ``keys``, tables of whole groups with about ``rows`` rows, and the first row of each group."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held.append(batch)
+        if sum(x.num_rows for x in held) < rows:
+            continue
+        table = pa.Table.from_batches(held).combine_chunks()
+        starts = group_starts(table, keys)
+        if last := int(starts[-1]):
+            yield table.slice(0, last), starts[:-1]
+        held = table.slice(last).combine_chunks().to_batches()
+    if held:
+        table = pa.Table.from_batches(held).combine_chunks()
+        yield table, group_starts(table, keys)
+
+
 def group_starts(table: pa.Table, keys: list[str]) -> np.ndarray:
     """First row of each run of equal keys in a sorted table."""
     new = np.zeros(table.num_rows, bool)

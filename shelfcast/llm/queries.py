@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import fuzzy_lines, mixing, packing, quality, simhash, token_store
+from shelfcast.llm import fuzzy_lines, mixing, packing, pages, quality, repeats, simhash, token_store
 from shelfcast.llm.storage import new_folder
 from shelfcast.llm.tokens import default_file
 from shelfcast.sources.tables import read_table
@@ -34,6 +34,12 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, root, "documents"), shingle=4, max_distance=4)
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's words, those removed as part of earlier documents' passages, and a digest of the rest."""
+    found = repeats.drop_repeated_passages(read_table(spark, root, "documents"), min_words=13)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """The place of every document's tokens in packed training sequences."""
     return packing.pack_documents(
@@ -48,3 +54,8 @@ def host_quality(spark: SparkSession, root: str) -> DataFrame:
 def fuzzy_line_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that occur before in the same or nearly the same words."""
     return fuzzy_lines.line_report(read_table(spark, root, "documents"))
+
+
+def page_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract_text(read_table(spark, root, "pages"))

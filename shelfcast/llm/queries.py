@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import fuzzy_lines, mixing, packing, pages, quality, repeats, simhash, token_store
+from shelfcast.llm import embeddings, fuzzy_lines, mixing, packing, pages, quality, repeats, simhash, token_store
 from shelfcast.llm.storage import new_folder
 from shelfcast.llm.tokens import default_file
 from shelfcast.sources.tables import read_table
@@ -59,3 +59,8 @@ def fuzzy_line_dedup(spark: SparkSession, root: str) -> DataFrame:
 def page_text(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return pages.extract_text(read_table(spark, root, "pages"))
+
+
+def vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of every embedding among those of its label."""
+    return embeddings.near_vectors(read_table(spark, root, "embeddings"), min_cosine=0.98)

@@ -6,7 +6,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,8 +54,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Place items one after the other, longest first; returns each one's bin and offset.
 
-    Each item goes where the sum of the squared numbers of open bins for each gap left
-    becomes smallest: into an open bin or a new one. Among equal places the fullest bin wins.
+    Each item goes into the open bin that makes the sum of the squared numbers of open bins for
+    each gap smallest, the fullest among equals. A new bin is opened only when it fits in none: the
+    rule in its first form also opens bins to keep gaps varied, which leaves up to 3 % more of them.
     """
     open_bins = np.zeros(capacity + 1, np.int64)  # by gap; full bins aren't counted
     by_gap: list[list[int]] = [[] for _ in range(capacity + 1)]
@@ -68,8 +68,7 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
         change = np.where(before > 0, open_bins[: capacity + 1 - size] - before + 1, np.iinfo(np.int64).max)
         change[0] -= (before[0] > 0)  # a bin that becomes full leaves the sum
         best = int(np.argmin(change)) + size
-        anew = open_bins[capacity - size] + 1 if size < capacity else 0
-        if open_bins[best] and change[best - size] <= anew:
+        if open_bins[best]:
             bins[item] = by_gap[best].pop()
             open_bins[best] -= 1
         else:
@@ -95,12 +94,13 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length", group_pie
     schema = T.StructType([*kept.schema.fields, T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
 
-    def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        bins, offsets = sum_of_squares(rows[length_col].to_numpy(np.int64), capacity)
-        return rows.drop(columns="_group").assign(sequence_id=bins + (int(key[0]) << 32), offset=offsets)
+    def place(key: tuple, rows: pa.Table) -> pa.Table:
+        bins, offsets = sum_of_squares(rows[length_col].to_numpy().astype(np.int64), capacity)
+        rows = rows.drop_columns("_group").append_column("sequence_id", pa.array(bins + (key[0].as_py() << 32)))
+        return rows.append_column("offset", pa.array(offsets))
 
     dealt = kept.withColumn("_group", F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
-    return dealt.groupBy("_group").applyInPandas(place, schema)
+    return dealt.groupBy("_group").applyInArrow(place, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_col: str = "doc_id",

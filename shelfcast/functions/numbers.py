@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text accepted as a decimal number: optional sign, digits, optional fraction.
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 # Text accepted as an integer: optional sign and digits, optionally a zero fraction such as 120.0.
-INTEGER_TEXT = r"^[+-]?\d+$"
-INTEGER_ZERO_FRACTION_TEXT = r"^[+-]?\d+(\.0*)?$"
+INTEGER_TEXT = r"^[+-]?\d+\z"
+INTEGER_ZERO_FRACTION_TEXT = r"^[+-]?\d+(\.0*)?\z"
 
 
 def rounded_cents(value: Column) -> Column:
@@ -31,7 +31,7 @@ def cents_within(value: Column, limit: int, precision: int) -> Column:
 def integer_text(text: Column, allow_zero_fraction: bool = False, kind: str = "bigint") -> Column:
     """Integer text as ``kind``; null when it is not an integer or does not fit."""
     pattern = INTEGER_ZERO_FRACTION_TEXT if allow_zero_fraction else INTEGER_TEXT
-    whole = F.regexp_replace(text, r"\.0*$", "") if allow_zero_fraction else text
+    whole = F.regexp_replace(text, r"\.0*\z", "") if allow_zero_fraction else text
     return F.when(text.rlike(pattern), whole.try_cast(kind))
 
 

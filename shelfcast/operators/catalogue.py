@@ -22,34 +22,24 @@ def stage_products(history: DataFrame) -> DataFrame:
     return history.select(F.col("id").alias("product_id"), *PRODUCT_COLUMNS, "loaded_at")
 
 
-def newest_row_key(loaded_at: Column) -> list[Column]:
+def newest_row_key(loaded_at: Column, columns: list[str] = PRODUCT_COLUMNS) -> list[Column]:
     """Ordering key of "the newest row": newest ``loaded_at`` first, null ranking last, then
     the product columns, each larger value first and null last, so ties resolve the same way
     on every run and every partitioning."""
-    return [loaded_at.isNotNull().alias("_has_time"), loaded_at.alias("_time")] + [
-        F.col(c) for c in PRODUCT_COLUMNS
-    ]
+    return [loaded_at.isNotNull().alias("_has_time"), loaded_at.alias("_time"), *map(F.col, columns)]
 
 
-def newest_rows(staged: DataFrame) -> DataFrame:
-    """Per product: the whole newest row (product columns) and the newest non-null load time.
+def newest_rows(staged: DataFrame, upto: str = PRODUCT_COLUMNS[-1]) -> DataFrame:
+    """Per product: the newest row's product columns up to ``upto``, and the newest non-null load time.
 
-    First each product's newest load time comes from a two-column aggregation;
-    then only the rows at that time (compared null-safely, so a product seen only
-    without a time keeps its rows) reach ``max`` over a struct ordered by the
-    newest-row key. A struct compares field by field with null below any value, so
-    the maximum is the row with the newest time, then the largest product columns,
-    nulls last. Whole rows are shuffled only for about one row per product, and the
-    semi-join is keyed by (product, time), so a heavily polled product spreads out.
+    One scan: ``max`` over a struct ordered by the newest-row key, which compares field by field
+    with null below any value. Each task keeps one row per product before the shuffle. Columns
+    after ``upto`` can't change the ones before it, so they are neither compared nor read.
     """
-    last_seen = staged.groupBy("product_id").agg(F.max("loaded_at").alias("_last"))
-    at_newest = staged.join(
-        last_seen, (staged["product_id"] == last_seen["product_id"]) & staged["loaded_at"].eqNullSafe(last_seen["_last"]),
-        "left_semi",
-    )
-    newest = F.max(F.struct(*newest_row_key(F.col("loaded_at")))).alias("_newest")
-    return at_newest.groupBy("product_id").agg(newest, F.max("loaded_at").alias("last_seen_date")).select(
-        "product_id", *[F.col(f"_newest.{c}").alias(c) for c in PRODUCT_COLUMNS], "last_seen_date"
+    columns = PRODUCT_COLUMNS[: PRODUCT_COLUMNS.index(upto) + 1]
+    newest = F.max(F.struct(*newest_row_key(F.col("loaded_at"), columns))).alias("_newest")
+    return staged.groupBy("product_id").agg(newest).select(
+        "product_id", *[F.col(f"_newest.{c}").alias(c) for c in columns], F.col("_newest._time").alias("last_seen_date")
     )
 
 
@@ -69,7 +59,7 @@ def product_status(
     "any one of its titles" that stays stable across runs. ``as_of`` None means today.
     ``newest`` reuses an already computed ``newest_rows`` result.
     """
-    latest = newest if newest is not None else newest_rows(staged)
+    latest = newest if newest is not None else newest_rows(staged, "title")
     return latest.select(
         "product_id",
         "title",

@@ -12,7 +12,7 @@ Record rules: a record is a JSON object with no key twice; ``id`` an integer
 optional object with an optional number ``rate`` and integer ``count``. A present
 key may not be null; extra keys pass. A response holding valid records fails
 whole when two of them share an id, a title is the empty string, or a price or
-rate rounded to cents reaches its stored limit.
+rate rounded to cents reaches its stored limit, or a count is too large to store.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ DUPLICATE_ID = "duplicate_id"
 EMPTY_TITLE = "empty_title"
 PRICE_OVERFLOW = "price_overflow"
 RATE_OVERFLOW = "rate_overflow"
+COUNT_OVERFLOW = "count_overflow"
 
 
 def unique_responses(responses: DataFrame) -> DataFrame:
@@ -50,17 +51,21 @@ _RESPONSE_COLUMNS = ["fetch_id", "endpoint", "fetched_at", "landed_at", "status_
 def _split(responses: DataFrame) -> DataFrame:
     """One row per record, and one empty marker row for a response with no records.
 
+    The body is parsed as the only element of an array around it, so text or a second
+    array after it makes it unreadable; so do a truncated body, a non-array and a non-200 status.
     A body that parses strictly is read once as a VARIANT array, which keeps string
     elements as strings. A body the strict parser refuses (a key given twice, a
     bare NaN) is split leniently into element texts, each parsed on its own, so
-    one bad element cannot hide the others. Text after the array, a truncated
-    body, a non-array or a non-200 status makes the one unreadable record.
+    one bad element cannot hide the others. That split puts NaN in quotes; they are taken
+    away again unless the body also has a string "NaN".
     """
     body = F.col("body")
-    strict = F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
-    lenient = F.from_json(body, "array<string>")
-    framed = F.trim(body, F.lit(" \t\r\n"))
-    readable = (F.col("status_code") == OK_STATUS) & framed.startswith("[") & framed.endswith("]") & lenient.isNotNull()
+    framed = F.concat(F.lit("["), body, F.lit("]"))
+    whole = F.try_variant_get(F.try_parse_json(framed), "$", "array<variant>")
+    strict = F.when(F.size(whole) == 1, F.try_variant_get(F.get(whole, F.lit(0)), "$", "array<variant>"))
+    split = F.from_json(framed, "array<array<string>>")
+    lenient = F.when(F.size(split) == 1, F.get(split, F.lit(0)))
+    readable = (F.col("status_code") == OK_STATUS) & F.startswith(F.ltrim(body, F.lit(" \t\r\n")), F.lit("[")) & lenient.isNotNull()
     framed_rows = responses.select(
         *_RESPONSE_COLUMNS, "body", readable.alias("readable"), strict.alias("_strict"), lenient.alias("_lenient")
     )
@@ -69,13 +74,15 @@ def _split(responses: DataFrame) -> DataFrame:
     exploded = framed_rows.select("*", F.explode_outer(indexes).alias("_i"))
     strict_value = F.get(F.col("_strict"), F.col("_i"))
     lenient_text = F.get(F.col("_lenient"), F.col("_i"))
+    bare_nan = F.col("_strict").isNull() & ~F.contains(body, F.lit('"NaN"'))
+    lenient_record = F.when(bare_nan, F.replace(lenient_text, F.lit('"NaN"'), F.lit("NaN"))).otherwise(lenient_text)
     readable_row = F.col("readable") & F.col("_i").isNotNull()
     return exploded.select(
         *_RESPONSE_COLUMNS,
         "readable",
         F.col("_i").isNotNull().alias("present"),
         F.when(F.col("readable"), F.col("_i")).cast("int").alias("position"),
-        F.when(readable_row, F.coalesce(F.to_json(strict_value), lenient_text)).otherwise(body).alias("element"),
+        F.when(readable_row, F.coalesce(F.to_json(strict_value), lenient_record)).otherwise(body).alias("element"),
         F.when(readable_row, F.coalesce(strict_value, F.try_parse_json(lenient_text))).alias("v"),
         (F.col("_strict").isNull() & lenient_text.isNotNull()).alias("_from_text"),
     )
@@ -127,13 +134,14 @@ def assess_records(responses: DataFrame) -> DataFrame:
         id_value.alias("id"),
         F.try_variant_get(v, "$.title", "string").alias("title"),
         F.try_variant_get(v, "$.price", "double").alias("price"),
-        F.round(F.try_variant_get(v, "$.price", "decimal(38,10)"), 2).alias("price_cents"),
+        F.round(F.try_variant_get(v, "$.price", "decimal(38,28)"), 2).alias("price_cents"),
         F.try_variant_get(v, "$.description", "string").alias("description"),
         F.try_variant_get(v, "$.image", "string").alias("image"),
         F.try_variant_get(v, "$.category", "string").alias("category"),
         F.try_variant_get(rating, "$.rate", "double").alias("rating_rate"),
-        F.round(F.try_variant_get(rating, "$.rate", "decimal(38,10)"), 2).alias("rate_cents"),
+        F.round(F.try_variant_get(rating, "$.rate", "decimal(38,28)"), 2).alias("rate_cents"),
         F.try_variant_get(rating, "$.count", "bigint").alias("rating_count"),
+        count_t.isNotNull().alias("has_count"),
     )
 
 
@@ -150,13 +158,15 @@ def decide_responses(records: DataFrame) -> DataFrame:
         F.size(F.collect_set(F.when(valid, F.col("id")))).alias("_ids"),
         F.bool_or(valid & (F.col("title") == "")).alias("_empty_title"),
         F.bool_or(valid & F.coalesce(F.abs(F.col("price_cents")) >= PRICE_LIMIT, F.lit(True))).alias("_price_overflow"),
-        F.bool_or(valid & F.coalesce(F.abs(F.col("rate_cents")) >= RATE_LIMIT, F.lit(False))).alias("_rate_overflow"),
+        F.bool_or(valid & F.col("rating_rate").isNotNull() & F.coalesce(F.abs(F.col("rate_cents")) >= RATE_LIMIT, F.lit(True))).alias("_rate_overflow"),
+        F.bool_or(valid & F.col("has_count") & F.col("rating_count").try_cast("int").isNull()).alias("_count_overflow"),
     )
     reasons = J.code_list(
         (F.col("_ids") < F.col("valid_records"), DUPLICATE_ID),
         (F.col("_empty_title"), EMPTY_TITLE),
         (F.col("_price_overflow"), PRICE_OVERFLOW),
         (F.col("_rate_overflow"), RATE_OVERFLOW),
+        (F.col("_count_overflow"), COUNT_OVERFLOW),
     )
     accepted = (F.col("valid_records") > 0) & (F.size("reasons") == 0)
     outcome = (
@@ -171,7 +181,7 @@ def decide_responses(records: DataFrame) -> DataFrame:
         per_response.withColumn("reasons", reasons)
         .withColumn("accepted", accepted)
         .withColumn("outcome", outcome)
-        .drop("_ids", "_empty_title", "_price_overflow", "_rate_overflow")
+        .drop("_ids", "_empty_title", "_price_overflow", "_rate_overflow", "_count_overflow")
     )
 
 
@@ -259,6 +269,6 @@ def accepted_rows(records: DataFrame, decisions: DataFrame) -> DataFrame:
         text("description").alias("description"),
         text("image").alias("image"),
         F.col("rate_cents").cast("decimal(5,2)").alias("rating_rate"),
-        F.col("rating_count").try_cast("int").alias("rating_count"),
+        F.col("rating_count").cast("int").alias("rating_count"),
         truncate_to_second(F.col("fetched_at")).alias("loaded_at"),
     ).select(*SNAPSHOT_COLUMNS)

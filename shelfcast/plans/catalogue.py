@@ -34,7 +34,7 @@ def _warehouse(spark: SparkSession, root: str, work_dir: str | None) -> Warehous
 
 def staged_products(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """The history under the modelled names, published as a view recomputed on each read."""
-    return _warehouse(spark, root, work_dir).view("stg_products", _staged(spark, root))
+    return _warehouse(spark, root, work_dir).view("staged_products", _staged(spark, root))
 
 
 def product_status(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, work_dir: str | None = None) -> DataFrame:
@@ -59,12 +59,12 @@ def catalogue_refresh(
     input is a view unless ``store_forecast_input``. Returns the latest products.
     """
     wh = _warehouse(spark, root, work_dir)
-    staged = wh.view("stg_products", _staged(spark, root))
+    staged = wh.view("staged_products", _staged(spark, root))
     # One pass over the history gives each product's newest row; status and latest both read it.
     newest = catalogue.newest_rows(staged).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        status = wh.store("intm_product_status", catalogue.product_status(staged, as_of, newest=newest))
-        latest = wh.store("intm_latest_products", catalogue.latest_products(staged, status=status, newest=newest))
+        status = wh.store("product_status", catalogue.product_status(staged, as_of, newest=newest))
+        latest = wh.store("latest_products", catalogue.latest_products(staged, status=status, newest=newest))
     finally:
         newest.unpersist()
     daily = series.forecast_input(series.positive_observations(staged), status)
@@ -88,7 +88,9 @@ def newly_out_of_sale(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, previ
 
 def category_status_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Active and out-of-sale counts per category of the latest rows."""
-    return audits.category_status_summary(catalogue.latest_products(_staged(spark, root), as_of=as_of))
+    latest = catalogue.newest_rows(_staged(spark, root), "category")
+    return audits.category_status_summary(
+        latest.withColumn("product_status", catalogue.classify_status(F.col("last_seen_date"), as_of)))
 
 
 def positive_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -187,7 +189,7 @@ def approx_daily_median_price(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_category_price_quantiles(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Approximate price quartiles per category of the latest catalogue."""
-    return sketches.approx_category_price_quantiles(catalogue.latest_products(_staged(spark, root), as_of=as_of))
+    return sketches.approx_category_price_quantiles(catalogue.newest_rows(_staged(spark, root), "category"))
 
 
 def heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
@@ -353,7 +355,7 @@ def stream_daily_mean_prices(spark: SparkSession, root: str, work_dir: str | Non
     from shelfcast.streaming import catalogue_streams as cs
 
     target = job_dir(spark, "stream_daily_mean_prices", root, work_dir)
-    cs.daily_mean_prices(spark, f"{root}/product_history.parquet", target, max_files=1)
+    cs.daily_mean_prices(spark, f"{root}/product_history.parquet", target)
     return cs.stored(spark, target, cs.DAILY_MEAN_SCHEMA)
 
 
@@ -362,8 +364,8 @@ def stream_product_status(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, w
     from shelfcast.streaming import catalogue_streams as cs
 
     target = job_dir(spark, "stream_product_status", root, work_dir)
-    cs.product_status(spark, f"{root}/product_history.parquet", target, as_of, max_files=1)
-    return cs.stored(spark, target, cs.STATUS_SCHEMA)
+    cs.product_status(spark, f"{root}/product_history.parquet", target)
+    return cs.with_status(cs.stored(spark, target, cs.STATUS_SCHEMA), as_of)
 
 
 def stream_latest_upsert(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, work_dir: str | None = None) -> DataFrame:
@@ -371,8 +373,8 @@ def stream_latest_upsert(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, wo
     from shelfcast.streaming import catalogue_streams as cs
 
     target = job_dir(spark, "stream_latest_upsert", root, work_dir)
-    cs.latest_products(spark, f"{root}/product_history.parquet", target, as_of, max_files=1)
-    return cs.stored(spark, target, cs.LATEST_SCHEMA)
+    cs.latest_products(spark, f"{root}/product_history.parquet", target)
+    return cs.with_status(cs.stored(spark, target, cs.LATEST_SCHEMA), as_of)
 
 
 def category_trend_estimate(spark: SparkSession, root: str) -> DataFrame:

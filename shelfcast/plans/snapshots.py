@@ -50,7 +50,7 @@ def load_snapshot_batches(spark: SparkSession, root: str, work_dir: str | None =
     from shelfcast.streaming import snapshot_load
 
     target = job_dir(spark, "load_snapshot_batches", root, work_dir)
-    snapshot_load.load_snapshots(spark, f"{root}/snapshot_rows.parquet", target)
+    snapshot_load.load_lines(_lines(spark, root), target)
     return snapshot_load.read_history(spark, target).select(*SNAPSHOT_COLUMNS)
 
 
@@ -59,7 +59,7 @@ def stream_load_snapshots(spark: SparkSession, root: str, work_dir: str | None =
     from shelfcast.streaming import snapshot_load
 
     target = job_dir(spark, "stream_load_snapshots", root, work_dir)
-    snapshot_load.load_snapshots(spark, f"{root}/snapshot_rows.parquet", target, max_files=1)
+    snapshot_load.load_snapshots(spark, f"{root}/snapshot_rows.parquet", target)
     return snapshot_load.read_history(spark, target).select(*SNAPSHOT_COLUMNS)
 
 
@@ -76,7 +76,7 @@ def snapshot_csv_export(spark: SparkSession, root: str, work_dir: str | None = N
     base = job_dir(spark, "snapshot_csv_export", root, work_dir)
     if newest:
         rows = converted.where(converted.load_id == newest[0].load_id).select(*SNAPSHOT_COLUMNS)
-        write_version(spark, rows.coalesce(1), base, fmt="csv", options=CSV_OPTIONS)
+        write_version(spark, rows.repartition(1), base, fmt="csv", options=CSV_OPTIONS)
     current = read_current(spark, base, schema=SNAPSHOT_SCHEMA, fmt="csv", options={**CSV_OPTIONS, "mode": "FAILFAST"})
     if current is None:
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)

@@ -27,7 +27,7 @@ CSV_OPTIONS = {
 
 def write_snapshot_csv(df: DataFrame, path: str, mode: str = "errorifexists"):
     """Write the nine snapshot columns as one CSV file with a header under ``path``."""
-    df.select(*SNAPSHOT_COLUMNS).coalesce(1).write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    df.select(*SNAPSHOT_COLUMNS).repartition(1).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:

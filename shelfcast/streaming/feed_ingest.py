@@ -1,18 +1,16 @@
 """Ingest landed API responses: validate, quarantine, and append accepted records to a history.
 
-One streaming query reads the landed responses, keeps each ``fetch_id`` once in
-its de-duplication state, and for every micro-batch:
+Each batch of responses leaves out every ``fetch_id`` that the load log has, and
 
 - appends the rows of accepted responses to ``<target>/history`` with ``_synched``
   set at insertion;
 - appends every invalid or unreadable record, with all its reasons, to
   ``<target>/quarantine`` as JSON lines partitioned by ``batch_epoch``;
-- appends per-response counts (fetched, valid, loaded) and the outcome to
+- last, appends per-response counts (fetched, valid, loaded) and the outcome to
   ``<target>/load_log``.
 
-Run with the ``available_now`` trigger it is the batch ingest: a rerun processes
-only responses that landed since. Run with a processing-time trigger it is the
-continuous ingest. Either way a restart resumes from the checkpoint.
+Readers count only batches that the log has. A batch that stopped half way is therefore
+done again without loading anything twice. One ingest at a time may write to a target.
 """
 
 from __future__ import annotations
@@ -23,28 +21,39 @@ from pyspark.sql import types as T
 
 from shelfcast.operators import feed
 from shelfcast.schema import FEED_RESPONSES_SCHEMA, HISTORY_SCHEMA, SNAPSHOT_COLUMNS
-from shelfcast.streaming.common import BATCH_COLUMN, ensure_table, read_stream, run, write_batch
-
-
-def _process_batch(target: str):
-    def process(batch: DataFrame, batch_id: int):
-        records = feed.assess_records(batch).persist()
-        decisions = feed.decide_responses(records).persist()
-        try:
-            rows = feed.accepted_rows(records, decisions).withColumn("_synched", F.localtimestamp())
-            write_batch(rows, f"{target}/history", batch_id)
-            write_batch(feed.quarantine_records(records), f"{target}/quarantine", batch_id, ("batch_epoch",), "json")
-            log = decisions.select(
-                "fetch_id", "fetched_at", "fetched", F.col("valid_records").alias("valid"),
-                F.when(F.col("accepted"), F.col("valid_records")).otherwise(F.lit(0)).cast("bigint").alias("loaded"),
-                "outcome",
-            )
-            write_batch(log, f"{target}/load_log", batch_id)
-        finally:
-            decisions.unpersist()
-            records.unpersist()
-
-    return process
+from shelfcast.streaming.common import (
+    BATCH_COLUMN,
+    check_unchanged,
+    ensure_table,
+    logged_batches,
+    new_batch,
+    not_logged,
+    read_stream,
+    run,
+    write_batch,
+)
+
+LOG_SCHEMA = "fetch_id bigint, fetched_at timestamp_ntz, fetched bigint, valid bigint, loaded bigint, outcome string"
+
+
+def ingest_responses(responses: DataFrame, target: str) -> None:
+    """Load the responses that the log at ``target`` doesn't have yet."""
+    spark = responses.sparkSession
+    ensure_table(spark, f"{target}/history", HISTORY_SCHEMA)
+    ensure_table(spark, f"{target}/load_log", LOG_SCHEMA)
+    batch = new_batch()
+    records = feed.assess_records(feed.unique_responses(not_logged(responses, "fetch_id", target))).persist()
+    decisions = feed.decide_responses(records).persist()
+    try:
+        rows = feed.accepted_rows(records, decisions).withColumn("_synched", F.localtimestamp())
+        write_batch(rows, f"{target}/history", batch)
+        write_batch(feed.quarantine_records(records), f"{target}/quarantine", batch, ("batch_epoch",), "json")
+        loaded = F.when(F.col("accepted"), F.col("valid_records")).otherwise(F.lit(0)).cast("bigint")
+        log = decisions.select("fetch_id", "fetched_at", "fetched", F.col("valid_records").alias("valid"), loaded.alias("loaded"), "outcome")
+        write_batch(log, f"{target}/load_log", batch)
+    finally:
+        decisions.unpersist()
+        records.unpersist()
 
 
 def ingest_feed(
@@ -54,11 +63,11 @@ def ingest_feed(
     trigger: str | None = "available_now",
     max_files: int | None = None,
 ):
-    """Run the ingest from ``source`` (landed responses) into ``target``; returns the query."""
-    ensure_table(spark, f"{target}/history", HISTORY_SCHEMA)
-    responses = read_stream(spark, source, FEED_RESPONSES_SCHEMA, max_files).dropDuplicates(["fetch_id"])
+    """Ingest responses from ``source`` as their files land; returns the query."""
+    check_unchanged(spark, source, target)
+    responses = read_stream(spark, source, FEED_RESPONSES_SCHEMA, max_files)
     builder = (
-        responses.writeStream.foreachBatch(_process_batch(target))
+        responses.writeStream.foreachBatch(lambda batch, _: ingest_responses(batch, target))
         .option("checkpointLocation", f"{target}/_checkpoint")
     )
     return run(builder, trigger)
@@ -67,7 +76,8 @@ def ingest_feed(
 def read_history(spark: SparkSession, target: str) -> DataFrame:
     """The history appended by the ingest at ``target`` (ten columns)."""
     schema = T.StructType([*HISTORY_SCHEMA.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-    return spark.read.schema(schema).parquet(f"{target}/history").select(*SNAPSHOT_COLUMNS, "_synched")
+    history = spark.read.schema(schema).parquet(f"{target}/history")
+    return logged_batches(spark, history, target).select(*SNAPSHOT_COLUMNS, "_synched")
 
 
 def read_load_log(spark: SparkSession, target: str) -> DataFrame:
@@ -76,4 +86,4 @@ def read_load_log(spark: SparkSession, target: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     schema = "fetch_id bigint, position int, record string, errors array<string>, batch_epoch bigint, ingest_batch bigint"
-    return spark.read.schema(schema).json(f"{target}/quarantine")
+    return logged_batches(spark, spark.read.schema(schema).json(f"{target}/quarantine"), target)

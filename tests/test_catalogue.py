@@ -145,11 +145,11 @@ def test_history_by_load_day_keeps_every_row(spark, sf001, tmp_path):
 def test_refresh_publishes_each_relation_in_its_form(spark, sf001, tmp_path):
     latest = jobs.catalogue_refresh(spark, sf001, work_dir=str(tmp_path))
     views = {t.name: t.tableType for t in spark.catalog.listTables() if t.isTemporary}
-    assert {"stg_products", "intm_product_status", "intm_latest_products", "forecast_input"} <= set(views)
+    assert {"staged_products", "product_status", "latest_products", "forecast_input"} <= set(views)
     stored = {p.name for p in (tmp_path / "catalogue").glob("*/*")}
-    assert {"intm_product_status", "intm_latest_products"} <= stored
-    assert "forecast_input" not in stored and "stg_products" not in stored
-    assert latest.count() == spark.table("intm_product_status").count()
+    assert {"product_status", "latest_products"} <= stored
+    assert "forecast_input" not in stored and "staged_products" not in stored
+    assert latest.count() == spark.table("product_status").count()
     jobs.catalogue_refresh(spark, sf001, store_forecast_input=True, work_dir=str(tmp_path))
     assert "forecast_input" in {p.name for p in (tmp_path / "catalogue").glob("*/*")}
     assert spark.table("forecast_input").count() == jobs.forecast_input(spark, sf001).count()

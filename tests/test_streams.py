@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 import shutil
+import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,7 +15,9 @@ from shelfcast.operators import catalogue as cat
 from shelfcast.operators import series
 from shelfcast.plans import catalogue as jobs
 from shelfcast.plans import feed as feed_jobs
+from shelfcast.schema import FEED_RESPONSES_SCHEMA
 from shelfcast.streaming import catalogue_streams as cs
+from shelfcast.streaming import feed_ingest
 
 from .conftest import rows_of
 
@@ -54,13 +60,14 @@ def test_daily_means_stream(spark, landed, tmp_path):
 def test_status_and_latest_streams(spark, landed, tmp_path):
     as_of = jobs.DEFAULT_AS_OF
     status_target, latest_target = str(tmp_path / "s"), str(tmp_path / "l")
-    _run_in_two_parts(landed, tmp_path / "a", lambda src: cs.product_status(spark, src, status_target, as_of, max_files=1))
-    _run_in_two_parts(landed, tmp_path / "b", lambda src: cs.latest_products(spark, src, latest_target, as_of, max_files=1))
+    _run_in_two_parts(landed, tmp_path / "a", lambda src: cs.product_status(spark, src, status_target, max_files=1))
+    _run_in_two_parts(landed, tmp_path / "b", lambda src: cs.latest_products(spark, src, latest_target, max_files=1))
     staged = cat.stage_products(_history_from(spark, landed))
-    assert rows_of(cs.stored(spark, status_target, cs.STATUS_SCHEMA).collect()) == rows_of(
-        cat.product_status(staged, as_of).collect())
-    assert rows_of(cs.stored(spark, latest_target, cs.LATEST_SCHEMA).collect()) == rows_of(
-        cat.latest_products(staged, as_of=as_of).collect())
+    for day in (as_of, as_of + dt.timedelta(days=180)):  # the same stored tables, read at two dates
+        status = cs.with_status(cs.stored(spark, status_target, cs.STATUS_SCHEMA), day)
+        assert rows_of(status.collect()) == rows_of(cat.product_status(staged, day).collect())
+        latest = cs.with_status(cs.stored(spark, latest_target, cs.LATEST_SCHEMA), day)
+        assert rows_of(latest.collect()) == rows_of(cat.latest_products(staged, as_of=day).collect())
 
 
 def test_outcome_counts_stream(spark, sf001):
@@ -69,3 +76,47 @@ def test_outcome_counts_stream(spark, sf001):
     outcomes["hour"] = outcomes.fetched_at.dt.floor("h")
     expected = outcomes.groupby(["hour", "outcome"]).size().reset_index()
     assert got == rows_of(expected.itertuples(index=False))
+
+
+def _responses(spark, n: int, path: str, first: int = 0):
+    """Made-up responses with one valid record each, as one file."""
+    rows = [(i, "/p", dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1), 200, f'[{{"id": {i}, "title": "t", "price": 1}}]')
+            for i in range(first, first + n)]
+    table = spark.createDataFrame(rows, FEED_RESPONSES_SCHEMA).toPandas()
+    pq.write_table(pa.Table.from_pandas(table, preserve_index=False), path, coerce_timestamps="us")
+
+
+def test_batch_ingest_reads_a_rewritten_table_in_full(spark, tmp_path):
+    for n in (5, 12, 12):
+        _responses(spark, n, f"{tmp_path}/feed_responses.parquet")
+        assert feed_jobs.ingest_feed(spark, str(tmp_path), str(tmp_path / "work")).count() == n
+
+
+def test_stopped_batch_is_loaded_once(spark, tmp_path, monkeypatch):
+    _responses(spark, 4, f"{tmp_path}/feed_responses.parquet")
+    write = feed_ingest.write_batch
+
+    def stop_before_log(df, path, *args):
+        if path.endswith("load_log"):
+            raise RuntimeError("stopped")
+        write(df, path, *args)
+
+    monkeypatch.setattr(feed_ingest, "write_batch", stop_before_log)
+    with pytest.raises(RuntimeError):
+        feed_jobs.ingest_feed(spark, str(tmp_path), str(tmp_path / "work"))
+    monkeypatch.setattr(feed_ingest, "write_batch", write)
+    assert feed_jobs.ingest_feed(spark, str(tmp_path), str(tmp_path / "work")).count() == 4
+
+
+def test_streams_take_old_files_and_refuse_changed_ones(spark, tmp_path):
+    landing, target = tmp_path / "landing", str(tmp_path / "target")
+    landing.mkdir()
+    for i, (n, days) in enumerate([(5, 0), (4, 9), (2, 0)]):
+        _responses(spark, n, f"{landing}/{i}.parquet", first=10 * i)
+        when = time.time() - 86_400 * days
+        os.utime(f"{landing}/{i}.parquet", (when, when))
+        feed_ingest.ingest_feed(spark, str(landing), target)
+        assert feed_ingest.read_history(spark, target).count() == [5, 9, 11][i]
+    _responses(spark, 7, f"{landing}/0.parquet")
+    with pytest.raises(ValueError, match="changed"):
+        feed_ingest.ingest_feed(spark, str(landing), target)

@@ -58,8 +58,14 @@ def catalogue_refresh(
     products and the forecast input read; latest products is stored; the forecast
     input is a view unless ``store_forecast_input``. Returns the latest products.
     """
-    wh = _warehouse(spark, root, work_dir)
-    staged = wh.view("staged_products", _staged(spark, root))
+    return publish_catalogue(spark, read_table(spark, root, "product_history"), job_dir(spark, "catalogue", root, work_dir), as_of,
+                             store_forecast_input)
+
+
+def publish_catalogue(spark: SparkSession, history: DataFrame, target: str, as_of, store_forecast_input: bool = False) -> DataFrame:
+    """Publish staging, status, latest products and forecast input of a history below ``target``; returns the latest products."""
+    wh = Warehouse(spark, target)
+    staged = wh.view("staged_products", catalogue.stage_products(history))
     # One pass over the history gives each product's newest row; status and latest both read it.
     newest = catalogue.newest_rows(staged).persist(StorageLevel.MEMORY_AND_DISK)
     try:

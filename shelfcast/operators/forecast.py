@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators import forecast_model
@@ -24,9 +24,10 @@ cloudpickle.register_pickle_by_value(forecast_model)
 FIT_SCHEMA = (
     "product_id bigint, n_points int, start_day int, span_days double, y_scale double, k double, m double, "
     "sigma double, changepoints array<double>, deltas array<double>, seasonal_periods array<double>, "
-    "seasonal_orders array<int>, beta array<double>"
+    "seasonal_orders array<int>, beta array<double>, converged boolean"
 )
 FORECAST_SCHEMA = "product_id bigint, day int, is_future boolean, yhat double, yhat_lower double, yhat_upper double"
+HELD_OUT_SCHEMA = "product_id bigint, day int, train_days bigint, y double, yhat double, yhat_lower double, yhat_upper double"
 EPOCH_DAY = "1970-01-01"
 
 
@@ -39,8 +40,13 @@ TASKS_PER_CORE = 4
 def _series(series: DataFrame) -> DataFrame:
     day = F.datediff(F.col("ds"), F.lit(EPOCH_DAY).cast("date"))
     dated = series.where(F.col("ds").isNotNull()).select("product_id", day.alias("day"), F.col("y").cast("double"))
-    tasks = max(1, series.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE)
-    return dated.repartition(tasks, "product_id")
+    return dated.repartition(_tasks(series), "product_id")
+
+
+def _tasks(series: DataFrame) -> int:
+    """Also enough where the cores are only added once there is work."""
+    spark = series.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism * TASKS_PER_CORE)
 
 
 def fit_models(series: DataFrame) -> DataFrame:
@@ -84,25 +90,36 @@ def forecast_dates(series: DataFrame, horizon: int = FORECAST_HORIZON_DAYS) -> D
     return history.unionByName(future)
 
 
+def predict_held_out(series: DataFrame, held: Column) -> DataFrame:
+    """Predict each product's days where ``held`` (over ``ds`` and ``last``, the product's last day) from its other days.
+
+    One row per held day: ``product_id``, ``ds``, ``train_days``, ``y``, ``yhat`` and the 80% band. Products
+    with fewer than two other days give none.
+    """
+    dated = series.where(F.col("ds").isNotNull()).select("product_id", "ds", F.col("y").cast("double").alias("y"))
+    last = dated.groupBy("product_id").agg(F.max("ds").alias("last"))
+    day = F.datediff(F.col("ds"), F.lit(EPOCH_DAY).cast("date")).alias("day")
+    marked = dated.join(last, "product_id").select("product_id", day, "y", held.alias("held"))
+    found = marked.repartition(_tasks(series), "product_id").groupBy("product_id").applyInPandas(
+        forecast_model.held_out_group, HELD_OUT_SCHEMA)
+    return found.select("product_id", F.date_add(F.lit(EPOCH_DAY).cast("date"), F.col("day")).alias("ds"), *found.columns[2:])
+
+
 def backtest(series: DataFrame, holdout_days: int = FORECAST_HORIZON_DAYS) -> DataFrame:
-    """Held-out accuracy per product: fit on all but the last ``holdout_days`` days, score those.
+    """Held-out accuracy per product: fit on all but the last ``holdout_days`` days, score those that were observed.
 
     Products need at least two training days and one held-out day. Reports the
     training and test sizes, mean absolute error and mean absolute percentage error.
     """
-    dated = series.where(F.col("ds").isNotNull()).select("product_id", "ds", F.col("y").cast("double"))
-    last = dated.groupBy("product_id").agg(F.max("ds").alias("_last"))
-    cut = dated.join(last, "product_id").withColumn(
-        "_test", F.col("ds") > F.date_sub(F.col("_last"), holdout_days)
-    )
-    train = cut.where(~F.col("_test")).select("product_id", "ds", "y")
-    test = cut.where(F.col("_test")).select("product_id", F.col("ds").alias("date"), F.col("y").alias("actual"))
-    predicted = forecast(train, horizon=holdout_days, with_interval=False).where("is_future")
-    scored = test.join(predicted.select("product_id", "date", "yhat"), ["product_id", "date"], "inner")
-    n_train = train.groupBy("product_id").agg(F.count("*").alias("train_days"))
-    errors = scored.groupBy("product_id").agg(
-        F.count("*").alias("test_days"),
-        F.avg(F.abs(F.col("yhat") - F.col("actual"))).alias("mae"),
-        F.avg(F.abs(F.col("yhat") - F.col("actual")) / F.abs(F.col("actual"))).alias("mape"),
-    )
-    return n_train.join(errors, "product_id", "inner").select("product_id", "train_days", "test_days", "mae", "mape")
+    scored = predict_held_out(series, F.col("ds") > F.date_sub("last", holdout_days))
+    error = F.abs(F.col("yhat") - F.col("y"))
+    return scored.groupBy("product_id").agg(
+        F.first("train_days").alias("train_days"), F.count("*").alias("test_days"), F.avg(error).alias("mae"),
+        F.avg(error / F.abs("y")).alias("mape"))
+
+
+def unexpected_prices(series: DataFrame) -> DataFrame:
+    """Each product's last day against the band that its earlier days forecast for it."""
+    found = predict_held_out(series, F.col("ds") == F.col("last"))
+    outside = (F.col("y") < F.col("yhat_lower")) | (F.col("y") > F.col("yhat_upper"))
+    return found.select("product_id", "ds", "y", "yhat_lower", "yhat_upper", outside.alias("unexpected"))

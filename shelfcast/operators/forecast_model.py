@@ -64,12 +64,13 @@ def _seasonalities(days: np.ndarray) -> list[tuple[float, int]]:
 
 
 def _changepoints(t: np.ndarray) -> np.ndarray:
-    hist_size = int(np.floor(t.size * CHANGEPOINT_RANGE))
-    count = min(N_CHANGEPOINTS, hist_size - 1)
-    if count <= 0:
+    """Times of rows evenly spread over the first part of the history, the first row left out."""
+    last = int(t.size * CHANGEPOINT_RANGE) - 1
+    count = min(N_CHANGEPOINTS, last)
+    if count < 1:
         return np.zeros(0)
-    index = np.linspace(0, hist_size - 1, count + 1).round().astype(int)
-    return t[index][1:]
+    rows = np.rint(np.arange(1, count + 1) * last / count)
+    return t[rows.astype(int)]
 
 
 def _design(t: np.ndarray, days: np.ndarray, changepoints: np.ndarray, seasons) -> np.ndarray:
@@ -110,7 +111,7 @@ def fit(days: np.ndarray, y: np.ndarray) -> dict | None:
     n = ys.size
     # The first step treats slope changes with the ridge of equal variance (2 b^2 for
     # Laplace(0, b)); later steps reweight it into the L1 penalty.
-    first = True
+    first, done = True, False
     for _ in range(MAX_ITERATIONS):
         s2 = sigma**2
         penalty = s2 * ridge
@@ -141,6 +142,7 @@ def fit(days: np.ndarray, y: np.ndarray) -> dict | None:
         "beta": theta[2 + n_cp:].tolist(),
         "sigma": sigma,
         "n_points": int(days.size),
+        "converged": bool(done),
     }
 
 
@@ -188,7 +190,7 @@ def _clean(series: pd.DataFrame) -> pd.DataFrame:
 
 
 FIT_COLUMNS = ["product_id", "n_points", "start_day", "span_days", "y_scale", "k", "m", "sigma",
-               "changepoints", "deltas", "seasonal_periods", "seasonal_orders", "beta"]
+               "changepoints", "deltas", "seasonal_periods", "seasonal_orders", "beta", "converged"]
 FORECAST_COLUMNS = ["product_id", "day", "is_future", "yhat", "yhat_lower", "yhat_upper"]
 
 
@@ -215,6 +217,7 @@ def fit_group(series: pd.DataFrame) -> pd.DataFrame:
         "seasonal_periods": [p for p, _ in params["seasonalities"]],
         "seasonal_orders": [int(o) for _, o in params["seasonalities"]],
         "beta": params["beta"],
+        "converged": params["converged"],
     }], columns=FIT_COLUMNS)
 
 
@@ -239,3 +242,21 @@ def forecast_group(series: pd.DataFrame, horizon: int = 30, with_interval: bool
         "yhat_lower": lower if lower is not None else np.nan,
         "yhat_upper": upper if upper is not None else np.nan,
     })
+
+
+HELD_OUT_COLUMNS = ["product_id", "day", "train_days", "y", "yhat", "yhat_lower", "yhat_upper"]
+
+
+def held_out_group(series: pd.DataFrame) -> pd.DataFrame:
+    """Grouped-map kernel: fit on the rows that aren't ``held`` and predict the days of those that are."""
+    series = _clean(series)
+    train, held = series[~series["held"]], series[series["held"]]
+    params = fit(train["day"].to_numpy(dtype=float), train["y"].to_numpy(dtype=float)) if len(train) and len(held) else None
+    if params is None:
+        return pd.DataFrame(columns=HELD_OUT_COLUMNS)
+    product = int(series["product_id"].iloc[0])
+    yhat, lower, upper = predict(params, held["day"].to_numpy(dtype=float), seed=product, with_interval=True)
+    return pd.DataFrame({
+        "product_id": product, "day": held["day"].to_numpy(), "train_days": len(train), "y": held["y"].to_numpy(dtype=float),
+        "yhat": yhat, "yhat_lower": lower, "yhat_upper": upper,
+    })

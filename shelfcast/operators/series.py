@@ -90,23 +90,22 @@ def series_for_requests(requests: DataFrame, series: DataFrame) -> DataFrame:
 def category_trend_estimate(staged: DataFrame) -> DataFrame:
     """Each category's yearly relative price change, estimated from the history itself.
 
-    Daily means are normalised by the product's own mean daily price, and a least
-    squares slope of the normalised price over time is fitted per category
-    (``regr_slope``, a partial aggregation), then scaled to a year. Categories are
-    compared exactly, as the trend rates are.
+    Prices and days are both centred on the product's own mean, so products seen at different
+    times don't mix with the trend. The slope of prices over days, as a share of the
+    product's newest price, which is what the trend rates are relative to, comes from
+    sums per category and is scaled to a year. Categories are compared exactly, as the trend rates are.
     """
     observations = staged.where(F.col("price") > 0).select(
         "product_id", "category", F.to_date("loaded_at").alias("ds"), F.col("price").alias("y")
     ).where(F.col("ds").isNotNull())
     daily = observations.groupBy("product_id", "category", "ds").agg(
         (F.sum("y").cast("double") / F.count("*")).alias("y")
-    )
-    per_product = Window.partitionBy("product_id", "category")
-    normalised = daily.withColumn("rel", F.col("y") / F.avg("y").over(per_product)).withColumn(
-        "day", F.datediff(F.col("ds"), F.lit("1970-01-01").cast("date")).cast("double")
-    )
-    return normalised.groupBy("category").agg(
-        F.countDistinct("product_id").alias("products"),
-        F.count("*").alias("product_days"),
-        (F.regr_slope("rel", "day") * 365.0).alias("annual_rate_estimate"),
+    ).withColumn("day", F.datediff(F.col("ds"), F.lit("1970-01-01").cast("date")).cast("double"))
+    # Sums of squares and products about the product's own means, from one aggregation.
+    per_product = daily.groupBy("product_id", "category").agg(
+        F.count("*").alias("n"), F.regr_sxy("y", "day").alias("sxy"), F.regr_sxx("y", "day").alias("sxx"), F.max_by("y", "ds").alias("newest"))
+    return per_product.groupBy("category").agg(
+        F.count("*").alias("products"),
+        F.sum("n").alias("product_days"),
+        (F.sum(F.col("sxy") / F.col("newest")) / F.expr("nullif(sum(sxx), 0)") * 365.0).alias("annual_rate_estimate"),
     )

@@ -17,6 +17,10 @@ from shelfcast.plans.catalogue import DEFAULT_AS_OF
 from shelfcast.sources.tables import read_table
 
 
+#: The product that is polled most.
+DEFAULT_PRODUCTS = (4_700_021,)
+
+
 def _forecast_input(spark: SparkSession, root: str, as_of) -> DataFrame:
     staged = catalogue.stage_products(read_table(spark, root, "product_history"))
     return series.forecast_input(series.positive_observations(staged), catalogue.sale_status(staged, as_of))
@@ -97,3 +101,25 @@ FROM (SELECT product_id, last, UNNEST(range(1, 31)) AS k FROM eligible)
 def forecast_backtest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Held-out accuracy of the forecast: each active product's last 30 days predicted from the rest."""
     return forecast.backtest(_forecast_input(spark, root, as_of))
+
+
+def unexpected_prices(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Whether each active product's newest daily price lies outside the band forecast from its earlier ones."""
+    return forecast.unexpected_prices(_forecast_input(spark, root, as_of))
+
+
+def forecast_products(
+    spark: SparkSession, root: str, product_ids: tuple[int, ...] = DEFAULT_PRODUCTS, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    """Forecast the named products; the view ``forecast_product_details`` shows what each of them is.
+
+    Only the history of these products is read further. Products that are unknown, out of sale or too
+    short to forecast give no rows.
+    """
+    staged = catalogue.stage_products(read_table(spark, root, "product_history")).where(F.col("product_id").isin(*product_ids))
+    wanted = series.forecast_input(series.positive_observations(staged), catalogue.sale_status(staged, as_of))
+    found = _prices(forecast.forecast(wanted, with_interval=False)).drop("is_future")
+    eligible = forecast.forecast_dates(wanted).select("product_id").distinct()
+    details = catalogue.latest_products(staged, as_of=as_of).join(eligible, "product_id", "left_semi")
+    details.createOrReplaceTempView("forecast_product_details")
+    return found

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import datetime as dt
 from decimal import Decimal
 
@@ -99,3 +100,16 @@ def test_trend_estimate_recovers_backfill_rates(spark):
     assert abs(got["electronics"] - (-0.1)) < 0.02
     assert abs(got["jewelry"] - 0.2) < 0.03
     assert abs(got["toys"]) < 0.01
+
+
+def test_trend_estimate_of_products_that_come_and_go(spark):
+    """Each product is seen in a month of its own; all rise by a fifth of their newest price a year."""
+    from shelfcast.operators import series
+
+    rows = []
+    for product in range(12):
+        for day in range(28):
+            at = dt.datetime(2025, product + 1, 1) + dt.timedelta(days=day)
+            rows.append((product, "c", at, decimal.Decimal(1000 * (1 + 0.2 * (day - 27) / 365)).quantize(decimal.Decimal("0.01"))))
+    staged = spark.createDataFrame(rows, "product_id bigint, category string, loaded_at timestamp_ntz, price decimal(10,2)")
+    assert abs(series.category_trend_estimate(staged).first().annual_rate_estimate - 0.2) < 0.002

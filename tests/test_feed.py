@@ -6,7 +6,6 @@ plain-Python statement of the same rules over every landed response.
 
 from __future__ import annotations
 
-import copy
 import datetime as dt
 import glob
 import json
@@ -22,35 +21,27 @@ from shelfcast.plans import feed as jobs
 from shelfcast.schema import FEED_RESPONSES_SCHEMA
 from shelfcast.streaming import feed_ingest
 
-# An invented product record; each case changes one thing.
-BASE = {"id": 1, "title": "small ring", "price": 19.99, "category": "jewelry", "description": "plain band",
-        "image": "img/1.png", "rating": {"rate": 4.1, "count": 120}}
-
-
-def _case(n):
-    r = copy.deepcopy(BASE)
-    if n == 1: r["price"] = "invalid"
-    if n == 2: r["rating"]["rate"] = "invalid"
-    if n == 3: r["title"] = None
-    if n == 4: r["rating"].pop("count")
-    if n == 5: r["rating"].pop("rate")
-    if n == 6: r.pop("rating")
-    if n == 7: r.pop("price")
-    if n == 8: r["rating"] = None
-    if n == 9: r["price"] = "19.99"
-    if n == 12: r["extra"] = True
-    if n == 13: r["price"] = -19.99
-    if n == 14: r["category"] = None
-    if n == 15: r["description"] = 'a, "quoted"\nline'
-    text = json.dumps(r)
-    if n == 10: text = text.replace('"id": 1,', '"id": 1.5,')
-    if n == 11: text = text.replace('"id": 1,', '"id": 1.0,')
-    if n == 16: text = "7"
-    return text
-
-
-INVALID = {1: ["price_type"], 2: ["rate_type"], 3: ["title_type"], 7: ["missing_price"], 8: ["rating_type"],
-           9: ["price_type"], 10: ["id_type"], 14: ["category_type"], 16: ["not_object"]}
+# Invented records, each with the rules that it breaks. FULL and ONE_POINT_ZERO are also used on their own.
+FULL = """{"id": 81, "title": "Clip", "price": 7.35, "category": "tools", "description": "Holds \\"two\\" sheets,\\nor one",
+           "image": "c.jpg", "rating": {"rate": 3.2, "count": 14}}"""
+ONE_POINT_ZERO = '{"id": 81.0, "title": "Clip", "price": 7}'
+RECORDS = [
+    (FULL, []),
+    (ONE_POINT_ZERO, []),
+    ('{"id": 82, "title": "Clip", "price": 0, "rating": {}}', []),
+    ('{"id": 82, "title": "Clip", "price": -2.5, "rating": {"rate": 5}, "colour": null}', []),
+    ('{"id": 82, "title": "Clip", "price": 3, "rating": {"count": 5.0}}', []),
+    ('{"id": 82.25, "title": "Clip", "price": 3}', ["id_type"]),
+    ('{"title": "Clip", "price": 3}', ["missing_id"]),
+    ('{"id": 82, "title": false, "price": "3"}', ["price_type", "title_type"]),
+    ('{"id": 82}', ["missing_price", "missing_title"]),
+    ('{"id": 82, "title": "Clip", "price": 3, "image": null, "category": 4, "description": []}',
+     ["category_type", "description_type", "image_type"]),
+    ('{"id": 82, "title": "Clip", "price": 3, "rating": null}', ["rating_type"]),
+    ('{"id": 82, "title": "Clip", "price": 3, "rating": {"rate": "high", "count": 1.5}}', ["count_type", "rate_type"]),
+    ("[82]", ["not_object"]),
+    ("null", ["not_object"]),
+]
 FETCHED = dt.datetime(2024, 2, 29, 12, 0, 0, 123456)
 
 
@@ -60,23 +51,57 @@ def _responses(spark, bodies, status=200):
 
 
 def test_record_cases(spark):
-    body = "[" + ",".join(_case(n) for n in range(17)) + "]"
+    body = "[" + ",".join(text for text, _ in RECORDS) + "]"
     checked = feed.record_validation(feed.assess_records(_responses(spark, [body])))
     got = {r.position: list(r.errors) for r in checked.collect()}
-    assert got == {n: INVALID.get(n, []) for n in range(17)}
+    assert got == dict(enumerate(errors for _, errors in RECORDS))
 
 
 def test_valid_record_fields(spark):
-    body = "[" + ",".join(_case(n) for n in (0, 4, 6, 11, 15)) + "]"
+    body = "[" + ",".join(text for text, _ in RECORDS[:4]) + "]"
     rows = {r.position: r for r in feed.valid_records(feed.assess_records(_responses(spark, [body]))).collect()}
-    assert rows[0].price == 19.99 and rows[0].rating_rate == 4.1 and rows[0].rating_count == 120
-    assert rows[1].rating_count is None and rows[1].rating_rate == 4.1
-    assert rows[2].rating_rate is None and rows[2].rating_count is None
-    assert rows[3].id == 1
-    assert rows[4].description == 'a, "quoted"\nline'
+    assert (rows[0].id, rows[0].price, rows[0].rating_rate, rows[0].rating_count) == (81, 7.35, 3.2, 14)
+    assert rows[0].description == 'Holds "two" sheets,\nor one'
+    assert rows[1].id == 81 and rows[2].rating_count is None and rows[3].rating_rate == 5
     assert rows[0].loaded_at == FETCHED.replace(microsecond=0)
 
 
+def test_only_one_array_is_readable(spark):
+    bodies = ['[{"id": 1}] [{"id": 2}]', '[{"id": 1}],[{"id": 2}]', "[1] x]", '[1],"b":[2]', "\n[1]\t"]
+    found = {r.fetch_id: (r.readable, r.record) for r in feed.payload_records(feed.assess_records(_responses(spark, bodies))).collect()}
+    assert found == {0: (False, bodies[0]), 1: (False, bodies[1]), 2: (False, bodies[2]), 3: (False, bodies[3]), 4: (True, "1")}
+
+
+def test_nan_stays_as_it_came(spark):
+    body = '[{"id": 1, "title": "t", "price": NaN}, {"id": 2, "title": "u", "price": 1}]'
+    records = feed.assess_records(_responses(spark, [body]))
+    stored = json.loads(feed.quarantine_records(records).first().record)
+    assert math.isnan(stored["price"]) and stored["title"] == "t"
+    assert feed.valid_records(records).count() == 1
+
+
+def test_numbers_are_rounded_once_and_never_lost(spark):
+    def record(price="1", rating="{}"):
+        return f'[{{"id": 1, "title": "t", "price": {price}, "rating": {rating}}}]'
+
+    bodies = [record("2.67499999999999"), record("2.675"), record(rating='{"rate": 1e30}'), record(rating='{"count": 3000000000}')]
+    records = feed.assess_records(_responses(spark, bodies))
+    decisions = feed.decide_responses(records)
+    assert {r.fetch_id: list(r.reasons) for r in decisions.collect()} == {
+        0: [], 1: [], 2: ["rate_overflow"], 3: ["count_overflow"]}
+    assert sorted(str(r.price) for r in feed.accepted_rows(records, decisions).collect()) == ["2.67", "2.68"]
+
+
+def test_reasons_are_counted_by_day(spark):
+    body = "[" + ",".join(text for text, _ in RECORDS) + "]"
+    counts = {r.code: r.records for r in feed.quarantine_reason_counts(feed.assess_records(_responses(spark, [body, "{}"]))).collect()}
+    expected: dict[str, int] = {"unreadable": 1}
+    for _, errors in RECORDS:
+        for code in errors:
+            expected[code] = expected.get(code, 0) + 1
+    assert counts == expected
+
+
 def test_unreadable_and_odd_bodies(spark):
     bodies = ['{"data": []}', "[1, 2", "", "[]", '[{"id": 1, "id": 2, "title": "t", "price": 1}]',
               '[{"id": 1, "title": "t", "price": NaN}]', '["text", null]', "[1, 2] trailing", " [7]\n"]
@@ -97,7 +122,7 @@ def test_unreadable_and_odd_bodies(spark):
 
 
 def test_batch_level_rejections(spark):
-    dup = "[" + _case(0) + "," + _case(11) + "]"
+    dup = "[" + FULL + "," + ONE_POINT_ZERO + "]"
     empty_title = '[{"id": 1, "title": "", "price": 1}]'
     overflow = '[{"id": 1, "title": "t", "price": 100000000}]'
     near = '[{"id": 1, "title": "t", "price": 99999999.994, "rating": {"rate": 999.995}}]'

@@ -108,7 +108,38 @@ def test_backtest_scores_held_out_days(spark):
     start = dt.date(2025, 1, 1)
     rows = [(1, start + dt.timedelta(days=d), 50 + 0.1 * d) for d in range(120)]
     rows += [(2, start, 3.0), (2, start + dt.timedelta(days=40), 4.0)]
+    # Sixty days, a gap of fifty, and eleven days more.
+    rows += [(3, start + dt.timedelta(days=d), 20.0) for d in [*range(60), *range(110, 121)]]
     scores = {r.product_id: r for r in forecast.backtest(spark.createDataFrame(rows, "product_id bigint, ds date, y double")).collect()}
-    assert set(scores) == {1}
+    assert set(scores) == {1, 3}
+    assert (scores[3].train_days, scores[3].test_days) == (60, 11)
     assert (scores[1].train_days, scores[1].test_days) == (90, 30)
     assert scores[1].mape < 0.01
+
+
+def test_fit_says_whether_it_converged(spark, monkeypatch):
+    days, y = DAY0 + np.arange(90), 50 + np.random.default_rng(1).normal(0, 3, 90).cumsum()
+    assert forecast_model.fit(days, 0 * y + 5)["converged"]
+    monkeypatch.setattr(forecast_model, "MAX_ITERATIONS", 2)
+    assert not forecast_model.fit(days, y)["converged"]
+    fits = jobs.forecast.fit_models(spark.createDataFrame([(1, dt.date(2025, 1, d), 5.0) for d in (1, 2, 3)], "product_id bigint, ds date, y double"))
+    assert "converged" in fits.columns and fits.count() == 1
+
+
+def test_last_day_is_judged_by_the_others(spark):
+    start = dt.date(2025, 1, 1)
+    rows = [(p, start + dt.timedelta(days=d), 50.0 + d % 3) for p in (1, 2) for d in range(60)] + [(3, start, 1.0)]
+    rows += [(1, start + dt.timedelta(days=60), 51.0), (2, start + dt.timedelta(days=60), 500.0)]
+    found = forecast.unexpected_prices(spark.createDataFrame(rows, "product_id bigint, ds date, y double")).toPandas()
+    assert dict(zip(found.product_id, found.unexpected)) == {1: False, 2: True}
+    assert (found.yhat_lower <= found.yhat_upper).all()
+
+
+def test_forecast_of_chosen_products(spark, sf001):
+    every = jobs.price_forecast(spark, sf001).drop("is_future").toPandas()
+    chosen = [int(x) for x in every.product_id.unique()[:2]]
+    found = jobs.forecast_products(spark, sf001, (*chosen, chosen[0], -1)).toPandas()
+    expected = every[every.product_id.isin(chosen)]
+    order = ["product_id", "date"]
+    pd.testing.assert_frame_equal(found.sort_values(order, ignore_index=True), expected.sort_values(order, ignore_index=True))
+    assert {x.product_id for x in spark.table("forecast_product_details").collect()} == set(chosen)

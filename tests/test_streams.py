@@ -18,6 +18,7 @@ from shelfcast.plans import feed as feed_jobs
 from shelfcast.schema import FEED_RESPONSES_SCHEMA
 from shelfcast.streaming import catalogue_streams as cs
 from shelfcast.streaming import feed_ingest
+from shelfcast.streaming.upsert import current, upsert
 
 from .conftest import rows_of
 
@@ -120,3 +121,25 @@ def test_streams_take_old_files_and_refuse_changed_ones(spark, tmp_path):
     _responses(spark, 7, f"{landing}/0.parquet")
     with pytest.raises(ValueError, match="changed"):
         feed_ingest.ingest_feed(spark, str(landing), target)
+
+
+def test_upsert_writes_only_touched_parts(spark, tmp_path):
+    base = str(tmp_path / "table")
+    schema = spark.createDataFrame([], "id bigint, n bigint").schema
+    upsert(spark, spark.range(500).selectExpr("id", "1L as n"), ["id"], base, 0)
+    before = {x: x.stat().st_mtime_ns for x in (tmp_path / "table").rglob("*.parquet")}
+    upsert(spark, spark.createDataFrame([(7, 2), (900, 3)], schema), ["id"], base, 1)
+    upsert(spark, spark.createDataFrame([(7, 9)], schema), ["id"], base, 1)  # a replay changes nothing
+    found = {x.id: x.n for x in current(spark, base, schema).collect()}
+    assert found == {i: 1 for i in range(500)} | {7: 2, 900: 3}
+    assert before == {x: x.stat().st_mtime_ns for x in before}
+    assert len(list((tmp_path / "table" / "version=1").glob("_bucket=*"))) <= 2
+
+
+def test_counts_add_up_over_runs(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i, n in enumerate((3, 4)):
+        _responses(spark, n, f"{landing}/{i}.parquet", first=10 * i)
+        cs.fetch_outcome_counts(spark, str(landing), str(tmp_path / "t"))
+    assert [x.responses for x in cs.stored(spark, str(tmp_path / "t"), cs.OUTCOME_COUNTS_SCHEMA).collect()] == [7]

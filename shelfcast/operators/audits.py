@@ -26,7 +26,7 @@ def accepted_values(df: DataFrame, column: str, values=STATUS_VALUES) -> DataFra
 
 
 def _fingerprint(columns: list[str]) -> list:
-    """Two independent 64-bit hashes of the given columns, with nulls marked so that
+    """Two independent hashes (64 and 32 bits) of the given columns, with nulls marked so that
     moving a null between columns changes the hash."""
     flags = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns])
     return [F.xxhash64(flags, *columns).alias("_h1"), F.hash(flags, *columns).alias("_h2")]
@@ -35,7 +35,7 @@ def _fingerprint(columns: list[str]) -> list:
 def duplicate_rows(history: DataFrame) -> DataFrame:
     """Sets of history rows equal in all columns but ``_synched`` (nulls equal), with copy counts.
 
-    Rows are first counted by a 128-bit fingerprint of their content, which
+    Rows are first counted by a 96-bit fingerprint of their content, which
     shuffles a few bytes per row instead of the row. Only rows whose fingerprint
     occurs twice or more are then grouped exactly on their full content, so hash
     collisions can add candidates but never change the result.

@@ -153,3 +153,11 @@ def test_refresh_publishes_each_relation_in_its_form(spark, sf001, tmp_path):
     jobs.catalogue_refresh(spark, sf001, store_forecast_input=True, work_dir=str(tmp_path))
     assert "forecast_input" in {p.name for p in (tmp_path / "catalogue").glob("*/*")}
     assert spark.table("forecast_input").count() == jobs.forecast_input(spark, sf001).count()
+
+
+def test_accepted_values_counts_bad_ones(spark):
+    from shelfcast.operators import audits
+
+    rows = [(x,) for x in ("active", "Active", "active ", "active ", None, "out_of_sale")]
+    found = audits.accepted_values(spark.createDataFrame(rows, "product_status string"), "product_status").collect()
+    assert {x.value: x.failures for x in found} == {"Active": 1, "active ": 2}

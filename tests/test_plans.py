@@ -25,6 +25,20 @@ def test_status_aggregates_partially_before_shuffling(spark, sf001):
     assert "Window" not in plan
 
 
+def test_newest_rows_scan_the_history_once(spark, sf001):
+    """Also where no table is small enough to broadcast; and the status reads no descriptions."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        staged = catalogue.stage_products(read_table(spark, sf001, "product_history"))
+        latest, status = (_plan(f(staged, as_of="2025-12-31")) for f in (catalogue.latest_products, catalogue.product_status))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for plan in (latest, status):
+        assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == 1 and "partial_max" in plan
+    assert "description" not in status and "description" in latest
+
+
 def test_series_never_windows_raw_rows(spark, sf001):
     staged = catalogue.stage_products(read_table(spark, sf001, "product_history"))
     out = series.forecast_input(series.positive_observations(staged), catalogue.sale_status(staged, "2025-12-31"))

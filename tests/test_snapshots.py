@@ -196,6 +196,22 @@ def test_snapshot_csv_file_load(spark, tmp_path):
     assert snapshot_load.read_history(spark, target).count() == 3
 
 
+def test_file_load_adds_to_a_loaded_history(spark, sf001, tmp_path):
+    target = str(tmp_path / "target")
+    snapshot_load.load_snapshots(spark, f"{sf001}/snapshot_rows.parquet", target)
+    before = snapshot_load.read_history(spark, target).count()
+    line = spark.createDataFrame([_line(0, 1)], SNAPSHOT_ROWS_SCHEMA)
+    write_snapshot_csv(line.select(*SNAPSHOT_COLUMNS), str(tmp_path / "file"))
+    snapshot_load.load_snapshot_file(spark, str(tmp_path / "file"), target, load_id=0)
+    assert snapshot_load.read_history(spark, target).count() == before + 1
+
+
+def test_number_text_ends_with_the_number(spark):
+    lines = [_line(1, 1, id="12\n"), _line(1, 2, price="1.5\n"), _line(1, 3)]
+    found = snapshots.coerced_lines(snapshots.convert_lines(spark.createDataFrame(lines, SNAPSHOT_ROWS_SCHEMA))).collect()
+    assert {r.row_no: list(r.bad_fields) for r in found} == {1: ["id"], 2: ["price"], 3: []}
+
+
 def test_malformed_snapshot_csv_fails_the_read(spark, tmp_path):
     # An invented snapshot file whose second data line has one field too many.
     folder = tmp_path / "broken"

@@ -48,7 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id
                 batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()),
                 *[pa.array(x, pa.int64()) for x in (start, length, crc)]], names)
 
-    return map_arrow(docs.select(id_col, text_col), run, schema)
+    return map_arrow(docs.select(id_col, text_col), run, schema, encodes=True)
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from shelfcast.llm.tokens import Encoder, encoder
 from shelfcast.llm.workers import map_arrow
 
-LEAF_CHARS = 128
+LEAF_CHARS = 256
 _CUT = re.compile(r"(?<=\S)(?= )")
 _TREE = "struct<chars: array<int>, tokens: array<int>>"
 EDITS = "array<struct<at: int, removed: int, inserted: string>>"
@@ -115,7 +115,7 @@ def token_trees(docs: DataFrame, tokenizer: str, text_col: str = "text") -> Data
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([int(x.sums[1, 1]) for x in trees], pa.int64()), _as_arrow(trees)], schema.names)
 
-    return map_arrow(rows, run, schema)
+    return map_arrow(rows, run, schema, encodes=True)
 
 
 def _as_arrow(trees: list[TokenTree]) -> pa.Array:
@@ -157,4 +157,4 @@ def recount(trees: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col:
                 batch.column(0), pa.array(texts, pa.string()), _as_arrow(new), batch.column(3),
                 pa.array([int(x.sums[1, 1]) for x in new], pa.int64()), pa.array(encoded, pa.int64())], schema.names)
 
-    return map_arrow(rows, run, schema)
+    return map_arrow(rows, run, schema, encodes=True)

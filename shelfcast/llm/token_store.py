@@ -79,7 +79,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col
     form = pa.schema([("shard", pa.int32()), ("chunk", pa.int32()), ("start", pa.int64()), ("n_ids", pa.int64()),
                       ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
                       ("blocks", pa.list_(pa.list_(pa.binary())))])
-    map_arrow(ordered, run, _CHUNKS).write.option("compression", "none").parquet(f"{path}/chunks")
+    map_arrow(ordered, run, _CHUNKS, encodes=True).write.option("compression", "none").parquet(f"{path}/chunks")
     chunks = docs.sparkSession.read.schema(_CHUNKS).parquet(f"{path}/chunks")
     shards = chunks.groupBy("shard").agg(F.sum("n_ids").alias("ids"))  # a row for each task of the write
     before = F.coalesce(F.sum("ids").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -7,7 +7,7 @@ import os
 import re
 
 #: Words whose ids a worker remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 600_000
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
@@ -67,7 +67,7 @@ def _packed(ids: list[int]) -> bytes:
     return b"".join([x.to_bytes(4, "little") for x in ids])
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def encoder(file: str) -> Encoder:
     """The worker's encoder for a vocabulary file, which every executor must be able to read."""
     return Encoder(file)

@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 import shelfcast
+from shelfcast.llm.tokens import encoder
 
 _SHIPPED: set[str] = set()
 
@@ -29,7 +30,17 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(context.applicationId)
 
 
-def map_arrow(df: DataFrame, function: Callable, schema) -> DataFrame:
-    """``df.mapInArrow`` whose function may use this package."""
+def map_arrow(df: DataFrame, function: Callable, schema, encodes: bool = False) -> DataFrame:
+    """``df.mapInArrow`` whose function may use this package.
+
+    Python workers are used again by later tasks. Words that one remembers from encoding would take
+    up memory there, so every task that doesn't encode forgets them first.
+    """
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+
+    def run(batches: Iterator) -> Iterator:
+        if not encodes:
+            encoder.cache_clear()
+        yield from function(batches)
+
+    return df.mapInArrow(run, schema)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfcast.llm.links import compare_blocks, components, in_blocks, linked_bits, local_stars
+from shelfcast.llm.links import compare_blocks, components, group_starts, in_blocks, linked_bits, local_stars, near_pairs, whole_groups
 from shelfcast.llm.simhash import majority_bits
 from shelfcast.llm.storage import stored
 from shelfcast.llm.workers import map_arrow
@@ -21,6 +21,12 @@ MIN_SIMILARITY = 0.8
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Differing bits of the fingerprints of lines that are compared; one of one more 16-bit blocks is then equal.
 MAX_DISTANCE = 3
+#: Bits of ``word_bits`` in which lines can differ when two words are changed, added or left out.
+MAX_WORD_BITS = 4
+#: Lines of fewer words are compared where they meet. Their few words don't tell them apart well enough to be compared later.
+SHORT_WORDS = 12
+#: The thirds of a line of n - ``fewer`` words may begin so many words later in a line of n words: (fewer, third, later).
+_SHIFTS = [(0, 0, 0), (0, 1, -1), (0, 1, 0), (0, 1, 1), (0, 2, 0), (1, 0, 0), (1, 1, 0), (1, 1, 1), (1, 2, 1), (2, 0, 0), (2, 1, 1), (2, 2, 2)]
 _PLAIN = bytes(ord(chr(x).lower()) if chr(x).isalnum() else 32 for x in range(128)) + bytes(range(128, 256))
 
 
@@ -29,13 +35,11 @@ def normal_words(line: bytes) -> list[bytes]:
     return line.translate(_PLAIN).split() or [line.strip()]
 
 
-def line_bits(lines: list[list[bytes]]) -> np.ndarray:
-    """The SimHash of each line's pairs of neighbouring words; no line is without words.
+def line_bits(n: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The SimHash of each line's pairs of neighbouring words, from the lines' word counts and all word hashes.
 
     Single words won't do: long lines that have only the commonest words in common would look alike.
     """
-    n = np.fromiter(map(len, lines), np.int64, len(lines))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(lines)), np.uint64, int(n.sum()))
     pairs = hashes * _ODD
     pairs[:-1] += hashes[1:]
     pairs = (pairs ^ (pairs >> np.uint64(31))) * _ODD
@@ -47,6 +51,46 @@ def line_bits(lines: list[list[bytes]]) -> np.ndarray:
     return majority_bits(pairs[~last | single], np.maximum(n - 1, 1))
 
 
+def _word_hashes(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words of each line, and the hashes of all words."""
+    n = np.fromiter(map(len, lines), np.int64, len(lines))
+    return n, np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(lines)), np.uint64, int(n.sum()))
+
+
+def word_bits(n: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each line, 64 bits that say whether an odd number of its words falls on each.
+
+    A changed word flips two bits at most, and an added or missing one flips one.
+    """
+    return np.bitwise_xor.reduceat(np.uint64(1) << (hashes >> np.uint64(58)), np.cumsum(n) - n) if len(n) else hashes
+
+
+def word_cells(n: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cells of lines (``line``, ``size``, ``cell``), so that lines of three words or more meet if two words at most are changed,
+    added or left out between them.
+
+    Two changes leave one third of the shorter line as it was, moved by as many words as were added before
+    it. Each line goes to the cells of its own thirds, and to those where a line of up to two words
+    fewer would have put a run of its words (the selection of Pass-Join, Li et al. 2011).
+    """
+    power = np.cumprod(np.r_[np.uint64(1), np.full(len(hashes), _ODD)], dtype=np.uint64)
+    inverse = np.cumprod(np.r_[np.uint64(1), np.full(len(hashes), pow(int(_ODD), -1, 1 << 64), np.uint64)], dtype=np.uint64)
+    upto = np.r_[np.uint64(0), np.cumsum(hashes * power[:-1], dtype=np.uint64)]
+    begin = np.cumsum(n) - n
+    lines, sizes, cells = [], [], []
+    for fewer, third, later in _SHIFTS:
+        size = n - fewer
+        start, stop = third * size // 3 + later, (third + 1) * size // 3 + later
+        at = np.flatnonzero((size >= 3) & (start >= 0) & (stop <= n))
+        x, y = (begin + start)[at], (begin + stop)[at]
+        found = (upto[y] - upto[x]) * inverse[x] + (size[at] * 3 + third).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+        found = (found ^ (found >> np.uint64(31))) * _ODD
+        lines.append(at)
+        sizes.append(size[at])
+        cells.append(found ^ (found >> np.uint64(32)))
+    return np.concatenate(lines), np.concatenate(sizes), np.concatenate(cells)
+
+
 def edit_distance(a: str, b: str) -> int:
     """Levenshtein distance, with a column of the table in the bits of an integer (Myers 1999, Hyyro 2003)."""
     start = 0
@@ -101,26 +145,86 @@ def _similar_groups(texts: list[str], sides: list[int], across: bool, least: flo
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """A row for each line with a word: ``key`` of its document, ``doc``, ``line`` (from 0), ``hash`` and ``bits``."""
-    names = ["key", "doc", "line", "hash", "bits"]
+    """A row for each line with a word: ``key`` of its document, ``doc``, ``line`` (from 0), ``hash``, ``bits`` and ``words``, its word bits."""
+    names = ["key", "doc", "line", "hash", "bits", "words"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh64_intdigest
         for batch in batches:
-            row, line, hashes, bits = [], [], [], [np.zeros(0, np.uint64)]
+            row, line, hashes, bits, words = [], [], [], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
             for i, text in enumerate(batch.column(2)):
                 found = (text.as_py() or "").encode("utf-8", "surrogatepass").split(b"\n")
                 found = [(k, normal_words(x)) for k, x in enumerate(found) if x.strip()]
                 row += [i] * len(found)
                 line += [k for k, _ in found]
                 hashes += [digest(b" ".join(x)) for _, x in found]
-                bits.append(line_bits([x for _, x in found]))
+                n, each = _word_hashes([x for _, x in found])
+                bits.append(line_bits(n, each))
+                words.append(word_bits(n, each))
             at = pa.array(row, pa.int64())
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(at), batch.column(1).take(at), pa.array(line, pa.int32()),
-                pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(np.concatenate(bits).view(np.int64))], names)
+                pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(np.concatenate(bits).view(np.int64)),
+                pa.array(np.concatenate(words).view(np.int64))], names)
+
+    return map_arrow(docs.select("key", "doc", "text"), run, "key long, doc long, line int, hash long, bits long, words long")
+
+
+def _met(texts: DataFrame) -> DataFrame:
+    """Lines that meet others in a ``cell`` of ``word_cells``: their word ``bits``, and in cells of short lines also ``hash`` and ``text``."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: dict[bytes, list[bytes]] = {}
+            for text in batch.column(0):
+                for line in (text.as_py() or "").encode("utf-8", "surrogatepass").split(b"\n"):
+                    words = line.translate(_PLAIN).split()
+                    if len(words) >= 3:
+                        seen[b" ".join(words)] = words
+            n, hashes = _word_hashes(list(seen.values()))
+            line, size, cell = word_cells(n, hashes)
+            short = size < SHORT_WORDS
+            known = np.zeros(len(n), np.uint64)
+            few = np.flatnonzero(n < SHORT_WORDS + 2)
+            plain = list(seen)
+            known[few] = [xxhash.xxh64_intdigest(plain[i]) for i in few]
+            texts = pa.array([x.decode("utf-8", "replace") if k < SHORT_WORDS + 2 else None for x, k in zip(plain, n.tolist())], pa.string())
+            yield pa.RecordBatch.from_arrays([
+                pa.array(cell.view(np.int64)), pa.array(word_bits(n, hashes)[line].view(np.int64)),
+                pa.array(np.where(short, known[line], np.uint64(0)).view(np.int64)), texts.take(pa.array(line, mask=~short))],
+                ["cell", "bits", "hash", "text"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, _ in whole_groups(batches, ["cell"]):
+            table = table.take(group_starts(table, ["cell", "bits", "hash"]))
+            size = np.diff(np.r_[group_starts(table, ["cell"]), table.num_rows])
+            yield from table.filter(pa.array(np.repeat(size > 1, size))).to_batches()
+
+    schema = "cell long, bits long, hash long, text string"
+    dealt = map_arrow(texts.select("text"), deal, schema).repartition("cell").sortWithinPartitions("cell", "bits", "hash")
+    return map_arrow(dealt, meet, schema)
+
+
+def _short_links(met: DataFrame, least: float) -> DataFrame:
+    """Links that connect the similar ones of short lines (``hash``, ``bits``, ``text``) of a common ``cell``."""
+
+    def compare(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        texts, root = table["text"].to_pylist(), list(range(table.num_rows))
+
+        def top(i: int) -> int:
+            while root[i] != i:
+                root[i] = i = root[root[i]]
+            return i
+
+        for i, j in zip(*(x.tolist() for x in near_pairs(table, starts, MAX_WORD_BITS))):
+            x, y = top(i), top(j)
+            if x != y and similar(texts[i], texts[j], least):
+                root[x] = y
+        hashes = table["hash"].to_numpy()
+        a, b = local_stars(hashes, hashes[[top(i) for i in range(len(root))]])
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    return map_arrow(docs.select("key", "doc", "text"), run, "key long, doc long, line int, hash long, bits long")
+    return compare_blocks(in_blocks(met, "hash", 512), compare)
 
 
 def _line_texts(docs: DataFrame) -> DataFrame:
@@ -161,9 +265,9 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
                            min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Each document as ``row`` (a struct), with its ``text`` without repeated lines and ``n_removed``, their number.
 
-    Lines are normalised and fingerprinted. Lines whose fingerprints chain together over
-    ``MAX_DISTANCE`` bits or fewer are candidates; those with at least ``min_similarity`` by edit
-    distance are linked. Of each connected group, the occurrence with the smallest document id
+    Lines are normalised and fingerprinted. Candidates are lines of three words or more between which two
+    words at most are changed, added or left out, and lines whose fingerprints chain together over
+    ``MAX_DISTANCE`` bits or fewer; those with at least ``min_similarity`` by edit distance are linked. Of each connected group, the occurrence with the smallest document id
     and line number stays, and all others go.
 
     Null texts stay null, and lines without a word stay. Documents without an id come last. Rows
@@ -199,19 +303,24 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
 def _line_groups(texts: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
     """Distinct lines by ``hash``, with their ``first`` place and the ``group`` of similar lines that they belong to."""
     place = F.struct(F.isnull("doc").alias("last"), "doc", "key", "line")
-    distinct = stored(lines.groupBy("hash").agg(F.min(place).alias("first"), F.min("bits").alias("bits")), "distinct-lines")
+    distinct = stored(lines.groupBy("hash").agg(F.min(place).alias("first"), F.min("bits").alias("bits"), F.min("words").alias("words")), "distinct-lines")
     size = 64 // (MAX_DISTANCE + 1)
     cells = distinct.select("bits").distinct().select("bits", F.explode(F.array(*[
         F.xxhash64(F.lit(i), F.shiftright("bits", i * size).bitwiseAND((1 << size) - 1)) for i in range(MAX_DISTANCE + 1)
     ])).alias("cell"))
     near = components(linked_bits(cells, MAX_DISTANCE))
+    met = stored(_met(texts), "met-lines")
+    edited = components(linked_bits(met.where("text is null").select("cell", "bits"), MAX_WORD_BITS))
     rooted = distinct.join(near.withColumnRenamed("node", "bits"), "bits", "left").select(
         "hash", "first", F.coalesce("root", "bits").alias("cell"))
+    nodes = edited.union(edited.select("root", "root").distinct()).toDF("words", "root")
+    rooted = rooted.union(distinct.join(nodes, "words").select("hash", "first", F.xxhash64("root").alias("cell")))
     several = rooted.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell")
     wanted = rooted.join(several, "cell").groupBy(F.col("first.key").alias("key")).agg(
         F.collect_list(F.struct("hash", "cell", F.col("first.line").alias("line"))).alias("wanted"))
     compared = _line_texts(texts.join(stored(wanted, "compared-lines"), "key").select("text", "wanted"))
-    same = components(_verified(stored(compared.dropDuplicates(["hash"]), "compared-texts"), min_similarity))
+    same = components(_verified(stored(compared.dropDuplicates(["hash", "cell"]), "compared-texts"), min_similarity)
+                      .union(_short_links(met.where("text is not null"), min_similarity)))
     return stored(distinct.join(same.withColumnRenamed("node", "hash"), "hash", "left").select(
         "hash", "first", F.coalesce("root", "hash").alias("group")), "line-groups")
 

@@ -109,15 +109,15 @@ def linked_bits(cells: DataFrame, most: int) -> DataFrame:
     """Links that connect all fingerprints (``bits``) of a common ``cell`` which differ in ``most`` bits or fewer."""
 
     def compare(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        a, b = near_pairs(table, starts, most)
-        a, b = local_stars(a.view(np.int64), b.view(np.int64))
+        bits = table["bits"].to_numpy()
+        a, b = local_stars(*(bits[x] for x in near_pairs(table, starts, most)))
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return compare_blocks(in_blocks(cells, "bits"), compare)
 
 
 def near_pairs(table: pa.Table, starts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of the same group that differ in ``most`` bits or fewer, once for each pair.
+    """Rows of the same group whose fingerprints differ in ``most`` bits or fewer, once for each pair.
 
     Rows hold ``bits`` and the blocks ``block``, ``low`` and ``high`` of their group; where a
     group joins two blocks, only pairs across them are compared.
@@ -134,7 +134,7 @@ def near_pairs(table: pa.Table, starts: np.ndarray, most: int) -> tuple[np.ndarr
     first = np.where(across, np.searchsorted(key, key + 256 - most), np.arange(1, len(key) + 1))
     last = np.searchsorted(key, np.where(across, key + 256, key) + most, "right")
     size = np.where(second, 0, np.maximum(last - first, 0))
-    a, b, at = [bits[:0]], [bits[:0]], 0
+    a, b, at = [order[:0]], [order[:0]], 0
     upto = np.cumsum(size)
     while at < len(size):  # about a million pairs at a time
         stop = max(at + 1, int(np.searchsorted(upto, (upto[at - 1] if at else 0) + (1 << 20), "right")))
@@ -142,8 +142,8 @@ def near_pairs(table: pa.Table, starts: np.ndarray, most: int) -> tuple[np.ndarr
         i = np.repeat(np.arange(at, stop), some)
         j = np.arange(len(i)) - np.repeat(np.cumsum(some) - some - first[at:stop], some)
         near = np.bitwise_count(bits[i] ^ bits[j]) <= most
-        a.append(bits[i[near]])
-        b.append(bits[j[near]])
+        a.append(order[i[near]])
+        b.append(order[j[near]])
         at = stop
     return np.concatenate(a), np.concatenate(b)
 

@@ -100,6 +100,28 @@ def test_lines_are_kept_once(spark, no_docs):
     assert fuzzy_lines.line_report(no_docs).count() == 0
 
 
+def test_lines_with_changed_words_are_found(spark):
+    """Made-up lines of all lengths, and copies with one or two words changed, added or left out, against brute force."""
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 9)))
+    lines = []
+    for n in [*range(5, 61)] * 3:
+        words = [word() for _ in range(n)]
+        lines.append(" ".join(words))
+        for _ in range(draw.randint(1, 2)):
+            at = draw.randrange(len(words))
+            words[at: at + draw.randint(0, 1)] = [word()] * draw.randint(0, 1)
+        lines.append(" ".join(words))
+        words[draw.randrange(len(words))] = word()
+        lines.append(" ".join(words))
+    near = [(a, b) for a, b in combinations(range(len(lines)), 2) if fuzzy_lines.similar(lines[a], lines[b])]
+    few = [(a, b) for a, b in near if b - a == 1]  # the others may have three changes
+    found = {x.doc_id: x.n_removed for x in fuzzy_lines.line_report(make_docs(spark, lines)).collect()}
+    expected = roots(len(lines), few)
+    assert len(few) > 200 and expected == roots(len(lines), near)
+    assert [found[i] for i in range(len(lines))] == [int(x != i) for i, x in enumerate(expected)]
+
+
 def test_repeated_passages(spark, docs, no_docs, texts):
     found = {x.doc_id: x for x in repeats.drop_repeated_passages(docs).collect()}
     first: dict[tuple, int] = {}

@@ -32,7 +32,7 @@ PREFIX_WORDS = 5
 BATCH_WORDS = 2_000_000
 _LAST = np.iinfo(np.int64).max
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_SUFFIXES = "prefix long, doc long, start int, lead int, known int, nodes binary"
+_SUFFIXES = "prefix long, doc long, start int, known int, nodes binary"
 
 
 def _rolling(hashes: np.ndarray, words: int) -> np.ndarray:
@@ -55,8 +55,7 @@ def _first_of_equal(keys: np.ndarray) -> np.ndarray:
 def _suffix_rows(docs: list[int], words: list[np.ndarray], min_words: int) -> pa.RecordBatch:
     """Rows for runs of passages with a common prefix, from the word hashes of documents in ascending order.
 
-    ``start`` is the first passage of the run, ``lead`` the words from there to the prefix, ``known`` has
-    a bit for each passage that a smaller document of this batch has, and ``nodes`` a 32-bit hash for each passage.
+    ``start`` is the first passage of the run, ``known`` has a bit for each passage that a smaller document of this batch has, and ``nodes`` a 64-bit hash for each passage.
     """
     n = np.array([len(x) for x in words])
     hashes, begin = np.concatenate(words), np.cumsum(n) - n
@@ -79,13 +78,13 @@ def _suffix_rows(docs: list[int], words: list[np.ndarray], min_words: int) -> pa
     # A run that is known whole needs no other document; it gets a prefix of its own, away from common ones.
     alone = (ids[owner[run]].astype(np.uint64) * _ODD) ^ (place[run].astype(np.uint64) * _ODD >> np.uint64(7))
     sent = np.repeat(~done, size)
-    ends = np.cumsum(np.where(done, 0, size * 4))
+    ends = np.cumsum(np.where(done, 0, size * 8))
     nodes = pa.Array.from_buffers(pa.binary(), len(run), [None, pa.py_buffer(np.r_[0, ends].astype(np.int32).tobytes()),
-                                                          pa.py_buffer(passages[sent].astype(np.uint32).tobytes())])
+                                                          pa.py_buffer(passages[sent].tobytes())])
     return pa.RecordBatch.from_arrays([
         pa.array(np.where(done, alone, prefixes[at[run]]).view(np.int64)), pa.array(ids[owner[run]]),
-        pa.array((place[run] - begin[owner[run]]).astype(np.int32)), pa.array((at[run] - place[run]).astype(np.int32)),
-        pa.array(bits.astype(np.int32)), nodes], ["prefix", "doc", "start", "lead", "known", "nodes"])
+        pa.array((place[run] - begin[owner[run]]).astype(np.int32)),
+        pa.array(bits.astype(np.int32)), nodes], ["prefix", "doc", "start", "known", "nodes"])
 
 
 def _suffixes(docs: DataFrame, min_words: int) -> DataFrame:
@@ -118,15 +117,13 @@ def _repeated(suffixes: DataFrame) -> DataFrame:
             doc, known = table["doc"].to_numpy(), table["known"].to_numpy().astype(np.int64)
             nodes = table["nodes"].combine_chunks()
             nodes = nodes.chunk(0) if isinstance(nodes, pa.ChunkedArray) else nodes
-            size = np.array(pa.compute.binary_length(nodes)) // 4
+            size = np.array(pa.compute.binary_length(nodes)) // 8
             row = np.repeat(np.arange(len(doc)), size)
             nth = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
-            lead = table["lead"].to_numpy()[row] - nth
-            hashes = np.frombuffer(b"".join(nodes.to_pylist()), np.uint32).astype(np.uint64)
-            # The subtree below a prefix: how far the passage begins before it, and its words. Rows are in
-            # ascending order of documents, so the first leaf of a node is that of the smallest one.
-            prefix = table["prefix"].to_numpy().view(np.uint64)[row]
-            first = _first_of_equal((prefix * _ODD) ^ (hashes | lead.astype(np.uint64) << np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93))
+            hashes = np.frombuffer(b"".join(nodes.to_pylist()), np.uint64)
+            # Equal passages have equal prefixes, and rows of a prefix are in ascending order of documents,
+            # so the first leaf of a node is that of the smallest one.
+            first = _first_of_equal(hashes)
             late = doc[row] > doc[row[first]]
             np.bitwise_or.at(known, row[late], np.int64(1) << nth[late])
             some = known != 0

@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from shelfcast.llm import embeddings, fuzzy_lines, links, repeats, simhash
 
@@ -138,6 +139,12 @@ def test_repeated_passages(spark, docs, no_docs, texts):
     assert repeats.drop_repeated_passages(no_docs).count() == 0
 
 
+def test_many_passages_around_a_common_one(spark):
+    """Texts that differ in their last word alone have many passages below one prefix, all of them different."""
+    docs = spark.range(200_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("a b c d e f g h i j k l "), "id").alias("text"))
+    assert repeats.drop_repeated_passages(docs.repartition(8)).agg(F.sum("n_removed")).first()[0] == 0
+
+
 def test_vector_groups(spark):
     draw = np.random.default_rng(3)
     rows = [(i, v.tolist(), i % 2) for i, v in enumerate(draw.normal(size=(80, 8)))]

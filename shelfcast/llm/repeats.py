@@ -9,7 +9,8 @@ The prefix isn't the first words but the ``PREFIX_WORDS`` words with the smalles
 passage, between none and all but so many words from its start. Neighbouring passages mostly share it, so
 that they travel as one row. Equal passages choose equal prefixes, so they always meet. Before rows
 are sent, equal passages of a batch of documents are reduced to the first, so that a passage which many
-documents share makes one row for each batch.
+documents share makes one row for each batch. Passages across its edges differ, but share its prefixes.
+Below such common prefixes every passage is sent by itself and dealt out by all of its words.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from shelfcast.llm.workers import map_arrow
 PREFIX_WORDS = 5
 #: Words whose passages are compared within a task before they are sent.
 BATCH_WORDS = 2_000_000
+#: Rows from which a prefix is common, and the part of the documents in which they are counted.
+COMMON_ROWS, COUNTED = 20_000, 1 / 64
 _LAST = np.iinfo(np.int64).max
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SUFFIXES = "prefix long, doc long, start int, known int, nodes binary"
@@ -52,7 +55,7 @@ def _first_of_equal(keys: np.ndarray) -> np.ndarray:
     return first[at]
 
 
-def _suffix_rows(docs: list[int], words: list[np.ndarray], min_words: int) -> pa.RecordBatch:
+def _suffix_rows(docs: list[int], words: list[np.ndarray], min_words: int, common: np.ndarray) -> pa.RecordBatch:
     """Rows for runs of passages with a common prefix, from the word hashes of documents in ascending order.
 
     ``start`` is the first passage of the run, ``known`` has a bit for each passage that a smaller document of this batch has, and ``nodes`` a 64-bit hash for each passage.
@@ -70,25 +73,34 @@ def _suffix_rows(docs: list[int], words: list[np.ndarray], min_words: int) -> pa
     ids = np.array(docs, np.int64)
     known = ids[owner] > ids[owner[_first_of_equal(passages)]]
 
-    new = np.r_[True, (at[1:] != at[:-1]) | (owner[1:] != owner[:-1])]
+    spread = np.isin(prefixes[at], common)
+    new = np.r_[True, (at[1:] != at[:-1]) | (owner[1:] != owner[:-1])] | spread
     run = np.flatnonzero(new)
     size = np.diff(np.r_[run, len(at)])
     bits = np.add.reduceat(known.astype(np.int64) << (np.arange(len(at)) - np.repeat(run, size)), run)
     done = bits == (1 << size) - 1
     # A run that is known whole needs no other document; it gets a prefix of its own, away from common ones.
     alone = (ids[owner[run]].astype(np.uint64) * _ODD) ^ (place[run].astype(np.uint64) * _ODD >> np.uint64(7))
+    dealt = np.where(done, alone, np.where(spread[run], passages[run], prefixes[at[run]]))
     sent = np.repeat(~done, size)
     ends = np.cumsum(np.where(done, 0, size * 8))
     nodes = pa.Array.from_buffers(pa.binary(), len(run), [None, pa.py_buffer(np.r_[0, ends].astype(np.int32).tobytes()),
                                                           pa.py_buffer(passages[sent].tobytes())])
     return pa.RecordBatch.from_arrays([
-        pa.array(np.where(done, alone, prefixes[at[run]]).view(np.int64)), pa.array(ids[owner[run]]),
+        pa.array(dealt.view(np.int64)), pa.array(ids[owner[run]]),
         pa.array((place[run] - begin[owner[run]]).astype(np.int32)),
         pa.array(bits.astype(np.int32)), nodes], ["prefix", "doc", "start", "known", "nodes"])
 
 
-def _suffixes(docs: DataFrame, min_words: int) -> DataFrame:
-    """The suffixes of all texts (``doc``, ``text``) by their prefixes."""
+def _common_prefixes(docs: DataFrame, min_words: int) -> np.ndarray:
+    """Prefixes with about ``COMMON_ROWS`` rows or more. Which ones are found has no effect on the result."""
+    rows = _suffixes(docs.sample(COUNTED, seed=0), min_words, np.zeros(0, np.uint64))
+    found = rows.groupBy("prefix").agg(F.count("*").alias("n")).where(F.col("n") >= COMMON_ROWS * COUNTED)
+    return np.array([x.prefix for x in found.select("prefix").collect()], np.int64).view(np.uint64)
+
+
+def _suffixes(docs: DataFrame, min_words: int, common: np.ndarray) -> DataFrame:
+    """The suffixes of all texts (``doc``, ``text``) by their prefixes, or by all words of a passage below ``common`` ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[int, np.ndarray]] = []
@@ -101,10 +113,10 @@ def _suffixes(docs: DataFrame, min_words: int) -> DataFrame:
                 held.append((doc, np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))))
                 total += len(words)
                 if total >= BATCH_WORDS:
-                    yield _suffix_rows(*zip(*sorted(held, key=lambda x: x[0])), min_words)
+                    yield _suffix_rows(*zip(*sorted(held, key=lambda x: x[0])), min_words, common)
                     held, total = [], 0
         if held:
-            yield _suffix_rows(*zip(*sorted(held, key=lambda x: x[0])), min_words)
+            yield _suffix_rows(*zip(*sorted(held, key=lambda x: x[0])), min_words, common)
 
     return map_arrow(docs, run, _SUFFIXES)
 
@@ -147,7 +159,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     rows = docs.select(F.col(id_col), F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)).alias("doc"),
                        F.col(text_col).alias("text"))
-    found = _repeated(_suffixes(rows.select("doc", "text"), min_words))
+    texts = rows.select("doc", "text")
+    found = _repeated(_suffixes(texts, min_words, _common_prefixes(texts, min_words)))
     found = found.groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("passages").alias("passages"))
     schema = T.StructType([rows.schema.fields[0], T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("text", T.StringType())])

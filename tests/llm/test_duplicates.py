@@ -143,6 +143,19 @@ def test_many_passages_around_a_common_one(spark):
     """Texts that differ in their last word alone have many passages below one prefix, all of them different."""
     docs = spark.range(200_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("a b c d e f g h i j k l "), "id").alias("text"))
     assert repeats.drop_repeated_passages(docs.repartition(8)).agg(F.sum("n_removed")).first()[0] == 0
+    texts = docs.select(F.col("doc_id").alias("doc"), "text")
+    rows = repeats._suffixes(texts, 13, repeats._common_prefixes(texts, 13))
+    assert rows.groupBy("prefix").count().agg(F.max("count")).first()[0] == 1
+
+
+def test_passages_below_common_prefixes(docs, monkeypatch):
+    """Results don't depend on which prefixes are common."""
+    result = lambda: sorted((x.doc_id, x.n_removed, x.text) for x in repeats.drop_repeated_passages(docs).collect())
+    expected = result()
+    monkeypatch.setattr(repeats, "COMMON_ROWS", 3)
+    monkeypatch.setattr(repeats, "COUNTED", 1.0)
+    assert len(repeats._common_prefixes(docs.select(F.col("doc_id").alias("doc"), "text"), 13)) > 0
+    assert result() == expected
 
 
 def test_vector_groups(spark):

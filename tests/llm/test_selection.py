@@ -45,6 +45,22 @@ def test_mix_meets_its_targets(spark, no_docs):
     assert mixing.mix(no_docs, (3, 1, 2), 1.5, 2.0).count() == 0
 
 
+def test_sources_of_few_documents_meet_their_targets(spark):
+    """No change of one or two documents of a source would come nearer to its target."""
+    draw = np.random.default_rng(6)
+    names = [f"s{i:02}" for i in range(26) for _ in range(i + 5)]
+    rows = [(i, " ".join(["w"] * int(n)), x) for i, (x, n) in enumerate(zip(names, draw.lognormal(4, 1, len(names)) + 1))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.repetitions(docs, (3, 1, 2), 1.5, 2.0).select("doc.source", "size", "target", "copies").toPandas()
+    for _, group in found.groupby("source"):
+        missing = group.target.iloc[0] - (group.copies * group["size"]).sum()
+        whole = int(group.target.iloc[0] // group["size"].sum())
+        change = np.where(group.copies > whole, -1, 1) * group["size"].to_numpy()
+        pairs = np.triu(change[:, None] + change, 1)
+        nearest = min(np.abs(missing - change).min(), np.abs(missing - pairs).min())
+        assert abs(missing) <= max(nearest, group["size"].sum() / 32) + 1e-6
+
+
 def test_quality_counts(spark, docs, no_docs, texts):
     found = {x.doc_id: x for x in quality.quality_report(docs).collect()}
     for doc, text in enumerate(texts):

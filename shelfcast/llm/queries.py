@@ -1,11 +1,24 @@
-"""Jobs over the tables of a folder: ``documents``, ``embeddings`` and ``pages``. Each takes ``(spark, root)``."""
+"""Jobs over the tables of a folder: ``documents``, ``embeddings``, ``pages``, ``benchmark`` and ``labels``. Most take ``(spark, root)``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import embeddings, fuzzy_lines, mixing, packing, pages, quality, repeats, simhash, token_store
+from shelfcast.llm import (
+    embeddings,
+    fuzzy_lines,
+    mixing,
+    packing,
+    pages,
+    quality,
+    ranking,
+    repeats,
+    simhash,
+    spelling,
+    token_store,
+    toxicity,
+)
 from shelfcast.llm.storage import new_folder
 from shelfcast.llm.tokens import default_file
 from shelfcast.sources.tables import read_table
@@ -64,3 +77,21 @@ def page_text(spark: SparkSession, root: str) -> DataFrame:
 def vector_groups(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every embedding among those of its label."""
     return embeddings.near_vectors(read_table(spark, root, "embeddings"), min_cosine=0.98)
+
+
+def ranked_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranking.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), top=50)
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, learned without the labels of one fifth of them, which are held out."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = toxicity.toxicity(docs, toxicity.fit(docs, labels.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def spelling_groups(docs: DataFrame) -> DataFrame:
+    """Words of at least six letters that occur five times or more, with the frequent word that each may be a variant of."""
+    return spelling.group_variants(spelling.word_counts(docs, min_length=6).where("n >= 5"), ratio=5)

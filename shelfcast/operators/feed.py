@@ -48,43 +48,65 @@ _FIELDS = ("id", "title", "price", "description", "image", "category", "rating")
 _RESPONSE_COLUMNS = ["fetch_id", "endpoint", "fetched_at", "landed_at", "status_code"]
 
 
+#: A JSON string with its quotes.
+_STRING = r'(?s)"(?:[^"\\]++|\\.)*+"'
+#: Put before the text of every string, and in place of a bare NaN, as JSON text and as read.
+_TEXT_MARK, _TEXT_MARK_READ = "\\u0001", "\x01"
+_NAN_MARK, _NAN_MARK_READ = '"\\u0002NaN"', "\x02NaN"
+_PLAIN_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _element_texts(framed: Column) -> Column:
+    """The elements' texts of the only array in a framed body, with marks that tell strings and bare NaNs apart."""
+    outside = F.transform(F.split(framed, _STRING, -1), lambda x: F.replace(x, F.lit("NaN"), F.lit(_NAN_MARK)))
+    strings = F.transform(F.regexp_extract_all(framed, F.lit(_STRING), F.lit(0)), lambda x: F.concat(F.lit('"' + _TEXT_MARK), F.substring(x, 2, 1 << 30)))
+    marked = F.array_join(F.flatten(F.zip_with(outside, strings, lambda x, y: F.array(x, F.coalesce(y, F.lit(""))))), "")
+    split = F.from_json(marked, "array<array<string>>", _PLAIN_JSON)
+    return F.when(F.size(split) == 1, F.get(split, F.lit(0)))
+
+
+def _plain_text(text: Column, nan: str) -> Column:
+    """An element's JSON text without marks, with ``nan`` for a bare NaN."""
+    string = F.to_json(F.array(F.substring(text, 2, 1 << 30)))
+    return (
+        F.when(text.startswith(_TEXT_MARK_READ), F.substring(string, F.lit(2), F.length(string) - 2))
+        .when(text == _NAN_MARK_READ, F.lit(nan))
+        .otherwise(F.replace(F.replace(text, F.lit(_NAN_MARK), F.lit(nan)), F.lit('"' + _TEXT_MARK), F.lit('"')))
+    )
+
+
 def _split(responses: DataFrame) -> DataFrame:
     """One row per record, and one empty marker row for a response with no records.
 
     The body is parsed as the only element of an array around it, so text or a second
     array after it makes it unreadable; so do a truncated body, a non-array and a non-200 status.
-    A body that parses strictly is read once as a VARIANT array, which keeps string
-    elements as strings. A body the strict parser refuses (a key given twice, a
-    bare NaN) is split leniently into element texts, each parsed on its own, so
-    one bad element cannot hide the others. That split puts NaN in quotes; they are taken
-    away again unless the body also has a string "NaN".
+    A body is parsed once, as a VARIANT array. Only one that this refuses (a key given twice, a
+    bare NaN) is split into element texts, each parsed on its own, so that one bad element cannot
+    hide the others. There a bare NaN counts as a boolean, a type that no field may have.
     """
     body = F.col("body")
     framed = F.concat(F.lit("["), body, F.lit("]"))
-    whole = F.try_variant_get(F.try_parse_json(framed), "$", "array<variant>")
+    looks_right = (F.col("status_code") == OK_STATUS) & F.startswith(F.ltrim(body, F.lit(" \t\r\n")), F.lit("["))
+    whole = F.try_variant_get(F.try_parse_json(F.when(looks_right, framed)), "$", "array<variant>")
     strict = F.when(F.size(whole) == 1, F.try_variant_get(F.get(whole, F.lit(0)), "$", "array<variant>"))
-    split = F.from_json(framed, "array<array<string>>")
-    lenient = F.when(F.size(split) == 1, F.get(split, F.lit(0)))
-    readable = (F.col("status_code") == OK_STATUS) & F.startswith(F.ltrim(body, F.lit(" \t\r\n")), F.lit("[")) & lenient.isNotNull()
-    framed_rows = responses.select(
-        *_RESPONSE_COLUMNS, "body", readable.alias("readable"), strict.alias("_strict"), lenient.alias("_lenient")
-    )
-    count = F.when(F.col("readable"), F.size(F.coalesce(F.col("_strict"), F.col("_lenient")))).otherwise(F.lit(1))
+    parsed = responses.select(*_RESPONSE_COLUMNS, "body", looks_right.alias("_looks_right"), strict.alias("_strict"))
+    texts = F.when(F.col("_looks_right") & F.col("_strict").isNull(), _element_texts(framed))
+    framed_rows = parsed.select(*_RESPONSE_COLUMNS, "body", "_strict", texts.alias("_texts"))
+    count = F.coalesce(F.size(F.col("_strict")), F.size(F.col("_texts")), F.lit(1))
+    readable = F.col("_strict").isNotNull() | F.col("_texts").isNotNull()
     indexes = F.when(count > 0, F.sequence(F.lit(0), count - 1))
-    exploded = framed_rows.select("*", F.explode_outer(indexes).alias("_i"))
-    strict_value = F.get(F.col("_strict"), F.col("_i"))
-    lenient_text = F.get(F.col("_lenient"), F.col("_i"))
-    bare_nan = F.col("_strict").isNull() & ~F.contains(body, F.lit('"NaN"'))
-    lenient_record = F.when(bare_nan, F.replace(lenient_text, F.lit('"NaN"'), F.lit("NaN"))).otherwise(lenient_text)
+    exploded = framed_rows.select("*", readable.alias("readable"), F.explode_outer(indexes).alias("_i"))
+    value = F.get(F.col("_strict"), F.col("_i"))
+    text = F.get(F.col("_texts"), F.col("_i"))
     readable_row = F.col("readable") & F.col("_i").isNotNull()
     return exploded.select(
         *_RESPONSE_COLUMNS,
         "readable",
         F.col("_i").isNotNull().alias("present"),
         F.when(F.col("readable"), F.col("_i")).cast("int").alias("position"),
-        F.when(readable_row, F.coalesce(F.to_json(strict_value), lenient_record)).otherwise(body).alias("element"),
-        F.when(readable_row, F.coalesce(strict_value, F.try_parse_json(lenient_text))).alias("v"),
-        (F.col("_strict").isNull() & lenient_text.isNotNull()).alias("_from_text"),
+        F.when(readable_row, F.coalesce(F.to_json(value), _plain_text(text, "NaN"))).otherwise(body).alias("element"),
+        F.when(readable_row, F.coalesce(value, F.try_parse_json(_plain_text(text, "false")))).alias("v"),
+        F.startswith(text, F.lit("{")).alias("_object_text"),
     )
 
 
@@ -117,7 +139,7 @@ def assess_records(responses: DataFrame) -> DataFrame:
         (rating_obj & rate_t.isNotNull() & ~J.is_number(rate_t), "rate_type"),
         (rating_obj & count_t.isNotNull() & ~J.is_integer(count_t, F.try_variant_get(rating, "$.count", "double")), "count_type"),
     )
-    duplicate_key = v.isNull() & F.col("_from_text") & F.json_object_keys(F.col("element")).isNotNull()
+    duplicate_key = v.isNull() & F.coalesce(F.col("_object_text"), F.lit(False))
     errors = (
         F.when(~F.col("readable"), F.array(F.lit(UNREADABLE)))
         .when(duplicate_key, F.array(F.lit(DUPLICATE_KEY)))

@@ -80,6 +80,24 @@ def test_nan_stays_as_it_came(spark):
     assert feed.valid_records(records).count() == 1
 
 
+def test_only_plain_json_and_bare_nan_are_read(spark):
+    """Made-up bodies that a tolerant reader would take, and strings that look like records."""
+    record = '{"id": 1, "title": "x", "price": 1}'
+    quoted = json.dumps(record)
+    bodies = ["[{'id':1,'title':'x','price':1}]", f"[{record}, Infinity]", f"[{record}, -INF, NaN]", "[{id: 1}]",
+              f'[{quoted}, "a NaN \\"b\\" c", NaN, {record}]', f'[{quoted}, {{"id": 1, "id": 2, "title": "NaN", "price": 1}}, {record}]',
+              '[{"id": 1, "title": NaN, "price": 2, "other": [NaN, "NaN"]}]']
+    rows = feed.assess_records(_responses(spark, bodies)).orderBy("fetch_id", "position").select("fetch_id", "record", "errors").collect()
+    found = {i: [(x.record, list(x.errors)) for x in rows if x.fetch_id == i] for i in range(len(bodies))}
+    for i in range(4):
+        assert found[i] == [(bodies[i], ["unreadable"])]
+    squeezed = lambda i: [("".join(x.split()), y) for x, y in found[i]]
+    plain = "".join(record.split())
+    assert squeezed(4) == [("".join(quoted.split()), ["not_object"]), ('"aNaN\\"b\\"c"', ["not_object"]), ("NaN", ["not_object"]), (plain, [])]
+    assert squeezed(5) == [("".join(quoted.split()), ["not_object"]), ('{"id":1,"id":2,"title":"NaN","price":1}', ["duplicate_key"]), (plain, [])]
+    assert squeezed(6) == [('{"id":1,"title":NaN,"price":2,"other":[NaN,"NaN"]}', ["title_type"])]
+
+
 def test_numbers_are_rounded_once_and_never_lost(spark):
     def record(price="1", rating="{}"):
         return f'[{{"id": 1, "title": "t", "price": {price}, "rating": {rating}}}]'

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.time import recency_cutoff
+from shelfcast.functions.time import ntz_literal, recency_cutoff
+from shelfcast.operators.catalogue import classify_status
 from shelfcast.schema import ACTIVITY_DAYS, SNAPSHOT_COLUMNS
 
 VERSION_COLUMNS = ["price", "title", "category", "description", "image"]
@@ -35,7 +36,7 @@ def with_neighbour(df: DataFrame, keys: list[str], time: str, values: list[str],
     )
 
 
-def _loads(history: DataFrame, columns: list[str]) -> DataFrame:
+def newest_of_load(history: DataFrame, columns: list[str]) -> DataFrame:
     """One row per product and load time: the row synced last, on a tie the greatest by ``columns``."""
     newest = F.max(F.struct("_synched", *columns)).alias("_row")
     timed = history.where(F.col("loaded_at").isNotNull()).groupBy(F.col("id").alias("product_id"), "loaded_at").agg(newest)
@@ -44,7 +45,7 @@ def _loads(history: DataFrame, columns: list[str]) -> DataFrame:
 
 def price_change_events(history: DataFrame) -> DataFrame:
     """Every load of a product whose price differs from that of its load before, with both prices and times."""
-    loads = with_neighbour(_loads(history, ["price"]), ["product_id"], "loaded_at", ["loaded_at", "price"], "_old")
+    loads = with_neighbour(newest_of_load(history, ["price"]), ["product_id"], "loaded_at", ["loaded_at", "price"], "_old")
     return loads.where(F.col("_old").isNotNull() & ~F.col("price").eqNullSafe(F.col("_old.price"))).select(
         "product_id", F.col("_old.loaded_at").alias("old_loaded_at"), F.col("loaded_at").alias("new_loaded_at"),
         F.col("_old.price").alias("old_price"), F.col("price").alias("new_price"))
@@ -52,7 +53,7 @@ def price_change_events(history: DataFrame) -> DataFrame:
 
 def product_versions(history: DataFrame) -> DataFrame:
     """Runs of a product's loads with the same price and texts, each valid until the next one begins."""
-    loads = _loads(history, VERSION_COLUMNS).withColumn("_state", F.struct(*VERSION_COLUMNS))
+    loads = newest_of_load(history, VERSION_COLUMNS).withColumn("_state", F.struct(*VERSION_COLUMNS))
     loads = with_neighbour(loads, ["product_id"], "loaded_at", ["_state"], "_old")
     first = loads.where(F.col("_old").isNull() | ~F.col("_state").eqNullSafe(F.col("_old._state")))
     first = with_neighbour(first.drop("_old", "_state"), ["product_id"], "loaded_at", ["loaded_at"], "_next", later=True)
@@ -109,3 +110,29 @@ def history_growth(decisions: DataFrame, existing_rows: DataFrame) -> DataFrame:
     within = F.sum("loaded").over(Window.partitionBy("_day").orderBy("landed_at", "fetch_id"))
     return loads.withColumn("_within", within).join(days, "_day").join(F.broadcast(existing_rows)).select(
         "fetch_id", "landed_at", "loaded", (F.col("rows") + F.col("_before") + F.col("_within")).cast("bigint").alias("total_rows"))
+
+
+def sale_periods(history: DataFrame, days: int = ACTIVITY_DAYS) -> DataFrame:
+    """Unbroken runs of days on which a product was on sale: its load days and the ``days`` days after each."""
+    loaded = history.where(F.col("loaded_at").isNotNull()).select(
+        F.col("id").alias("product_id"), F.col("loaded_at").cast("date").alias("day")).distinct()
+    order = Window.partitionBy("product_id").orderBy("day")
+    begins = F.coalesce(F.datediff("day", F.lag("day").over(order)) > days + 1, F.lit(True))
+    runs = loaded.withColumn("_begins", begins.cast("int")).withColumn("_run", F.sum("_begins").over(order))
+    return runs.groupBy("product_id", "_run").agg(
+        F.min("day").alias("active_from"), F.date_add(F.max("day"), days).alias("active_until"), F.count("*").alias("load_days")).drop("_run")
+
+
+def in_loads(start: dt.datetime, end: dt.datetime) -> Column:
+    """Whether a history row was loaded from ``start`` on and before ``end``; false without a load time."""
+    return F.coalesce((F.col("loaded_at") >= ntz_literal(start)) & (F.col("loaded_at") < ntz_literal(end)), F.lit(False))
+
+
+def withdrawal_effects(history: DataFrame, withdrawn: Column, as_of: str | dt.date, days: int = ACTIVITY_DAYS) -> DataFrame:
+    """Per product with a ``withdrawn`` row: their number, and its last sighting and sale status with and without them."""
+    products = history.groupBy(F.col("id").alias("product_id")).agg(
+        F.count_if(withdrawn).alias("withdrawn"), F.count_if(~withdrawn).alias("_rest"), F.max("loaded_at").alias("last_seen_before"),
+        F.max(F.when(~withdrawn, F.col("loaded_at"))).alias("last_seen_after"))
+    return products.where(F.col("withdrawn") > 0).select(
+        "product_id", "withdrawn", "last_seen_before", "last_seen_after", classify_status(F.col("last_seen_before"), as_of, days).alias("status_before"),
+        F.when(F.col("_rest") > 0, classify_status(F.col("last_seen_after"), as_of, days)).alias("status_after"))

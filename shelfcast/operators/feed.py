@@ -17,7 +17,7 @@ rate rounded to cents reaches its stored limit, or a count is too large to store
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import json_rules as J
@@ -167,29 +167,34 @@ def assess_records(responses: DataFrame) -> DataFrame:
     )
 
 
+def _is_valid() -> Column:
+    return F.col("present") & (F.size("errors") == 0)
+
+
+def _own_faults() -> list[tuple[Column, str]]:
+    """What in a valid record rejects its whole response, besides an id that another one has."""
+    return [
+        (F.col("has_count") & F.col("rating_count").try_cast("int").isNull(), COUNT_OVERFLOW),
+        (F.col("title") == "", EMPTY_TITLE),
+        (F.coalesce(F.abs(F.col("price_cents")) >= PRICE_LIMIT, F.lit(True)), PRICE_OVERFLOW),
+        (F.col("rating_rate").isNotNull() & F.coalesce(F.abs(F.col("rate_cents")) >= RATE_LIMIT, F.lit(True)), RATE_OVERFLOW),
+    ]
+
+
 def decide_responses(records: DataFrame) -> DataFrame:
     """Per response: records fetched, valid records, rejection reasons, acceptance and outcome.
 
     A partial aggregation per response; after the de-duplication shuffle the
     records are already partitioned by ``fetch_id``, so it needs no shuffle of its own.
     """
-    valid = F.col("present") & (F.size("errors") == 0)
+    valid, faults = _is_valid(), _own_faults()
     per_response = records.groupBy(*_RESPONSE_COLUMNS, "readable").agg(
         F.count_if(F.col("present")).alias("fetched"),
         F.count_if(valid).alias("valid_records"),
         F.size(F.collect_set(F.when(valid, F.col("id")))).alias("_ids"),
-        F.bool_or(valid & (F.col("title") == "")).alias("_empty_title"),
-        F.bool_or(valid & F.coalesce(F.abs(F.col("price_cents")) >= PRICE_LIMIT, F.lit(True))).alias("_price_overflow"),
-        F.bool_or(valid & F.col("rating_rate").isNotNull() & F.coalesce(F.abs(F.col("rate_cents")) >= RATE_LIMIT, F.lit(True))).alias("_rate_overflow"),
-        F.bool_or(valid & F.col("has_count") & F.col("rating_count").try_cast("int").isNull()).alias("_count_overflow"),
-    )
-    reasons = J.code_list(
-        (F.col("_ids") < F.col("valid_records"), DUPLICATE_ID),
-        (F.col("_empty_title"), EMPTY_TITLE),
-        (F.col("_price_overflow"), PRICE_OVERFLOW),
-        (F.col("_rate_overflow"), RATE_OVERFLOW),
-        (F.col("_count_overflow"), COUNT_OVERFLOW),
+        *[F.bool_or(valid & condition).alias(f"_{code}") for condition, code in faults],
     )
+    reasons = J.code_list((F.col("_ids") < F.col("valid_records"), DUPLICATE_ID), *[(F.col(f"_{code}"), code) for _, code in faults])
     accepted = (F.col("valid_records") > 0) & (F.size("reasons") == 0)
     outcome = (
         F.when(F.col("status_code") != OK_STATUS, F.lit("http_error"))
@@ -203,7 +208,7 @@ def decide_responses(records: DataFrame) -> DataFrame:
         per_response.withColumn("reasons", reasons)
         .withColumn("accepted", accepted)
         .withColumn("outcome", outcome)
-        .drop("_ids", "_empty_title", "_price_overflow", "_rate_overflow", "_count_overflow")
+        .drop("_ids", *[f"_{code}" for _, code in faults])
     )
 
 
@@ -276,14 +281,22 @@ def fetch_outcomes(decisions: DataFrame) -> DataFrame:
 def accepted_rows(records: DataFrame, decisions: DataFrame) -> DataFrame:
     """The history rows of accepted responses: typed, cents-rounded, empty strings as null."""
     accepted = decisions.where("accepted").select("fetch_id")
-    fields = ["fetch_id", "fetched_at", "id", "title", "price_cents", "category", "description", "image",
-              "rate_cents", "rating_count"]
-    rows = _records_where(records, F.size("errors") == 0, *fields).join(accepted, "fetch_id", "left_semi")
+    rows = _records_where(records, F.size("errors") == 0, *_HISTORY_FIELDS).join(accepted, "fetch_id", "left_semi")
+    return _history_rows(rows).select(*SNAPSHOT_COLUMNS)
+
+
+_HISTORY_FIELDS = ["fetch_id", "fetched_at", "id", "title", "price_cents", "category", "description", "image",
+                   "rate_cents", "rating_count"]
+
+
+def _history_rows(rows: DataFrame) -> DataFrame:
+    """Valid records as history rows, with their ``fetch_id``."""
 
     def text(c: str) -> Column:
         return F.when(F.col(c) != "", F.col(c))
 
     return rows.select(
+        "fetch_id",
         "id",
         text("title").alias("title"),
         F.col("price_cents").cast("decimal(10,2)").alias("price"),
@@ -293,4 +306,19 @@ def accepted_rows(records: DataFrame, decisions: DataFrame) -> DataFrame:
         F.col("rate_cents").cast("decimal(5,2)").alias("rating_rate"),
         F.col("rating_count").cast("int").alias("rating_count"),
         truncate_to_second(F.col("fetched_at")).alias("loaded_at"),
-    ).select(*SNAPSHOT_COLUMNS)
+    )
+
+
+def rejected_records(records: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The valid records of responses that were rejected whole, with the ``reasons`` that each of them gives itself."""
+    rejected = decisions.where((F.col("valid_records") > 0) & ~F.col("accepted")).select("fetch_id")
+    faulty = _own_faults()
+    fields = list(dict.fromkeys([*_HISTORY_FIELDS, "position", "record", "price", "rating_rate", "has_count"]))
+    rows = _records_where(records, F.size("errors") == 0, *fields).join(rejected, "fetch_id", "left_semi")
+    same_id = F.count("*").over(Window.partitionBy("fetch_id", "id")) > 1
+    return rows.withColumn("_same_id", same_id).withColumn("reasons", J.code_list((F.col("_same_id"), DUPLICATE_ID), *faulty)).drop("_same_id")
+
+
+def recovered_rows(rejected: DataFrame) -> DataFrame:
+    """History rows, with their ``fetch_id``, of the rejected records that are not at fault."""
+    return _history_rows(rejected.where(F.size("reasons") == 0))

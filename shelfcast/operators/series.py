@@ -6,10 +6,14 @@ same-day prices such as 10.00, 10.00 and 10.01 give exactly 30.01 / 3.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.json_rules import code_list
 from shelfcast.functions.time import to_day
+from shelfcast.operators.catalogue import classify_status
 from shelfcast.schema import ACTIVE, MIN_OBSERVATIONS
 
 
@@ -87,6 +91,21 @@ def series_for_requests(requests: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
+def missing_forecast_reasons(requests: DataFrame, staged: DataFrame, as_of: str | dt.date, min_rows: int = MIN_OBSERVATIONS) -> DataFrame:
+    """Requested products that can't be forecast, how often they were asked for, and all reasons."""
+    asked = requests.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.count("*").alias("requests"))
+    priced = F.col("price") > 0
+    days = staged.join(asked, "product_id", "left_semi").groupBy("product_id", to_day(F.col("loaded_at")).alias("ds")).agg(
+        F.max("loaded_at").alias("seen"), F.count_if(priced).alias("priced"))
+    products = days.groupBy("product_id").agg(
+        F.max("seen").alias("seen"), F.sum("priced").alias("priced"), F.count_if((F.col("priced") > 0) & F.col("ds").isNotNull()).alias("days"))
+    loaded = F.col("priced").isNotNull()
+    reasons = code_list(
+        (~loaded, "never_loaded"), (loaded & (classify_status(F.col("seen"), as_of) != ACTIVE), "out_of_sale"),
+        (F.col("days") < 2, "too_few_days"), (F.col("priced") < min_rows, "too_few_prices"))
+    return asked.join(products, "product_id", "left").select("product_id", "requests", reasons.alias("reasons")).where(F.size("reasons") > 0)
+
+
 def category_trend_estimate(staged: DataFrame) -> DataFrame:
     """Each category's yearly relative price change, estimated from the history itself.
 

@@ -28,6 +28,12 @@ def _staged(spark: SparkSession, root: str) -> DataFrame:
     return catalogue.stage_products(read_table(spark, root, "product_history"))
 
 
+def _requested(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The look-up requests, and the staged history of the products that they name."""
+    requests = read_table(spark, root, "lookup_requests")
+    return requests, _staged(spark, root).join(requests.select("product_id"), "product_id", "left_semi")
+
+
 def _warehouse(spark: SparkSession, root: str, work_dir: str | None) -> Warehouse:
     return Warehouse(spark, job_dir(spark, "catalogue", root, work_dir))
 
@@ -83,8 +89,8 @@ def publish_catalogue(spark: SparkSession, history: DataFrame, target: str, as_o
 
 def product_lookup(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Answer each look-up request with the product's latest row and status."""
-    latest = catalogue.latest_products(_staged(spark, root), as_of=as_of)
-    return catalogue.lookup_latest(read_table(spark, root, "lookup_requests"), latest)
+    requests, staged = _requested(spark, root)
+    return catalogue.lookup_latest(requests, catalogue.latest_products(staged, as_of=as_of))
 
 
 def newly_out_of_sale(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, previous=DEFAULT_PREVIOUS) -> DataFrame:
@@ -134,9 +140,14 @@ def thin_series_products(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
 
 def series_lookup(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The forecast-input series of each requested product, by request and day."""
-    staged = _staged(spark, root)
+    requests, staged = _requested(spark, root)
     daily = series.forecast_input(series.positive_observations(staged), catalogue.sale_status(staged, as_of))
-    return series.series_for_requests(read_table(spark, root, "lookup_requests"), daily)
+    return series.series_for_requests(requests, daily)
+
+
+def missing_forecast_reasons(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Why requested products get no forecast: never loaded, out of sale or too little history."""
+    return series.missing_forecast_reasons(*_requested(spark, root), as_of)
 
 
 def history_null_audit(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -249,6 +260,19 @@ SELECT id AS product_id, title, price, category, description, image, rating_rate
 FROM product_history
 """
 
+MISSING_FORECAST_REASONS_SQL = """
+WITH asked AS (SELECT product_id, COUNT(*) AS requests FROM lookup_requests WHERE product_id IS NOT NULL GROUP BY product_id),
+products AS (
+    SELECT id, MAX(loaded_at) AS seen, COUNT(*) FILTER (price > 0) AS priced, COUNT(DISTINCT CAST(loaded_at AS DATE)) FILTER (price > 0) AS days
+    FROM product_history GROUP BY id),
+reasoned AS (
+    SELECT product_id, requests, CASE WHEN id IS NULL THEN ['never_loaded'] ELSE LIST_FILTER([
+        CASE WHEN seen >= TIMESTAMP '2025-12-01' THEN NULL ELSE 'out_of_sale' END,
+        CASE WHEN days < 2 THEN 'too_few_days' END, CASE WHEN priced < 30 THEN 'too_few_prices' END], x -> x IS NOT NULL) END AS reasons
+    FROM asked LEFT JOIN products ON id = product_id)
+SELECT * FROM reasoned WHERE LEN(reasons) > 0
+"""
+
 PRODUCT_LOOKUP_SQL = f"""
 SELECT r.request_id, l.* FROM lookup_requests r JOIN ({LATEST_PRODUCTS_SQL}) l ON r.product_id = l.product_id
 """

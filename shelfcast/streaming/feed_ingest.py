@@ -33,6 +33,7 @@ from shelfcast.streaming.common import (
     write_batch,
 )
 
+RECOVERED_SCHEMA = T.StructType([T.StructField("fetch_id", T.LongType()), *HISTORY_SCHEMA.fields])
 LOG_SCHEMA = "fetch_id bigint, fetched_at timestamp_ntz, fetched bigint, valid bigint, loaded bigint, outcome string"
 
 
@@ -56,6 +57,33 @@ def ingest_responses(responses: DataFrame, target: str) -> None:
         records.unpersist()
 
 
+def recover_rejected(responses: DataFrame, target: str) -> None:
+    """Load what is usable from responses that were rejected whole, each once.
+
+    Records at fault go to ``<target>/quarantine`` with their text and reasons; the others are appended to ``<target>/history``,
+    with ``_synched`` set at insertion and the ``fetch_id`` that they came with. The log is written last, as by the ingest.
+    """
+    spark = responses.sparkSession
+    ensure_table(spark, f"{target}/history", RECOVERED_SCHEMA)
+    ensure_table(spark, f"{target}/load_log", "fetch_id bigint")
+    batch = new_batch()
+    records = feed.assess_records(feed.unique_responses(not_logged(responses, "fetch_id", target)))
+    rejected = feed.rejected_records(records, feed.decide_responses(records)).persist()
+    try:
+        write_batch(feed.recovered_rows(rejected).withColumn("_synched", F.localtimestamp()), f"{target}/history", batch)
+        faulty = rejected.where(F.size("reasons") > 0).select("fetch_id", "position", "record", "reasons")
+        write_batch(faulty, f"{target}/quarantine", batch, (), "json")
+        write_batch(rejected.select("fetch_id").distinct(), f"{target}/load_log", batch)
+    finally:
+        rejected.unpersist()
+
+
+def read_recovered(spark: SparkSession, target: str) -> DataFrame:
+    """The rows appended by recoveries at ``target``, with their ``fetch_id``."""
+    schema = T.StructType([*RECOVERED_SCHEMA.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    return logged_batches(spark, spark.read.schema(schema).parquet(f"{target}/history"), target).drop(BATCH_COLUMN)
+
+
 def ingest_feed(
     spark: SparkSession,
     source: str,

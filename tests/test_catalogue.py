@@ -36,6 +36,7 @@ CASES = [
     ("daily_mean_prices", jobs.daily_mean_prices, jobs.DAILY_MEAN_PRICES_SQL),
     ("thin_series_products", jobs.thin_series_products, jobs.THIN_SERIES_PRODUCTS_SQL),
     ("series_lookup", jobs.series_lookup, jobs.SERIES_LOOKUP_SQL),
+    ("missing_forecast_reasons", jobs.missing_forecast_reasons, jobs.MISSING_FORECAST_REASONS_SQL),
     ("history_null_audit", jobs.history_null_audit, jobs.HISTORY_NULL_AUDIT_SQL),
     ("status_value_audit", jobs.status_value_audit, jobs.STATUS_VALUE_AUDIT_SQL),
     ("duplicate_history_rows", jobs.duplicate_history_rows, jobs.DUPLICATE_HISTORY_ROWS_SQL),

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
+from decimal import Decimal
+
 import pytest
 
-from shelfcast.operators import audits
+from shelfcast.operators import audits, prices
 from shelfcast.plans import changes, feed
+from shelfcast.sources.versioned import read_current
 
 from .conftest import assert_same_rows
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["price_change_events", "product_versions", "deduplicated_history", "snapshot_changes"])
+@pytest.mark.parametrize("name", ["price_change_events", "product_versions", "deduplicated_history", "snapshot_changes",
+                                  "sale_periods", "price_cut_check", "category_price_index", "withdraw_loads"])
 def test_equals_sql(spark, data_root, tmp_path, name, tables):
     root = f"{data_root}/{tables}"
-    work = {"work_dir": str(tmp_path)} if name == "deduplicated_history" else {}
+    work = {"work_dir": str(tmp_path)} if name in ("deduplicated_history", "withdraw_loads") else {}
     found = getattr(changes, name)(spark, root, **work)
     assert_same_rows(found, root, getattr(changes, f"{name.upper()}_SQL"), ["product_history", "catalog_snapshot"])
-    if work:
+    if name == "deduplicated_history":
         assert audits.duplicate_rows(found).count() == 0
 
 
@@ -38,6 +44,38 @@ def test_growth_and_gaps(spark, odd):
             assert row.longest_gap_seconds == int(times.diff().max().total_seconds())
 
 
+def _history(spark, rows):
+    """History rows of invented products: (id, load time, price)."""
+    from shelfcast.schema import HISTORY_SCHEMA
+
+    return spark.createDataFrame(
+        [(i, "t", Decimal(price), "c", None, None, None, None, at, at) for i, at, price in rows], HISTORY_SCHEMA)
+
+
+def test_cuts_look_back_over_silent_months(spark):
+    """The price that held when the 30 days began may come from a load long before."""
+    start = dt.datetime(2025, 1, 5, 8)
+    days = [(0, 10), (1, 12), (2, 11), (130, 13), (160, 10.5), (160.5, 12), (190.5, 11.5), (191, 9)]
+    rows = [(1, start + dt.timedelta(days=x), str(price)) for x, price in days]
+    loads = {at: Decimal(price) for _, at, price in rows}
+    found = {x.cut_at: x for x in prices.price_cuts(_history(spark, [*rows, *rows, (1, start, "-3")])).collect()}
+    expected = {}
+    for before, at in zip(list(loads), list(loads)[1:]):
+        if loads[at] < loads[before]:
+            since = max((x for x in loads if x <= at - dt.timedelta(days=30)), default=start)
+            expected[at] = min(price for x, price in loads.items() if since <= x < at)
+    assert {at: x.lowest_price for at, x in found.items()} == expected
+    assert all(x.genuine == (x.new_price < x.lowest_price) for x in found.values())
+
+
+def test_withdrawn_and_remaining_rows_are_the_history(spark, odd, tmp_path):
+    changes.withdraw_loads(spark, odd, work_dir=str(tmp_path))
+    parts = [read_current(spark, x) for x in sorted(glob.glob(f"{tmp_path}/withdraw_loads/*/[hw]*"))]
+    history = spark.read.schema(parts[0].schema).parquet(f"{odd}/product_history.parquet")
+    assert parts[0].unionByName(parts[1]).exceptAll(history).count() == 0
+    assert sum(x.count() for x in parts) == history.count()
+
+
 def test_second_run_loads_nothing(spark, odd, tmp_path):
     first = changes.load_and_transform(spark, odd, work_dir=str(tmp_path)).collect()
     assert changes.load_and_transform(spark, odd, work_dir=str(tmp_path)).collect() == first

@@ -307,3 +307,30 @@ def test_continuous_ingest_with_processing_time_trigger(spark, sf001, tmp_path):
     expected = jobs.accepted_history_rows(spark, sf001)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_rejected_responses_give_back_what_is_usable(spark, tmp_path):
+    """Made-up responses: one has a record at fault of each kind, one is accepted, one has only records at fault."""
+    record = '{{"id": {}, "title": "{}", "price": {}, "rating": {{"rate": {}, "count": {}}}}}'.format
+    bodies = ["[" + ",".join([record(1, "a", 1.005, 2, 3), record(2, "", 1, 1, 1), record(3, "c", 1e8, 1, 1), record(4, "d", 1, 1000, 1),
+                              record(5, "e", 1, 1, 2**31), record(6, "f", 1, 1, 1), record("6.0", "g", 2, 1, 1), '{"id": 7}']) + "]",
+              f"[{record(1, 'a', 1, 2, 3)}]", f"[{record(1, '', 1, 2, 3)}]"]
+    target = str(tmp_path / "recovered")
+    for _ in range(2):
+        feed_ingest.recover_rejected(_responses(spark, bodies).union(_responses(spark, bodies)), target)
+    rows = feed_ingest.read_recovered(spark, target).collect()
+    assert [(x.fetch_id, x.id, x.title, str(x.price), x.rating_count) for x in rows] == [(0, 1, "a", "1.01", 3)]
+    assert rows[0]._synched is not None
+    aside = spark.read.json(f"{target}/quarantine").collect()
+    assert {(x.fetch_id, x.position): x.reasons for x in aside} == {
+        (0, 1): ["empty_title"], (0, 2): ["price_overflow"], (0, 3): ["rate_overflow"], (0, 4): ["count_overflow"],
+        (0, 5): ["duplicate_id"], (0, 6): ["duplicate_id"], (2, 0): ["empty_title"]}
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_each_valid_record_is_accepted_recovered_or_at_fault(spark, data_root, tables):
+    records = feed.assess_records(feed.unique_responses(spark.read.parquet(f"{data_root}/{tables}/feed_responses.parquet")))
+    decisions = feed.decide_responses(records)
+    rejected = feed.rejected_records(records, decisions)
+    assert feed.valid_records(records).count() == feed.accepted_rows(records, decisions).count() + rejected.count()
+    assert feed.recovered_rows(rejected).groupBy("fetch_id", "id").count().where("count > 1").count() == 0

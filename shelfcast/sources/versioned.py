@@ -21,8 +21,14 @@ def _filesystem(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def committed_versions(spark: SparkSession, base: str) -> list[int]:
-    """Version numbers under ``base`` whose write committed, ascending."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    fs, hpath = _filesystem(spark, path)
+    return fs.exists(hpath)
+
+
+def committed_versions(spark: SparkSession, base: str, after: int = -1) -> list[int]:
+    """Version numbers above ``after`` under ``base`` whose write committed, ascending."""
     fs, hbase = _filesystem(spark, base)
     if not fs.exists(hbase):
         return []
@@ -30,7 +36,7 @@ def committed_versions(spark: SparkSession, base: str) -> list[int]:
     found = []
     for status in fs.listStatus(hbase):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX):
+        if name.startswith(_PREFIX) and int(name[len(_PREFIX):]) > after and status.isDirectory():
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _MARKER)):
                 found.append(int(name[len(_PREFIX):]))
     return sorted(found)

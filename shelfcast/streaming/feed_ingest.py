@@ -23,6 +23,7 @@ from shelfcast.operators import feed
 from shelfcast.schema import FEED_RESPONSES_SCHEMA, HISTORY_SCHEMA, SNAPSHOT_COLUMNS
 from shelfcast.streaming.common import (
     BATCH_COLUMN,
+    RANGE_COLUMN,
     check_unchanged,
     ensure_table,
     logged_batches,
@@ -31,6 +32,7 @@ from shelfcast.streaming.common import (
     read_stream,
     run,
     write_batch,
+    write_log,
 )
 
 RECOVERED_SCHEMA = T.StructType([T.StructField("fetch_id", T.LongType()), *HISTORY_SCHEMA.fields])
@@ -51,7 +53,7 @@ def ingest_responses(responses: DataFrame, target: str) -> None:
         write_batch(feed.quarantine_records(records), f"{target}/quarantine", batch, ("batch_epoch",), "json")
         loaded = F.when(F.col("accepted"), F.col("valid_records")).otherwise(F.lit(0)).cast("bigint")
         log = decisions.select("fetch_id", "fetched_at", "fetched", F.col("valid_records").alias("valid"), loaded.alias("loaded"), "outcome")
-        write_batch(log, f"{target}/load_log", batch)
+        write_log(log, "fetch_id", target, batch)
     finally:
         decisions.unpersist()
         records.unpersist()
@@ -73,7 +75,7 @@ def recover_rejected(responses: DataFrame, target: str) -> None:
         write_batch(feed.recovered_rows(rejected).withColumn("_synched", F.localtimestamp()), f"{target}/history", batch)
         faulty = rejected.where(F.size("reasons") > 0).select("fetch_id", "position", "record", "reasons")
         write_batch(faulty, f"{target}/quarantine", batch, (), "json")
-        write_batch(rejected.select("fetch_id").distinct(), f"{target}/load_log", batch)
+        write_log(rejected.select("fetch_id").distinct(), "fetch_id", target, batch)
     finally:
         rejected.unpersist()
 
@@ -109,7 +111,7 @@ def read_history(spark: SparkSession, target: str) -> DataFrame:
 
 
 def read_load_log(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/load_log")
+    return spark.read.parquet(f"{target}/load_log").drop(RANGE_COLUMN)
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:

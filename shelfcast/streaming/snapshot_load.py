@@ -17,6 +17,7 @@ from shelfcast.operators import snapshots
 from shelfcast.schema import HISTORY_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_ROWS_SCHEMA
 from shelfcast.streaming.common import (
     BATCH_COLUMN,
+    RANGE_COLUMN,
     check_unchanged,
     ensure_table,
     logged_batches,
@@ -25,6 +26,7 @@ from shelfcast.streaming.common import (
     read_stream,
     run,
     write_batch,
+    write_log,
 )
 
 LOG_SCHEMA = "load_id bigint, batch_epoch bigint, lines bigint, accepted boolean, reasons array<string>, loaded bigint"
@@ -43,7 +45,7 @@ def load_lines(lines: DataFrame, target: str) -> None:
         rows = snapshots.accepted_lines(converted, acceptance).select(*SNAPSHOT_COLUMNS)
         write_batch(rows.withColumn("_synched", F.localtimestamp()), f"{target}/history", batch)
         loaded = F.when(F.col("accepted"), F.col("lines")).otherwise(F.lit(0)).cast("bigint")
-        write_batch(acceptance.withColumn("loaded", loaded), f"{target}/load_log", batch)
+        write_log(acceptance.withColumn("loaded", loaded), "load_id", target, batch)
     finally:
         acceptance.unpersist()
         converted.unpersist()
@@ -68,7 +70,7 @@ def read_history(spark: SparkSession, target: str) -> DataFrame:
 
 
 def read_load_log(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/load_log")
+    return spark.read.parquet(f"{target}/load_log").drop(RANGE_COLUMN)
 
 
 def load_snapshot_file(spark: SparkSession, path: str, target: str, load_id: int) -> DataFrame:

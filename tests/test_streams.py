@@ -10,6 +10,7 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
 
 from shelfcast.operators import catalogue as cat
 from shelfcast.operators import series
@@ -18,7 +19,8 @@ from shelfcast.plans import feed as feed_jobs
 from shelfcast.schema import FEED_RESPONSES_SCHEMA
 from shelfcast.streaming import catalogue_streams as cs
 from shelfcast.streaming import feed_ingest
-from shelfcast.streaming.upsert import current, upsert
+from shelfcast.streaming.common import RANGE_KEYS, not_logged
+from shelfcast.streaming.upsert import FANOUT, KEY, current, upsert
 
 from .conftest import rows_of
 
@@ -95,17 +97,15 @@ def test_batch_ingest_reads_a_rewritten_table_in_full(spark, tmp_path):
 
 def test_stopped_batch_is_loaded_once(spark, tmp_path, monkeypatch):
     _responses(spark, 4, f"{tmp_path}/feed_responses.parquet")
-    write = feed_ingest.write_batch
+    write = feed_ingest.write_log
 
-    def stop_before_log(df, path, *args):
-        if path.endswith("load_log"):
-            raise RuntimeError("stopped")
-        write(df, path, *args)
+    def stop(*_):
+        raise RuntimeError("stopped")
 
-    monkeypatch.setattr(feed_ingest, "write_batch", stop_before_log)
+    monkeypatch.setattr(feed_ingest, "write_log", stop)
     with pytest.raises(RuntimeError):
         feed_jobs.ingest_feed(spark, str(tmp_path), str(tmp_path / "work"))
-    monkeypatch.setattr(feed_ingest, "write_batch", write)
+    monkeypatch.setattr(feed_ingest, "write_log", write)
     assert feed_jobs.ingest_feed(spark, str(tmp_path), str(tmp_path / "work")).count() == 4
 
 
@@ -123,17 +123,37 @@ def test_streams_take_old_files_and_refuse_changed_ones(spark, tmp_path):
         feed_ingest.ingest_feed(spark, str(landing), target)
 
 
-def test_upsert_writes_only_touched_parts(spark, tmp_path):
-    base = str(tmp_path / "table")
-    schema = spark.createDataFrame([], "id bigint, n bigint").schema
-    upsert(spark, spark.range(500).selectExpr("id", "1L as n"), ["id"], base, 0)
-    before = {x: x.stat().st_mtime_ns for x in (tmp_path / "table").rglob("*.parquet")}
-    upsert(spark, spark.createDataFrame([(7, 2), (900, 3)], schema), ["id"], base, 1)
-    upsert(spark, spark.createDataFrame([(7, 9)], schema), ["id"], base, 1)  # a replay changes nothing
-    found = {x.id: x.n for x in current(spark, base, schema).collect()}
-    assert found == {i: 1 for i in range(500)} | {7: 2, 900: 3}
-    assert before == {x: x.stat().st_mtime_ns for x in before}
-    assert len(list((tmp_path / "table" / "version=1").glob("_bucket=*"))) <= 2
+def test_upserts_write_only_what_changes(spark, tmp_path):
+    """Over 70 batches, no file is changed later, replays do nothing, and readers meet a few versions only."""
+    base, table = str(tmp_path / "table"), tmp_path / "table"
+    schema = T.StructType([T.StructField("id", T.LongType(), metadata=KEY), T.StructField("n", T.LongType())])
+    assert current(spark, base, schema).count() == 0
+    upsert(spark, spark.range(500).selectExpr("id", "1L as n"), schema, base, 0)
+    expected, times = {i: 1 for i in range(500)}, {}
+    for batch in range(1, 70):
+        rows = [(batch % 7, batch), (1000 + batch, 3)]
+        expected |= dict(rows)
+        for n in (rows, [(7, 999)]):  # the second is a replay
+            upsert(spark, spark.createDataFrame(n, schema).coalesce(1), schema, base, batch)
+        assert sum(pq.read_metadata(x).num_rows for x in (table / "level=0" / f"version={batch}").glob("*.parquet")) == 2
+        files = {x: x.stat().st_mtime_ns for x in table.rglob("*.parquet")}
+        assert times.items() <= files.items()
+        times = files
+    assert {x.id: x.n for x in current(spark, base, schema).collect()} == expected
+    assert len(current(spark, base, schema).inputFiles()) < 3 * FANOUT
+
+
+def test_ingest_reads_only_its_part_of_the_log(spark, tmp_path):
+    target, landing = str(tmp_path / "t"), tmp_path / "landing"
+    landing.mkdir()
+    for i, first in enumerate((0, 5 * RANGE_KEYS, 3)):
+        _responses(spark, 4, f"{landing}/{i}.parquet", first)
+        rows = spark.read.parquet(f"{landing}/{i}.parquet")
+        if i:
+            plan = not_logged(rows, "fetch_id", target)._jdf.queryExecution().executedPlan().toString()
+            assert f"(key_range#" in plan and f"= {first // RANGE_KEYS})" in plan.split("PartitionFilters: ")[-1].split("PushedFilters")[0]
+        feed_ingest.ingest_responses(rows, target)
+    assert feed_ingest.read_history(spark, target).count() == 11
 
 
 def test_counts_add_up_over_runs(spark, tmp_path):

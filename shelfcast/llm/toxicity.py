@@ -30,8 +30,8 @@ BUCKETS = 1 << 20
 BEGINNINGS = (2, 3, 4, 5, 6, 7, 8, 9, 10, 12)
 #: Documents that a beginning's own prior is worth, and what every word of a passage costs.
 PRIOR, WORD_COST = 8.0, 2.0
-#: Labelled documents that the distribution of chance passages and the probabilities are fitted on.
-FITTED_ROWS = 20_000
+#: Labelled documents that are learned from, and those of them that the distribution of chance passages and the probabilities are fitted on.
+LEARNED_ROWS, FITTED_ROWS = 100_000, 20_000
 #: Words whose log-odds a task remembers, and words of texts that it looks up at a time.
 REMEMBERED_WORDS, SLICE_WORDS = 200_000, 100_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -219,18 +219,21 @@ class ToxicityModel:
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-        fitted_rows: int = FITTED_ROWS) -> ToxicityModel:
-    """Learn from the documents that ``labels`` has with a label of 0 or 1.
+        learned_rows: int = LEARNED_ROWS, fitted_rows: int = FITTED_ROWS) -> ToxicityModel:
+    """Learn from documents that ``labels`` has with a label of 0 or 1.
 
-    Word odds use all of them. Chance passages and probabilities are fitted on about ``fitted_rows``, each scored
+    Word odds use ``learned_rows`` of them at most, picked by a hash of their ids, so that their labels fit in every task
+    and no text has to travel. Chance passages and probabilities are fitted on ``fitted_rows`` of these, each scored
     by the odds that the other documents give. Other labels, null ones and those of unknown documents are ignored.
     """
-    marked = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).cast("int").alias("toxic"))
-    labelled = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(marked, "_id")
+    marked = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(
+        F.max(label_col).cast("int").alias("toxic"))
+    marked = stored(marked.orderBy(F.xxhash64("_id"), "_id").limit(learned_rows), "labelled")
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
+    labelled = texts.join(F.broadcast(marked), "_id")  # at most learned_rows
+    few = marked.orderBy(F.xxhash64("_id", F.lit(3)), "_id").limit(fitted_rows)
     odds = _word_odds(labelled)
-    part = min(1.0, fitted_rows / max(marked.count(), 1))
-    some = labelled.where(F.pmod(F.xxhash64("_id", F.lit(3)), F.lit(1 << 20)) < int(part * (1 << 20)))
-    scored = stored(_left_out(some, odds), "passage-scores")
+    scored = stored(_left_out(texts.join(F.broadcast(few), "_id"), odds), "passage-scores")
     decay, rate = _chance(scored.where("toxic = 0"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,8 +6,8 @@ import functools
 import os
 import re
 
-#: Words whose ids a worker remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 600_000
+#: Words of a generation whose ids a worker remembers. When one is full, the one before is forgotten, but for words that come up again.
+REMEMBERED_WORDS = 350_000
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
@@ -33,6 +33,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(file)
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.checked = False
 
     def whole(self, text: str) -> bytes:
@@ -49,10 +50,14 @@ class Encoder:
             rest = [x[1:] for x in rest]
         else:
             first, *rest = text.split(" ")
+        if len(self.known) > REMEMBERED_WORDS:
+            self.older, self.known = self.known, {}
         known = self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        if new := list(set(rest).difference(known)):
+        new = set(rest).difference(known)
+        if again := new.intersection(self.older):
+            known.update(zip(again, map(self.older.__getitem__, again)))
+            new -= again
+        if new := list(new):
             found = self.tokenizer.encode_batch_fast([f" {x}" for x in new], add_special_tokens=False)
             known.update(zip(new, [_packed(x.ids) for x in found]))
         ids = (self.whole(first) if first else b"") + b"".join(map(known.__getitem__, rest))

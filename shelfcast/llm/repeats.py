@@ -35,7 +35,9 @@ BATCH_WORDS = 2_000_000
 COMMON_ROWS, COUNTED = 20_000, 1 / 64
 _LAST = np.iinfo(np.int64).max
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_SUFFIXES = "prefix long, doc long, start int, known int, nodes binary"
+#: Bytes of a passage's hash that are sent. It is compared only below an equal prefix of 64 bits, which at most ``COMMON_ROWS`` rows or so have.
+_NODE = 6
+_SUFFIXES = "prefix long, doc long, place long, nodes binary"
 
 
 def _rolling(hashes: np.ndarray, words: int) -> np.ndarray:
@@ -58,7 +60,8 @@ def _first_of_equal(keys: np.ndarray) -> np.ndarray:
 def _suffix_rows(docs: list[int], words: list[np.ndarray], min_words: int, common: np.ndarray) -> pa.RecordBatch:
     """Rows for runs of passages with a common prefix, from the word hashes of documents in ascending order.
 
-    ``start`` is the first passage of the run, ``known`` has a bit for each passage that a smaller document of this batch has, and ``nodes`` a 64-bit hash for each passage.
+    ``place`` holds the first passage of the run in its upper half, and in the lower one a bit for each passage that a smaller document
+    of this batch has. ``nodes`` has a hash for each passage.
     """
     n = np.array([len(x) for x in words])
     hashes, begin = np.concatenate(words), np.cumsum(n) - n
@@ -83,13 +86,12 @@ def _suffix_rows(docs: list[int], words: list[np.ndarray], min_words: int, commo
     alone = (ids[owner[run]].astype(np.uint64) * _ODD) ^ (place[run].astype(np.uint64) * _ODD >> np.uint64(7))
     dealt = np.where(done, alone, np.where(spread[run], passages[run], prefixes[at[run]]))
     sent = np.repeat(~done, size)
-    ends = np.cumsum(np.where(done, 0, size * 8))
+    ends = np.cumsum(np.where(done, 0, size * _NODE))
     nodes = pa.Array.from_buffers(pa.binary(), len(run), [None, pa.py_buffer(np.r_[0, ends].astype(np.int32).tobytes()),
-                                                          pa.py_buffer(passages[sent].tobytes())])
+                                                          pa.py_buffer(passages[sent].view(np.uint8).reshape(-1, 8)[:, :_NODE].tobytes())])
     return pa.RecordBatch.from_arrays([
         pa.array(dealt.view(np.int64)), pa.array(ids[owner[run]]),
-        pa.array((place[run] - begin[owner[run]]).astype(np.int32)),
-        pa.array(bits.astype(np.int32)), nodes], ["prefix", "doc", "start", "known", "nodes"])
+        pa.array((place[run] - begin[owner[run]]) << 32 | bits), nodes], ["prefix", "doc", "place", "nodes"])
 
 
 def _common_prefixes(docs: DataFrame, min_words: int) -> np.ndarray:
@@ -126,13 +128,16 @@ def _repeated(suffixes: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, _ in whole_groups(batches, ["prefix"]):
-            doc, known = table["doc"].to_numpy(), table["known"].to_numpy().astype(np.int64)
+            doc, place = table["doc"].to_numpy(), table["place"].to_numpy()
+            start, known = place >> 32, place & 0xFFFFFFFF
             nodes = table["nodes"].combine_chunks()
             nodes = nodes.chunk(0) if isinstance(nodes, pa.ChunkedArray) else nodes
-            size = np.array(pa.compute.binary_length(nodes)) // 8
+            size = np.array(pa.compute.binary_length(nodes)) // _NODE
             row = np.repeat(np.arange(len(doc)), size)
             nth = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
-            hashes = np.frombuffer(b"".join(nodes.to_pylist()), np.uint64)
+            hashes = np.zeros((len(row), 8), np.uint8)
+            hashes[:, :_NODE] = np.frombuffer(b"".join(nodes.to_pylist()), np.uint8).reshape(-1, _NODE)
+            hashes = hashes.view(np.uint64).ravel()
             # Equal passages have equal prefixes, and rows of a prefix are in ascending order of documents,
             # so the first leaf of a node is that of the smallest one.
             first = _first_of_equal(hashes)
@@ -140,7 +145,7 @@ def _repeated(suffixes: DataFrame) -> DataFrame:
             np.bitwise_or.at(known, row[late], np.int64(1) << nth[late])
             some = known != 0
             yield pa.RecordBatch.from_arrays([
-                pa.array(doc[some]), pa.array(table["start"].to_numpy()[some]), pa.array(known[some].astype(np.int32))],
+                pa.array(doc[some]), pa.array(start[some].astype(np.int32)), pa.array(known[some].astype(np.int32))],
                 ["doc", "start", "passages"])
 
     dealt = suffixes.repartition("prefix").sortWithinPartitions("prefix", "doc")

@@ -7,6 +7,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from shelfcast.llm.storage import stored
 from shelfcast.llm.workers import map_arrow
 
 MIN_SIMILARITY = 0.8
+#: Characters of texts whose words a task holds at a time.
+SLICE_CHARS = 1_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Differing bits of the fingerprints of lines that are compared; one of one more 16-bit blocks is then equal.
 MAX_DISTANCE = 3
@@ -30,6 +33,17 @@ _SHIFTS = [(0, 0, 0), (0, 1, -1), (0, 1, 0), (0, 1, 1), (0, 2, 0), (1, 0, 0), (1
 _PLAIN = bytes(ord(chr(x).lower()) if chr(x).isalnum() else 32 for x in range(128)) + bytes(range(128, 256))
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
+    """Rows with about ``SLICE_CHARS`` bytes of text together; ``text`` is the number of its column."""
+    for batch in batches:
+        upto = np.cumsum(np.array(pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0), np.int64))
+        start = 0
+        while start < batch.num_rows:
+            stop = int(np.searchsorted(upto, (upto[start - 1] if start else 0) + SLICE_CHARS)) + 1
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def normal_words(line: bytes) -> list[bytes]:
     """Words of a UTF-8 line with A-Z in lower case and ASCII punctuation as space; a line of punctuation alone is one word."""
     return line.translate(_PLAIN).split() or [line.strip()]
@@ -150,7 +164,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh64_intdigest
-        for batch in batches:
+        for batch in _in_slices(batches, 2):
             row, line, hashes, bits, words = [], [], [], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
             for i, text in enumerate(batch.column(2)):
                 found = (text.as_py() or "").encode("utf-8", "surrogatepass").split(b"\n")
@@ -174,7 +188,7 @@ def _met(texts: DataFrame) -> DataFrame:
     """Lines that meet others in a ``cell`` of ``word_cells``: their word ``bits``, and in cells of short lines also ``hash`` and ``text``."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_slices(batches, 0):
             seen: dict[bytes, list[bytes]] = {}
             for text in batch.column(0):
                 for line in (text.as_py() or "").encode("utf-8", "surrogatepass").split(b"\n"):

@@ -147,10 +147,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
                          max_distance: int = 4, grid: int = 6) -> DataFrame:
-    """The rows of ``docs`` without those that are near copies of a document with a smaller id.
+    """One row of ``docs`` from each group of near copies: the one with the smallest id, and null last.
 
-    Rows without an id stay when no linked document has one.
+    Of equal rows and of rows that are equal in id and text, one stays.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle, max_distance, grid)
-    copies = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_copy")).distinct()
-    return docs.join(copies, docs[id_col] == copies["_copy"], "left_anti")
+    key = F.xxhash64(id_col, text_col)
+    keyed = docs.select(F.struct("*").alias("doc"), key.alias("key"))
+    prints = stored(fingerprints(docs.select(F.struct(key.alias("key"), F.col(id_col).alias("id")).alias("row"), text_col), "row", text_col, shingle)
+                    .select("row.*", "bits"), "fingerprints")
+    distinct = stored(prints.select("bits").distinct(), "distinct-fingerprints")
+    roots = components(near_links(distinct, max_distance, grid)).withColumnRenamed("node", "bits")
+    rooted = prints.join(roots, "bits", "left").select("key", "id", F.coalesce("root", "bits").alias("root"))
+    first = rooted.groupBy("root").agg(F.min(F.struct(F.isnull("id").alias("last"), "id", "key")).alias("first"))
+    rows = rooted.groupBy("root", "key").agg(F.count("*").alias("n")).join(first, "root")
+    gone = stored(rows.select("key", (F.col("key") != F.col("first.key")).alias("gone"), "n").where("gone or n > 1"), "near-copies")
+    kept = keyed.join(gone, "key", "left_anti")
+    if gone.where("not gone").limit(1).count():
+        again = gone.where("not gone").select("key")
+        kept = kept.union(keyed.join(again, "key", "left_semi").groupBy("key").agg(F.first("doc").alias("doc")).select("key", "doc"))
+    return kept.select("doc.*")

@@ -179,3 +179,13 @@ def test_vector_groups(spark):
         assert [found[i].component_id for i in range(240)] == expected
         assert all(found[x[0]].n_links == 0 and found[x[0]].kept for x in rows[240:])
     assert embeddings.near_vectors(table.limit(0)).count() == 0
+
+
+def test_near_copies_with_repeated_and_missing_ids(spark):
+    """Of every group one row stays, also where ids are missing or repeated."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(None, a), (None, a), (3, a), (3, a), (4, a), (None, b), (None, b), (7, c), (7, "other words")]
+    docs = spark.createDataFrame([(*x, 1) for x in rows], "doc_id long, text string, key int")
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((x.doc_id or 0, x.text) for x in kept.collect()) == sorted([(3, a), (0, b), (7, c), (7, "other words")])

@@ -268,7 +268,7 @@ products AS (
 reasoned AS (
     SELECT product_id, requests, CASE WHEN id IS NULL THEN ['never_loaded'] ELSE LIST_FILTER([
         CASE WHEN seen >= TIMESTAMP '2025-12-01' THEN NULL ELSE 'out_of_sale' END,
-        CASE WHEN days < 2 THEN 'too_few_days' END, CASE WHEN priced < 30 THEN 'too_few_prices' END], x -> x IS NOT NULL) END AS reasons
+        CASE WHEN days < 2 THEN 'too_few_days' END, CASE WHEN priced < 30 THEN 'too_few_prices' END], LAMBDA x: x IS NOT NULL) END AS reasons
     FROM asked LEFT JOIN products ON id = product_id)
 SELECT * FROM reasoned WHERE LEN(reasons) > 0
 """

@@ -5,12 +5,15 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 
 #: Words of a generation whose ids a worker remembers. When one is full, the one before is forgotten, but for words that come up again.
-REMEMBERED_WORDS = 350_000
+REMEMBERED_WORDS = 300_000
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
+#: Letters, punctuation and single line ends, which tokenizers that split texts into words take apart. An apostrophe may belong to a word.
+_PIECES = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[!-&(-/:-@\[-`{-~]+|(?<=\S)\n(?!\s)")
 
 
 def default_file(name: str) -> str:
@@ -34,11 +37,30 @@ class Encoder:
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.inner: dict[str, bytes] = {}
         self.checked = False
 
     def whole(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of words that follow a space, from those of their pieces, so that each piece is encoded once."""
+        known, older, inner = self.known, self.older, self.inner
+        parted = {x: found for x in words if len(found := _PIECES.findall(x)) > 1 and sum(map(len, found)) == len(x)}
+        heads = {x[0] for x in parted.values()}.difference(known)
+        for x in heads.intersection(older):
+            known[x] = older[x]
+        if new := list((words.difference(parted) | heads).difference(known)):
+            found = self.tokenizer.encode_batch_fast([f" {x}" for x in new], add_special_tokens=False)
+            known.update(zip(new, [_packed(x.ids) for x in found]))
+        if len(inner) > REMEMBERED_WORDS // 3:
+            inner.clear()
+        if new := list({x for _, *rest in parted.values() for x in rest}.difference(inner)):
+            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            inner.update(zip(new, [_packed(x.ids) for x in found]))
+        for word, (head, *rest) in parted.items():
+            known[word] = known[head] + b"".join(map(inner.__getitem__, rest))
+
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers; none for null."""
         if not text:
@@ -57,9 +79,8 @@ class Encoder:
         if again := new.intersection(self.older):
             known.update(zip(again, map(self.older.__getitem__, again)))
             new -= again
-        if new := list(new):
-            found = self.tokenizer.encode_batch_fast([f" {x}" for x in new], add_special_tokens=False)
-            known.update(zip(new, [_packed(x.ids) for x in found]))
+        if new:
+            self._learn(new)
         ids = (self.whole(first) if first else b"") + b"".join(map(known.__getitem__, rest))
         if not self.checked and rest:
             self.checked = True
@@ -69,7 +90,7 @@ class Encoder:
 
 
 def _packed(ids: list[int]) -> bytes:
-    return b"".join([x.to_bytes(4, "little") for x in ids])
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @functools.lru_cache(maxsize=1)

@@ -8,7 +8,7 @@ import re
 import struct
 
 #: Words of a generation whose ids a worker remembers. When one is full, the one before is forgotten, but for words that come up again.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 450_000
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
@@ -48,12 +48,11 @@ class Encoder:
         known, older, inner = self.known, self.older, self.inner
         parted = {x: found for x in words if len(found := _PIECES.findall(x)) > 1 and sum(map(len, found)) == len(x)}
         heads = {x[0] for x in parted.values()}.difference(known)
-        for x in heads.intersection(older):
-            known[x] = older[x]
+        known.update({x: older[x] for x in heads if x in older})
         if new := list((words.difference(parted) | heads).difference(known)):
             found = self.tokenizer.encode_batch_fast([f" {x}" for x in new], add_special_tokens=False)
             known.update(zip(new, [_packed(x.ids) for x in found]))
-        if len(inner) > REMEMBERED_WORDS // 3:
+        if len(inner) > REMEMBERED_WORDS // 4:
             inner.clear()
         if new := list({x for _, *rest in parted.values() for x in rest}.difference(inner)):
             found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
@@ -76,9 +75,9 @@ class Encoder:
             self.older, self.known = self.known, {}
         known = self.known
         new = set(rest).difference(known)
-        if again := new.intersection(self.older):
-            known.update(zip(again, map(self.older.__getitem__, again)))
-            new -= again
+        if again := {x: self.older[x] for x in new if x in self.older}:
+            known.update(again)
+            new.difference_update(again)
         if new:
             self._learn(new)
         ids = (self.whole(first) if first else b"") + b"".join(map(known.__getitem__, rest))

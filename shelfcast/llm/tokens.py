@@ -8,7 +8,7 @@ import re
 import struct
 
 #: Words of a generation whose ids a worker remembers. When one is full, the one before is forgotten, but for words that come up again.
-REMEMBERED_WORDS = 450_000
+REMEMBERED_WORDS = 550_000
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")

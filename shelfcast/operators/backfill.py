@@ -6,14 +6,15 @@ annual trend backwards from the snapshot price: ``base × (1 − rate × d / 365
 rounded to cents, with ``e`` uniform in ±0.005, drawn independently per product
 and day from a seeded hash, so retries and any partitioning give the same
 prices. Day 0 is the base price exactly. The expansion is a generator inside
-each task: no shuffle, no driver loop.
+each task: only the snapshot itself is shuffled, to find repeated ids, never the expanded rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import drift_price, price_jitter
@@ -29,15 +30,32 @@ class SnapshotRejected(ValueError):
     """The snapshot breaks a batch rule (repeated id, or a required field is null)."""
 
 
+def _rules(snapshot: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The snapshot with ``_copies``, the rows of each id, and counts of the rows that break a rule."""
+    counted = snapshot.withColumn("_copies", F.count("id").over(Window.partitionBy("id")))
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in ("id", "title", "price")]
+    return counted, [*nulls, F.count_if(F.col("_copies") > 1).alias("repeated_ids")]
+
+
+def _judge(broken: dict[str, int]) -> None:
+    if problems := {k: n for k, n in broken.items() if n}:
+        raise SnapshotRejected(f"snapshot rejected, rows that break a rule: {problems}")
+
+
 def check_snapshot(snapshot: DataFrame) -> None:
     """Reject the whole snapshot if an id repeats or id, title or price is null."""
-    nulls = snapshot.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in ("id", "title", "price")]).first()
-    problems = {c: nulls[c] for c in ("id", "title", "price") if nulls[c]}
-    repeated = snapshot.where(F.col("id").isNotNull()).groupBy("id").count().where("count > 1").limit(5).collect()
-    if repeated:
-        problems["repeated_ids"] = [r.id for r in repeated]
-    if problems:
-        raise SnapshotRejected(f"snapshot rejected: {problems}")
+    counted, rules = _rules(snapshot)
+    _judge(counted.agg(*rules).first().asDict())
+
+
+def check_while_read(snapshot: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+    """The same check without a scan of its own.
+
+    Returns the snapshot, to be used in one job, and a function that raises an error after that job if a rule was broken.
+    """
+    counted, rules = _rules(snapshot)
+    broken = Observation()
+    return counted.observe(broken, *rules).drop("_copies"), lambda: _judge(broken.get)
 
 
 def rates_table(rates: DataFrame) -> DataFrame:

@@ -1,22 +1,29 @@
 """Per-product price forecasting as grouped Spark jobs.
 
-The series (one row per product and day) is shuffled by ``product_id`` and each
-product's series is fitted in a Python worker through ``applyInPandas``, with
-Arrow batches crossing the JVM boundary. A group holds one row per observed day,
+The series (one row per product and day) is shuffled by ``product_id`` and becomes one
+row per product, with arrays of its days and values. Python workers take these rows
+in Arrow batches and fit many at once. A row holds one value per observed day,
 so its size is bounded by the history's length in days, never by how often a
 product was polled. Filter the series to the wanted products before calling
-these: filters do not pass through the grouped map.
+these: filters do not pass through the Python step.
+
+Fits can be kept: ``refresh_fits`` fits only what changed since the last run, and
+``forecast_kept`` predicts from what is kept.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from functools import partial
+
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfcast.operators import forecast_model
 from shelfcast.schema import FORECAST_HORIZON_DAYS
+from shelfcast.streaming.common import new_batch
+from shelfcast.streaming.upsert import KEY, current, upsert
 
 # The kernel travels with the task, so workers need no installed copy of this package.
 cloudpickle.register_pickle_by_value(forecast_model)
@@ -37,10 +44,13 @@ EPOCH_DAY = "1970-01-01"
 TASKS_PER_CORE = 4
 
 
-def _series(series: DataFrame) -> DataFrame:
+def _series(series: DataFrame, *flags: Column) -> DataFrame:
+    """One row per product: ``product_id``, ``days`` in order, ``ys``, and an array for each further column."""
     day = F.datediff(F.col("ds"), F.lit(EPOCH_DAY).cast("date"))
-    dated = series.where(F.col("ds").isNotNull()).select("product_id", day.alias("day"), F.col("y").cast("double"))
-    return dated.repartition(_tasks(series), "product_id")
+    dated = series.where(F.col("ds").isNotNull()).select("product_id", day.alias("days"), F.col("y").cast("double").alias("ys"), *flags)
+    points = F.sort_array(F.collect_list(F.struct(*dated.columns[1:]))).alias("_points")
+    grouped = dated.repartition(_tasks(series), "product_id").groupBy("product_id").agg(points)
+    return grouped.select("product_id", *[F.col(f"_points.{x}").alias(x) for x in dated.columns[1:]])
 
 
 def _tasks(series: DataFrame) -> int:
@@ -51,24 +61,51 @@ def _tasks(series: DataFrame) -> int:
 
 def fit_models(series: DataFrame) -> DataFrame:
     """One row of fitted model parameters per product with at least two observed days."""
-    fitted = _series(series).groupBy("product_id").applyInPandas(forecast_model.fit_group, FIT_SCHEMA)
+    fitted = _series(series).mapInPandas(forecast_model.fit_rows, FIT_SCHEMA)
     start = F.date_add(F.lit(EPOCH_DAY).cast("date"), F.col("start_day")).alias("start_date")
     return fitted.select("product_id", "n_points", start, *[c for c in fitted.columns[3:]])
 
 
+def _dated(predicted: DataFrame) -> DataFrame:
+    date = F.date_add(F.lit(EPOCH_DAY).cast("date"), F.col("day")).alias("date")
+    return predicted.select("product_id", date, "is_future", "yhat", "yhat_lower", "yhat_upper")
+
+
 def forecast(series: DataFrame, horizon: int = FORECAST_HORIZON_DAYS, with_interval: bool = True) -> DataFrame:
     """Fitted values on every observed day plus ``horizon`` days after the last one.
 
     ``yhat_lower``/``yhat_upper`` are the 80% band when ``with_interval``; a series
     with fewer than two observed days gives no rows.
     """
+    kernel = partial(forecast_model.forecast_rows, horizon=horizon, with_interval=with_interval)
+    return _dated(_series(series).mapInPandas(kernel, FORECAST_SCHEMA))
 
-    def kernel(group: pd.DataFrame) -> pd.DataFrame:
-        return forecast_model.forecast_group(group, horizon=horizon, with_interval=with_interval)
 
-    predicted = _series(series).groupBy("product_id").applyInPandas(kernel, FORECAST_SCHEMA)
-    date = F.date_add(F.lit(EPOCH_DAY).cast("date"), F.col("day")).alias("date")
-    return predicted.select("product_id", date, "is_future", "yhat", "yhat_lower", "yhat_upper")
+def _with_digest(series: DataFrame) -> DataFrame:
+    """Each product's series with a digest of all that its fit depends on."""
+    return _series(series).withColumn("digest", F.xxhash64(F.lit(forecast_model.SETTINGS), "days", "ys"))
+
+
+def _fit_table(series: DataFrame) -> T.StructType:
+    """The schema of kept fits: one row per product."""
+    fields = series.sparkSession.createDataFrame([], f"{FIT_SCHEMA}, digest bigint").schema.fields
+    return T.StructType([T.StructField("product_id", T.LongType(), metadata=KEY), *fields[1:]])
+
+
+def refresh_fits(series: DataFrame, target: str) -> None:
+    """Fit the products whose series differ from those of the fits kept at ``target``, and keep the new fits there."""
+    spark, schema = series.sparkSession, _fit_table(series)
+    kept = current(spark, target, schema).select("product_id", "digest")
+    changed = _with_digest(series).join(kept, ["product_id", "digest"], "left_anti")
+    upsert(spark, changed.mapInPandas(forecast_model.fit_rows, schema), schema, target, new_batch())
+
+
+def forecast_kept(series: DataFrame, target: str, horizon: int = FORECAST_HORIZON_DAYS, with_interval: bool = True) -> DataFrame:
+    """As ``forecast``, from the fits kept at ``target``. Products that changed since the last refresh give no rows."""
+    kept = current(series.sparkSession, target, _fit_table(series))
+    fitted = _with_digest(series).drop("ys").join(kept, ["product_id", "digest"])
+    kernel = partial(forecast_model.predict_rows, horizon=horizon, with_interval=with_interval)
+    return _dated(fitted.mapInPandas(kernel, FORECAST_SCHEMA))
 
 
 def forecast_dates(series: DataFrame, horizon: int = FORECAST_HORIZON_DAYS) -> DataFrame:
@@ -98,10 +135,7 @@ def predict_held_out(series: DataFrame, held: Column) -> DataFrame:
     """
     dated = series.where(F.col("ds").isNotNull()).select("product_id", "ds", F.col("y").cast("double").alias("y"))
     last = dated.groupBy("product_id").agg(F.max("ds").alias("last"))
-    day = F.datediff(F.col("ds"), F.lit(EPOCH_DAY).cast("date")).alias("day")
-    marked = dated.join(last, "product_id").select("product_id", day, "y", held.alias("held"))
-    found = marked.repartition(_tasks(series), "product_id").groupBy("product_id").applyInPandas(
-        forecast_model.held_out_group, HELD_OUT_SCHEMA)
+    found = _series(dated.join(last, "product_id"), held.alias("held")).mapInPandas(forecast_model.held_out_rows, HELD_OUT_SCHEMA)
     return found.select("product_id", F.date_add(F.lit(EPOCH_DAY).cast("date"), F.col("day")).alias("ds"), *found.columns[2:])
 
 

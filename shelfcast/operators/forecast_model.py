@@ -26,6 +26,8 @@ Python workers by value.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 
@@ -83,67 +85,75 @@ def _design(t: np.ndarray, days: np.ndarray, changepoints: np.ndarray, seasons)
 
 def fit(days: np.ndarray, y: np.ndarray) -> dict | None:
     """Fit one series given day offsets (ascending, distinct) and values; None if under two days."""
-    days = np.asarray(days, dtype=float)
-    y = np.asarray(y, dtype=float)
-    if days.size < 2:
-        return None
-    start, span = days[0], days[-1] - days[0]
-    t = (days - start) / span
-    scale = float(np.max(np.abs(y))) or 1.0
-    ys = y / scale
-    changepoints = _changepoints(t)
-    seasons = _seasonalities(days)
-    x = _design(t, days, changepoints, seasons)
-    n_cp = changepoints.size
-    n_coef = x.shape[1]
-    ridge = np.zeros(n_coef)
-    ridge[0] = ridge[1] = 1.0 / TREND_PRIOR**2
-    ridge[2 + n_cp:] = 1.0 / SEASONALITY_PRIOR**2
-    l1 = np.zeros(n_coef, dtype=bool)
-    l1[2:2 + n_cp] = True
-
-    theta = np.zeros(n_coef)
-    theta[0] = (ys[-1] - ys[0]) / (t[-1] - t[0])
-    theta[1] = ys[0] - theta[0] * t[0]
-    resid = ys - x @ theta
-    sigma = max(float(np.sqrt(np.mean(resid**2))), NOISE_FLOOR)
-    xtx, xty = x.T @ x, x.T @ ys
-    n = ys.size
-    # The first step treats slope changes with the ridge of equal variance (2 b^2 for
-    # Laplace(0, b)); later steps reweight it into the L1 penalty.
-    first, done = True, False
-    for _ in range(MAX_ITERATIONS):
-        s2 = sigma**2
+    return fit_many([(days, y)])[0]
+
+
+def fit_many(series: list[tuple[np.ndarray, np.ndarray]]) -> list[dict | None]:
+    """Fit many series at once. Those with equally many changepoints and the same seasons are solved together."""
+    fits: list[dict | None] = [None] * len(series)
+    alike: dict[tuple, list[int]] = {}
+    sums = {}
+    for i, (days, y) in enumerate(series):
+        days, y = np.asarray(days, dtype=float), np.asarray(y, dtype=float)
+        if days.size < 2:
+            continue
+        start, span = days[0], days[-1] - days[0]
+        t, scale = (days - start) / span, float(np.max(np.abs(y))) or 1.0
+        changepoints, seasons = _changepoints(t), _seasonalities(days)
+        x, ys = _design(t, days, changepoints, seasons), y / scale
+        sums[i] = x.T @ x, x.T @ ys, ys @ ys, days.size, ys[0], ys[-1] - ys[0]
+        alike.setdefault((changepoints.size, tuple(seasons)), []).append(i)
+        fits[i] = {"start_day": float(start), "span_days": float(span), "y_scale": scale, "changepoints": changepoints.tolist(),
+                   "seasonalities": [[p, float(o)] for p, o in seasons], "n_points": int(days.size)}
+    for (n_cp, _), members in alike.items():
+        theta, sigma, converged = _solve(n_cp, *map(np.array, zip(*[sums[i] for i in members])))
+        for i, row, noise, done in zip(members, theta, sigma, converged):
+            fits[i] |= {"k": float(row[0]), "m": float(row[1]), "deltas": row[2:2 + n_cp].tolist(), "beta": row[2 + n_cp:].tolist(),
+                        "sigma": float(noise), "converged": bool(done)}
+    return fits
+
+
+def _solve(n_cp: int, xtx, xty, yty, n, first_y, rise) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Coefficients, noise scale and whether they converged, for a stack of series given by their sums of products.
+
+    The residuals are never formed: their sum of squares follows from the same sums, so a step costs the same for
+    long series as for short ones. Series that have converged leave the stack.
+    """
+    n_coef = xty.shape[1]
+    slopes = slice(2, 2 + n_cp)
+    ridge = np.full(n_coef, 1.0 / SEASONALITY_PRIOR**2)
+    ridge[:2] = 1.0 / TREND_PRIOR**2
+    diagonal = np.arange(n_coef)
+
+    def squares(theta):
+        left = yty - 2 * np.sum(theta * xty, axis=1) + np.sum(theta * (xtx @ theta[..., None])[..., 0], axis=1)
+        return np.maximum(left, 0.0)
+
+    theta = np.zeros((len(n), n_coef))
+    theta[:, 0], theta[:, 1] = rise, first_y
+    sigma = np.maximum(np.sqrt(squares(theta) / n), NOISE_FLOOR)
+    converged = np.zeros(len(n), bool)
+    live = np.arange(len(n))
+    for step in range(MAX_ITERATIONS):
+        old, s2 = theta[live], sigma[live, None] ** 2
         penalty = s2 * ridge
-        if first:
-            penalty[l1] = s2 / (2.0 * CHANGEPOINT_PRIOR**2)
-        else:
-            penalty[l1] = s2 / CHANGEPOINT_PRIOR / (np.abs(theta[l1]) + L1_SMOOTHING)
-        new_theta = np.linalg.solve(xtx + np.diag(penalty) + 1e-12 * np.eye(n_coef), xty)
-        resid = ys - x @ new_theta
-        sse = float(resid @ resid)
-        p2 = NOISE_PRIOR**2
-        new_sigma = max(float(np.sqrt((-n + np.sqrt(n * n + 4.0 * sse / p2)) * p2 / 2.0)), NOISE_FLOOR)
-        step = np.max(np.abs(new_theta - theta))
-        done = not first and step < TOLERANCE * (1.0 + np.max(np.abs(new_theta))) and abs(new_sigma - sigma) < TOLERANCE * sigma
-        theta, sigma, first = new_theta, new_sigma, False
-        if done:
+        # The first step treats slope changes with the ridge of equal variance (2 b^2 for
+        # Laplace(0, b)); later steps reweight it into the L1 penalty.
+        penalty[:, slopes] = s2 / (2.0 * CHANGEPOINT_PRIOR**2) if step == 0 else s2 / CHANGEPOINT_PRIOR / (np.abs(old[:, slopes]) + L1_SMOOTHING)
+        system = xtx.copy()
+        system[:, diagonal, diagonal] += penalty + 1e-12
+        new = np.linalg.solve(system, xty[..., None])[..., 0]
+        sse, p2 = squares(new), NOISE_PRIOR**2
+        new_sigma = np.maximum(np.sqrt((-n + np.sqrt(n * n + 4.0 * sse / p2)) * p2 / 2.0), NOISE_FLOOR)
+        done = (np.max(np.abs(new - old), axis=1) < TOLERANCE * (1.0 + np.max(np.abs(new), axis=1))) & (
+            np.abs(new_sigma - sigma[live]) < TOLERANCE * sigma[live]) & (step > 0)
+        theta[live], sigma[live], converged[live] = new, new_sigma, done
+        if done.any():
+            live, xtx, xty, yty, n = (x[~done] for x in (live, xtx, xty, yty, n))
+        if not live.size:
             break
-    theta[l1] = np.where(np.abs(theta[l1]) < 1e-6, 0.0, theta[l1])
-    return {
-        "start_day": float(start),
-        "span_days": float(span),
-        "y_scale": scale,
-        "k": float(theta[0]),
-        "m": float(theta[1]),
-        "changepoints": changepoints.tolist(),
-        "deltas": theta[2:2 + n_cp].tolist(),
-        "seasonalities": [[p, float(o)] for p, o in seasons],
-        "beta": theta[2 + n_cp:].tolist(),
-        "sigma": sigma,
-        "n_points": int(days.size),
-        "converged": bool(done),
-    }
+    theta[:, slopes] = np.where(np.abs(theta[:, slopes]) < 1e-6, 0.0, theta[:, slopes])
+    return theta, sigma, converged
 
 
 def predict(params: dict, days: np.ndarray, seed: int | None = None, with_interval: bool = False):
@@ -185,78 +195,80 @@ def predict(params: dict, days: np.ndarray, seed: int | None = None, with_interv
     return yhat, lower, upper
 
 
-def _clean(series: pd.DataFrame) -> pd.DataFrame:
-    return series[series["day"].notna()].sort_values("day")
-
-
 FIT_COLUMNS = ["product_id", "n_points", "start_day", "span_days", "y_scale", "k", "m", "sigma",
                "changepoints", "deltas", "seasonal_periods", "seasonal_orders", "beta", "converged"]
 FORECAST_COLUMNS = ["product_id", "day", "is_future", "yhat", "yhat_lower", "yhat_upper"]
+HELD_OUT_COLUMNS = ["product_id", "day", "train_days", "y", "yhat", "yhat_lower", "yhat_upper"]
+#: Series that are fitted together; bounds a worker's memory.
+STACKED = 512
+#: What a fit depends on beside its series.
+SETTINGS = repr((N_CHANGEPOINTS, CHANGEPOINT_RANGE, CHANGEPOINT_PRIOR, SEASONALITY_PRIOR, TREND_PRIOR, NOISE_PRIOR, WEEKLY, YEARLY,
+                 MAX_ITERATIONS, TOLERANCE))
 
 
-def fit_group(series: pd.DataFrame) -> pd.DataFrame:
-    """Grouped-map kernel: one row of fitted parameters per product series.
+def _slices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        for i in range(0, len(frame), STACKED):
+            yield frame.iloc[i: i + STACKED]
 
-    Input columns: ``product_id``, ``day`` (days since 1970-01-01, one row per day), ``y``.
-    """
-    series = _clean(series)
-    params = fit(series["day"].to_numpy(dtype=float), series["y"].to_numpy(dtype=float)) if len(series) else None
-    if params is None:
-        return pd.DataFrame(columns=FIT_COLUMNS)
-    return pd.DataFrame([{
-        "product_id": int(series["product_id"].iloc[0]),
-        "n_points": params["n_points"],
-        "start_day": int(params["start_day"]),
-        "span_days": params["span_days"],
-        "y_scale": params["y_scale"],
-        "k": params["k"],
-        "m": params["m"],
-        "sigma": params["sigma"],
-        "changepoints": params["changepoints"],
-        "deltas": params["deltas"],
-        "seasonal_periods": [p for p, _ in params["seasonalities"]],
-        "seasonal_orders": [int(o) for _, o in params["seasonalities"]],
-        "beta": params["beta"],
-        "converged": params["converged"],
-    }], columns=FIT_COLUMNS)
-
-
-def forecast_group(series: pd.DataFrame, horizon: int = 30, with_interval: bool = True) -> pd.DataFrame:
-    """Grouped-map kernel: every observed day plus ``horizon`` days after the last, with ``yhat`` and band.
-
-    Input columns: ``product_id``, ``day`` (days since 1970-01-01, one row per day), ``y``.
-    """
-    series = _clean(series)
-    days = series["day"].to_numpy(dtype=float)
-    params = fit(days, series["y"].to_numpy(dtype=float)) if len(series) else None
-    if params is None:
-        return pd.DataFrame(columns=FORECAST_COLUMNS)
-    all_days = np.concatenate([days, days[-1] + np.arange(1, horizon + 1, dtype=float)])
-    product = int(series["product_id"].iloc[0])
-    yhat, lower, upper = predict(params, all_days, seed=product, with_interval=with_interval)
-    return pd.DataFrame({
-        "product_id": product,
-        "day": all_days.astype(np.int64),
-        "is_future": np.concatenate([np.zeros(days.size, bool), np.ones(horizon, bool)]),
-        "yhat": yhat,
-        "yhat_lower": lower if lower is not None else np.nan,
-        "yhat_upper": upper if upper is not None else np.nan,
-    })
 
+def _table(columns: list[str], parts: list[tuple]) -> pd.DataFrame:
+    """One frame from a tuple of equally long columns for each product."""
+    return pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*parts)))) if parts else [], columns=columns)
 
-HELD_OUT_COLUMNS = ["product_id", "day", "train_days", "y", "yhat", "yhat_lower", "yhat_upper"]
 
+def fit_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows of fitted parameters for rows of series: ``product_id``, ``days`` (since 1970-01-01, ascending) and ``ys``.
 
-def held_out_group(series: pd.DataFrame) -> pd.DataFrame:
-    """Grouped-map kernel: fit on the rows that aren't ``held`` and predict the days of those that are."""
-    series = _clean(series)
-    train, held = series[~series["held"]], series[series["held"]]
-    params = fit(train["day"].to_numpy(dtype=float), train["y"].to_numpy(dtype=float)) if len(train) and len(held) else None
-    if params is None:
-        return pd.DataFrame(columns=HELD_OUT_COLUMNS)
-    product = int(series["product_id"].iloc[0])
-    yhat, lower, upper = predict(params, held["day"].to_numpy(dtype=float), seed=product, with_interval=True)
-    return pd.DataFrame({
-        "product_id": product, "day": held["day"].to_numpy(), "train_days": len(train), "y": held["y"].to_numpy(dtype=float),
-        "yhat": yhat, "yhat_lower": lower, "yhat_upper": upper,
-    })
+    Further columns are carried along.
+    """
+    for frame in _slices(frames):
+        rest = [c for c in frame.columns if c not in ("product_id", "days", "ys")]
+        rows = []
+        for at, params in enumerate(fit_many(list(zip(frame["days"], frame["ys"])))):
+            if params is not None:
+                seasons = params["seasonalities"]
+                rows.append(params | {"product_id": frame["product_id"].iloc[at], "start_day": int(params["start_day"]),
+                                      "seasonal_periods": [p for p, _ in seasons], "seasonal_orders": [int(o) for _, o in seasons]}
+                            | {c: frame[c].iloc[at] for c in rest})
+        yield pd.DataFrame(rows, columns=[*FIT_COLUMNS, *rest])
+
+
+def _forecast(product: int, days: np.ndarray, params: dict, horizon: int, with_interval: bool) -> tuple:
+    days = np.asarray(days, dtype=float)
+    all_days = np.concatenate([days, days[-1] + np.arange(1, horizon + 1, dtype=float)])
+    yhat, lower, upper = predict(params, all_days, seed=product, with_interval=with_interval)
+    none = np.full(all_days.size, np.nan)
+    return (np.full(all_days.size, product), all_days.astype(np.int64), np.arange(all_days.size) >= days.size, yhat,
+            none if lower is None else lower, none if upper is None else upper)
+
+
+def forecast_rows(frames: Iterator[pd.DataFrame], horizon: int = 30, with_interval: bool = True) -> Iterator[pd.DataFrame]:
+    """Every observed day plus ``horizon`` days after the last, with ``yhat`` and band, for rows of series."""
+    for frame in _slices(frames):
+        fits = fit_many(list(zip(frame["days"], frame["ys"])))
+        yield _table(FORECAST_COLUMNS, [_forecast(int(p), days, params, horizon, with_interval)
+                                        for p, days, params in zip(frame["product_id"], frame["days"], fits) if params is not None])
+
+
+def predict_rows(frames: Iterator[pd.DataFrame], horizon: int = 30, with_interval: bool = True) -> Iterator[pd.DataFrame]:
+    """As ``forecast_rows``, for rows of fitted parameters with their series' ``days``; nothing is fitted."""
+    for frame in _slices(frames):
+        parts = []
+        for row in frame.to_dict("records"):
+            params = row | {"seasonalities": list(zip(row["seasonal_periods"], row["seasonal_orders"]))}
+            parts.append(_forecast(int(row["product_id"]), row["days"], params, horizon, with_interval))
+        yield _table(FORECAST_COLUMNS, parts)
+
+
+def held_out_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fit each series on the days that aren't ``held`` (an array of flags) and predict those that are."""
+    for frame in _slices(frames):
+        held = [np.asarray(x, dtype=bool) for x in frame["held"]]
+        fits = fit_many([(days[~h], y[~h]) if h.any() else ([], []) for days, y, h in zip(frame["days"], frame["ys"], held)])
+        parts = []
+        for product, days, y, h, params in zip(frame["product_id"], frame["days"], frame["ys"], held, fits):
+            if params is not None:
+                yhat = predict(params, days[h], seed=int(product), with_interval=True)
+                parts.append((np.full(h.sum(), product), days[h], np.full(h.sum(), (~h).sum()), y[h], *yhat))
+        yield _table(HELD_OUT_COLUMNS, parts)

@@ -60,6 +60,25 @@ def forecast_input(observations: DataFrame, status: DataFrame, min_rows: int = M
     )
 
 
+def day_sums(staged: DataFrame) -> DataFrame:
+    """Per product and day, all that the forecast input needs: positive prices (count and exact sum) and the last load.
+
+    Sums of parts of a history add up to those of the whole, so they can be kept and only new rows read.
+    """
+    priced = F.col("price") > 0
+    return staged.groupBy("product_id", to_day(F.col("loaded_at")).alias("ds")).agg(
+        F.count_if(priced).alias("observations"), F.coalesce(F.sum(F.when(priced, F.col("price"))), F.lit(0)).alias("total"),
+        F.max("loaded_at").alias("last_seen"))
+
+
+def forecast_input_of_sums(sums: DataFrame, as_of: str | dt.date | None, min_rows: int = MIN_OBSERVATIONS) -> DataFrame:
+    """The same rows as ``forecast_input``, from kept ``day_sums``."""
+    per_product = Window.partitionBy("product_id")
+    whole = sums.select("*", F.sum("observations").over(per_product).alias("_rows"), F.max("last_seen").over(per_product).alias("_seen"))
+    eligible = (F.col("_rows") >= min_rows) & (classify_status(F.col("_seen"), as_of) == ACTIVE)
+    return whole.where(eligible & (F.col("observations") > 0)).select("product_id", "ds", exact_mean(F.col("total"), F.col("observations")).alias("y"))
+
+
 def observation_counts(observations: DataFrame, min_rows: int = MIN_OBSERVATIONS) -> DataFrame:
     """Per product with a positive price: observations, distinct non-null days, and eligibility."""
     per_day = observations.groupBy("product_id", "ds").agg(F.count("*").alias("n"))

@@ -49,12 +49,11 @@ def rate_category_mismatches(spark: SparkSession, root: str) -> DataFrame:
 def write_backfill(
     spark: SparkSession, root: str, run_time: dt.datetime, seed: int, work_dir: str | None, job: str
 ) -> DataFrame:
-    """Check the snapshot, backfill it and write the result as the job's history; returns it."""
-    snapshot = read_table(spark, root, "catalog_snapshot")
-    backfill.check_snapshot(snapshot)
+    """Backfill the snapshot and write the result as the job's history, unless the snapshot breaks a rule; returns it."""
+    snapshot, check = backfill.check_while_read(read_table(spark, root, "catalog_snapshot"))
     rows = backfill.backfill(snapshot, read_table(spark, root, "category_rates"), run_time, seed)
     history = rows.withColumn("_synched", F.localtimestamp())
-    return write_version(spark, history, job_dir(spark, job, root, work_dir))
+    return write_version(spark, history, job_dir(spark, job, root, work_dir), accept=check)
 
 
 def backfill_history(

@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import audits, catalogue, series, sketches
 from shelfcast.session import job_dir
+from shelfcast.sources import clustered
 from shelfcast.sources.tables import Warehouse, read_table
 
 # The run date the scheduled catalogue jobs report at unless told otherwise.
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
 # The earlier date against which dropped products are compared.
 DEFAULT_PREVIOUS = dt.date(2025, 11, 30)
+# The product that is polled most.
+DEFAULT_PRODUCTS = (4_700_021,)
 
 
 def _staged(spark: SparkSession, root: str) -> DataFrame:
@@ -389,6 +392,33 @@ def stream_daily_mean_prices(spark: SparkSession, root: str, work_dir: str | Non
     return cs.stored(spark, target, cs.DAILY_MEAN_SCHEMA)
 
 
+def stream_forecast_input(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, work_dir: str | None = None) -> DataFrame:
+    """The forecast input from daily sums that a stream over the history keeps, so a new load costs only its own rows."""
+    from shelfcast.streaming import catalogue_streams as cs
+
+    target = job_dir(spark, "stream_forecast_input", root, work_dir)
+    cs.day_sums(spark, f"{root}/product_history.parquet", target)
+    return series.forecast_input_of_sums(cs.stored(spark, target, cs.DAY_SUMS_SCHEMA), as_of).orderBy("product_id", "ds")
+
+
+def product_price_history(
+    spark: SparkSession, root: str, product_ids: tuple[int, ...] = DEFAULT_PRODUCTS, work_dir: str | None = None
+) -> DataFrame:
+    """All loaded prices of a few products, read from a copy of the history that is clustered by product.
+
+    The copy takes in what was synched since its last batch, then only the parts that can hold the products are read.
+    """
+    target = job_dir(spark, "history_by_product", root, work_dir)
+    clustered.add_new_rows(read_table(spark, root, "product_history"), target)
+    rows = clustered.rows_of(spark, target, product_ids)
+    return rows.select(F.col("id").alias("product_id"), "loaded_at", "title", "price").orderBy("product_id", "loaded_at", "price", "title")
+
+
+PRODUCT_PRICE_HISTORY_SQL = """
+SELECT id AS product_id, loaded_at, title, price FROM product_history WHERE id = 4700021 ORDER BY ALL
+"""
+
+
 def stream_product_status(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, work_dir: str | None = None) -> DataFrame:
     """Product status kept current by a stream over the history, drained and read back."""
     from shelfcast.streaming import catalogue_streams as cs

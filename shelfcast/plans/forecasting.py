@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import catalogue, forecast, series
 from shelfcast.plans.backfill import DEFAULT_RUN_TIME, DEFAULT_SEED, backfill_and_prepare
-from shelfcast.plans.catalogue import DEFAULT_AS_OF
+from shelfcast.plans.catalogue import DEFAULT_AS_OF, DEFAULT_PRODUCTS
+from shelfcast.session import job_dir
 from shelfcast.sources.tables import read_table
-
-
-#: The product that is polled most.
-DEFAULT_PRODUCTS = (4_700_021,)
+from shelfcast.sources.versioned import write_version
 
 
 def _forecast_input(spark: SparkSession, root: str, as_of) -> DataFrame:
@@ -35,6 +33,14 @@ def price_forecast(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataF
     return _prices(forecast.forecast(_forecast_input(spark, root, as_of), with_interval=False))
 
 
+def kept_price_forecast(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, work_dir: str | None = None) -> DataFrame:
+    """The price forecast from fits that are kept between runs: only products whose series changed are fitted."""
+    target = job_dir(spark, "kept_price_forecast", root, work_dir)
+    daily = write_version(spark, _forecast_input(spark, root, as_of), f"{target}/series")
+    forecast.refresh_fits(daily, f"{target}/fits")
+    return _prices(forecast.forecast_kept(daily, f"{target}/fits", with_interval=False))
+
+
 def forecast_fit(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The fitted model parameters of every active product's series."""
     return forecast.fit_models(_forecast_input(spark, root, as_of))

@@ -8,6 +8,7 @@ marker). The previous copy therefore stays readable until the new one is whole.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +56,12 @@ def read_current(
     return reader.load(f"{base}/{_PREFIX}{versions[-1]}")
 
 
+def next_version(spark: SparkSession, base: str) -> str:
+    """The folder for a version newer than all under ``base``."""
+    versions = committed_versions(spark, base)
+    return f"{base}/{_PREFIX}{max(time.time_ns() // 1000, (versions[-1] + 1) if versions else 0)}"
+
+
 def write_version(
     spark: SparkSession,
     df: DataFrame,
@@ -62,12 +69,21 @@ def write_version(
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
     options: dict | None = None,
+    accept: Callable[[], None] | None = None,
 ) -> DataFrame:
-    """Write ``df`` as a new version under ``base`` and return the newest committed version."""
-    versions = committed_versions(spark, base)
-    version = max(time.time_ns() // 1000, (versions[-1] + 1) if versions else 0)
+    """Write ``df`` as a new version under ``base`` and return the newest committed version.
+
+    ``accept`` is called once the rows are written. If it raises an error, the version is never committed.
+    """
+    path = next_version(spark, base)
     writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(f"{base}/{_PREFIX}{version}")
+    if accept:
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(path)
+        accept()
+        fs, marker = _filesystem(spark, f"{path}/{_MARKER}")
+        fs.create(marker).close()
+    else:
+        writer.save(path)
     return read_current(spark, base, schema=df.schema, fmt=fmt, options=options)

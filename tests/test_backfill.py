@@ -13,6 +13,8 @@ from shelfcast.functions.numbers import drift_price
 from shelfcast.operators import backfill
 from shelfcast.plans import backfill as jobs
 from shelfcast.schema import SNAPSHOT_SCHEMA
+from shelfcast.session import job_dir
+from shelfcast.sources.versioned import read_current
 
 from .conftest import assert_same_rows
 
@@ -65,6 +67,17 @@ def test_rejects_bad_snapshot(spark):
         backfill.check_snapshot(nulls)
 
 
+def test_broken_snapshot_is_never_committed(spark, tmp_path):
+    rows = [(1, "1.00", "x"), (2, "2.00", "y")]
+    for name, snapshot in (("good", rows), ("bad", [*rows, (1, "3.00", "x")])):
+        _snapshot(spark, snapshot).write.parquet(f"{tmp_path}/{name}/catalog_snapshot.parquet")
+        spark.createDataFrame([("x", 0.1)], "category string, annual_rate double").write.parquet(f"{tmp_path}/{name}/category_rates.parquet")
+    assert jobs.backfill_history(spark, f"{tmp_path}/good", work_dir=f"{tmp_path}/out").count() == 2 * 365
+    with pytest.raises(backfill.SnapshotRejected, match="repeated_ids': 2"):
+        jobs.backfill_history(spark, f"{tmp_path}/bad", work_dir=f"{tmp_path}/out")
+    assert read_current(spark, job_dir(spark, "backfill_history", f"{tmp_path}/bad", f"{tmp_path}/out")) is None
+
+
 CASES = [
     ("category_rate_lookup", jobs.category_rate_lookup, jobs.CATEGORY_RATE_LOOKUP_SQL),
     ("expand_snapshot_days", jobs.expand_snapshot_days, jobs.EXPAND_SNAPSHOT_DAYS_SQL),

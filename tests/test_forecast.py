@@ -84,10 +84,10 @@ def test_grouped_forecast_matches_the_kernel(spark):
     assert set(out.product_id) == {1, 2}
     assert out.groupby("product_id").size().to_dict() == {1: 90, 2: 90}
     assert out.groupby("product_id").is_future.sum().to_dict() == {1: 30, 2: 30}
-    local_rows = [(p, (d - dt.date(1970, 1, 1)).days, y) for p, d, y in rows if p == 1]
-    local = forecast_model.forecast_group(pd.DataFrame(local_rows, columns=["product_id", "day", "y"]))
+    days, y = np.array([((d - dt.date(1970, 1, 1)).days, y) for p, d, y in rows if p == 1]).T
+    local = forecast_model.predict(forecast_model.fit(days, y), np.arange(days[0], days[-1] + 31))[0]
     mine = out[out.product_id == 1].sort_values("date")
-    assert np.allclose(mine.yhat.to_numpy(), local.sort_values("day").yhat.to_numpy())
+    assert np.allclose(mine.yhat.to_numpy(), local)
     dates = forecast.forecast_dates(series).toPandas()
     assert len(dates) == 180 and set(dates.product_id) == {1, 2}
     fits = forecast.fit_models(series).collect()
@@ -143,3 +143,41 @@ def test_forecast_of_chosen_products(spark, sf001):
     order = ["product_id", "date"]
     pd.testing.assert_frame_equal(found.sort_values(order, ignore_index=True), expected.sort_values(order, ignore_index=True))
     assert {x.product_id for x in spark.table("forecast_product_details").collect()} == set(chosen)
+
+
+def test_series_fitted_together_equal_those_fitted_alone():
+    rng = np.random.default_rng(5)
+    lengths = (1, 2, 3, 20, 20, 90, 365, 365, 800)
+    many = [(DAY0 + np.sort(rng.choice(2 * n, n, replace=False)), 50 + rng.normal(0, 1, n).cumsum()) for n in lengths]
+    together = forecast_model.fit_many([*many, (DAY0 + np.arange(30), np.zeros(30))])
+    assert together[0] is None and together[-1]["sigma"] == forecast_model.NOISE_FLOOR
+    for (days, y), params in list(zip(many, together))[1:]:
+        alone = forecast_model.predict(forecast_model.fit(days, y), days)[0]
+        assert np.allclose(forecast_model.predict(params, days)[0], alone, rtol=1e-6)
+
+
+def test_only_changed_series_are_fitted_again(spark, tmp_path):
+    target, start = str(tmp_path / "fits"), dt.date(2025, 1, 1)
+    rows = [(p, start + dt.timedelta(days=d), 20.0 + p + d % 5) for p in (1, 2, 3) for d in range(40)] + [(4, start, 1.0), (5, None, 1.0)]
+    changed = [*rows, (2, start + dt.timedelta(days=40), 90.0)]
+
+    def run(rows):
+        series = spark.createDataFrame(rows, "product_id bigint, ds date, y double")
+        before = set(tmp_path.glob("fits/*/*"))
+        forecast.refresh_fits(series, target)
+        order = ["product_id", "date"]
+        pd.testing.assert_frame_equal(forecast.forecast_kept(series, target).toPandas().sort_values(order, ignore_index=True),
+                                      forecast.forecast(series).toPandas().sort_values(order, ignore_index=True))
+        (new,) = set(tmp_path.glob("fits/*/*")) - before
+        return sorted(x.product_id for x in spark.read.parquet(str(new)).collect())
+
+    assert run(rows) == [1, 2, 3]
+    assert run(rows) == []
+    assert run(changed) == [2]
+
+
+def test_kept_price_forecast_equals_a_full_one(spark, sf001, tmp_path):
+    order = ["product_id", "date"]
+    kept, full = (x.toPandas().sort_values(order, ignore_index=True) for x in (
+        jobs.kept_price_forecast(spark, sf001, work_dir=str(tmp_path)), jobs.price_forecast(spark, sf001)))
+    pd.testing.assert_frame_equal(kept, full)

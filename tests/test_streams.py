@@ -52,6 +52,15 @@ def _history_from(spark, staged):
     return spark.read.parquet(str(staged))
 
 
+def test_kept_sums_give_the_forecast_input(spark, landed, tmp_path):
+    target = str(tmp_path / "t")
+    _run_in_two_parts(landed, tmp_path, lambda src: cs.day_sums(spark, src, target, max_files=1))
+    got = series.forecast_input_of_sums(cs.stored(spark, target, cs.DAY_SUMS_SCHEMA), jobs.DEFAULT_AS_OF)
+    staged = cat.stage_products(_history_from(spark, landed))
+    expected = series.forecast_input(series.positive_observations(staged), cat.sale_status(staged, jobs.DEFAULT_AS_OF))
+    assert got.count() > 0 and rows_of(got.collect()) == rows_of(expected.collect())
+
+
 def test_daily_means_stream(spark, landed, tmp_path):
     target = str(tmp_path / "t")
     _run_in_two_parts(landed, tmp_path, lambda src: cs.daily_mean_prices(spark, src, target, max_files=1))

@@ -15,8 +15,8 @@ from shelfcast.llm.workers import ship_package
 
 SHARD_VECTORS = 4096
 FIRST_BEAM = 16
-#: Queries of each pair of shards that are also compared with all vectors, and the part of their links to be found.
-AUDITED = 64
+#: Queries are compared with all vectors, so many at a time, until so many links are known (or all are); the search has to find this part of them.
+AUDITED, AUDITED_LINKS = 256, 64
 MIN_RECALL = 0.99
 
 
@@ -26,18 +26,30 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
 
-def close_pairs(graph: Graph, vectors: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+def known_links(everything: np.ndarray, wanted: np.ndarray, least: float, same: bool) -> tuple[np.ndarray, int]:
+    """A sample of the queries that holds ``AUDITED_LINKS`` links, or all queries, and the links that it has.
+
+    With ``same`` the queries are the indexed vectors, whose likeness to themselves doesn't count.
+    """
+    order, size, links = np.random.default_rng(0).permutation(len(wanted)), 0, 0
+    while size < len(order) and links < AUDITED_LINKS:
+        part = order[size: size + AUDITED]
+        links += int((wanted[part] @ everything.T >= least).sum()) - same * len(part)
+        size += len(part)
+    return order[:size], links
+
+
+def close_pairs(graph: Graph, vectors: np.ndarray, queries: np.ndarray, least: float, same: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, vector) with a cosine of at least ``least``, in double precision.
 
-    The search is repeated with twice the beam until it finds ``MIN_RECALL`` of the links of a sample of
+    The search is repeated with twice the beam until it finds ``MIN_RECALL`` of the links known for a sample of
     the queries, or the beam holds all vectors.
     """
     wanted, loose, beam = unit(queries), least - 1e-5, FIRST_BEAM
-    sample = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-    expected = int((wanted[sample] @ graph.vectors.T >= loose).sum())
+    sample, expected = known_links(graph.vectors, wanted, loose, same)
     while True:
         a, b = graph.within(wanted, loose, beam)
-        if beam >= len(vectors) or np.isin(a, sample).sum() >= MIN_RECALL * expected:
+        if beam >= len(vectors) or (np.isin(a, sample) & ~(same & (a == b))).sum() >= MIN_RECALL * expected:
             break
         beam *= 2
     keep = np.zeros(len(a), bool)
@@ -84,8 +96,9 @@ def _search(shards: DataFrame, least: float) -> DataFrame:
             graph = Graph.__new__(Graph)
             graph.vectors, graph.start = unit(vectors), np.array([row["start"]])
             graph.layers = [np.frombuffer(x, "<i4").reshape(len(others), -1) for x in row["layers"]]
-            a, b = close_pairs(graph, vectors, queries, least)
-            if row["left_shard"] == row["right_shard"]:  # each pair once, whichever of the two found it
+            same = row["left_shard"] == row["right_shard"]
+            a, b = close_pairs(graph, vectors, queries, least, same)
+            if same:  # each pair once, whichever of the two found it
                 pairs = np.unique(np.minimum(a, b)[a != b] * len(ids) + np.maximum(a, b)[a != b])
                 a, b = pairs // len(ids), pairs % len(ids)
             x, y = local_stars(ids[a], others[b])

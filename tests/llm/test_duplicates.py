@@ -181,6 +181,19 @@ def test_vector_groups(spark):
     assert embeddings.near_vectors(table.limit(0)).count() == 0
 
 
+def test_rare_links_are_audited(monkeypatch):
+    """A search that is too narrow is noticed although hardly any vector has a link."""
+    draw = np.random.default_rng(7)
+    vectors = draw.normal(size=(1500, 32))
+    vectors[-5:] = vectors[:5] + draw.normal(size=(5, 32)) * 0.02
+    graph = embeddings.Graph(embeddings.unit(vectors))
+    beams, within = [], graph.within
+    monkeypatch.setattr(graph, "within", lambda q, least, beam: beams.append(beam) or (within(q, least, beam) if beam > 16 else (np.arange(0), np.arange(0))))
+    a, b = embeddings.close_pairs(graph, vectors, vectors, 0.98, same=True)
+    assert beams == [16, 32]
+    assert sorted(zip(a[a < b].tolist(), b[a < b].tolist())) == [(i, 1495 + i) for i in range(5)]
+
+
 def test_near_copies_with_repeated_and_missing_ids(spark):
     """Of every group one row stays, also where ids are missing or repeated."""
     a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")

@@ -21,8 +21,8 @@ MAX_REPEATED = 50
 WORD_CHARS = (2.5, 12.0)
 MAX_SYMBOLS = 0.1
 MAX_DUP_LINES = 0.3
-#: Hosts whose shrunk failure rate is above this are bad.
-MAX_HOST_RATE = 0.5
+#: Hosts of which more than this part fails, after shrinking, aren't trusted with texts that break a softer rule.
+MAX_HOST_RATE = 0.1
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
@@ -70,10 +70,10 @@ def _measured(docs: DataFrame, text_col: str, host_col: str, columns: list[str])
 
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     per_word = F.col("word_chars") / F.greatest("n_words", F.lit(1))
-    soft = (~per_word.between(*WORD_CHARS) | (F.col("n_symbols") > MAX_SYMBOLS * F.col("n_words"))
-            | (F.col("n_dup_lines") > MAX_DUP_LINES * F.col("n_lines")))
+    garbled = ~per_word.between(*WORD_CHARS) | (F.col("n_symbols") > MAX_SYMBOLS * F.col("n_words"))
     return map_arrow(rows, run, schema).withColumn("base_failed", base).withColumn(
-        "failed", F.col("base_failed") | soft)
+        "garbled", F.col("base_failed") | garbled).withColumn(
+        "failed", F.col("garbled") | (F.col("n_dup_lines") > MAX_DUP_LINES * F.col("n_lines")))
 
 
 def host_rates(measured: DataFrame) -> DataFrame:
@@ -100,8 +100,11 @@ def _judged(measured: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 def kept() -> Column:
-    """A good host loses what fails a base rule; a bad one also loses what fails a softer rule."""
-    return ~F.when(F.col("host_rate") > MAX_HOST_RATE, F.col("failed")).otherwise(F.col("base_failed"))
+    """A good host loses what fails a base rule; a bad one also loses texts with odd words or many symbols.
+
+    Repeated lines count against the host, but not against a text, of which the lines that aren't repeated are worth keeping.
+    """
+    return ~F.when(F.col("host_rate") > MAX_HOST_RATE, F.col("garbled")).otherwise(F.col("base_failed"))
 
 
 def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:

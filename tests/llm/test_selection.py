@@ -108,6 +108,34 @@ def test_held_out_layouts():
     assert right / total > 0.85
 
 
+def test_names_are_hints():
+    """Made-up pages: names of an element that tell of something else, text within a sentence, and pages without names."""
+    tree, text = pages.train_tree(*pages.labelled_blocks()), "Rivers carry sand and stones down to the sea, where they build up land over many years."
+    for opened in ('article class="post ad-free"', 'div id="content" class="story search-hit"', 'main class="notice"'):
+        assert pages.main_text(f"<nav><a>Home</a></nav><{opened}><p>{text}</p></{opened.split()[0]}>", tree) == text
+    for opened in ('div class="ad-content"', 'article class="comment"', 'div class="sidebar content"', 'div class="main-menu"'):
+        assert pages.main_text(f"<article><p>{text}</p></article><{opened}><p>{text}</p></{opened.split()[0]}>", tree) == text
+    inside = "<article><p>If <math><mi>x</mi><mo>=</mo><mn>2</mn></math> then <svg><title>no</title></svg>press <button>Go</button> twice.</p><button>Share</button></article>"
+    assert pages.main_text(inside, tree) == "If x=2 then press Go twice."
+
+
+def test_pages_without_names():
+    """Layouts drawn at random, none of which is in the table: menu, notice, text, further links and owner."""
+    tree, draw, right, total = pages.train_tree(*pages.labelled_blocks()), np.random.default_rng(4), 0, 0
+    for i in range(60):
+        tag = ("div", "p", "section")[i % 3]
+        sizes = draw.integers(12, 110, 6)
+        main = [" ".join(f"w{k}" for k in range(n)) for n in sizes]
+        links = [f"<{tag}><a href='x'>{'more ' * int(n)}</a></{tag}>" for n in draw.integers(1, 9, 8)]
+        notice = f"<{tag}>This site uses cookies {'to work ' * int(draw.integers(1, 12))}</{tag}>"
+        html = "".join([*links[:4], notice, "<h1>On rivers and seas</h1>", *[f"<{tag}>{x}</{tag}>" for x in main], *links[4:], f"<{tag}>© 2020 The owner</{tag}>"])
+        found = pages.main_text(html, tree).split("\n\n")
+        wanted = ["On rivers and seas", *main]
+        right += len(set(found) & set(wanted))
+        total += len(set(found) | set(wanted))
+    assert right / total > 0.95
+
+
 def test_page_text(spark):
     page = """<html><head><title>T</title><script>if (a < b) x("</p>")</script></head><body class="has-sidebar">
     <header><h2>Site</h2></header><nav><ul><li><a href="/">Home</a></li></ul></nav><div id="cookieBanner">We use cookies here</div>

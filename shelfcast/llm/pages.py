@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 from pathlib import Path
 from typing import NamedTuple
@@ -120,6 +121,7 @@ def text_blocks(html: str | None) -> list[Block]:
     return parser.blocks
 
 
+@lru_cache(1 << 12)
 def _purpose(path: tuple[str, ...]) -> tuple[bool, bool, bool]:
     """Whether the block is in main text, whether in anything else, and whether it's a heading.
 

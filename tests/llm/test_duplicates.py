@@ -88,6 +88,24 @@ def test_edit_distance():
         assert fuzzy_lines.edit_distance(a, b) == plain(a, b)
 
 
+def test_lines_of_many_texts_are_split_at_once():
+    texts = [None, "", "--- -\n\n  \na b\n*\n c", "\n", "\u00e9 \u00c9, x\t\r\n..", "a\n- -\n b", "A, b " * 300 + "\na b"]
+    found = fuzzy_lines.split_lines(texts)
+    lines = [(i, k, fuzzy_lines.normal_words(x)) for i, text in enumerate(texts) for k, x in enumerate((text or "").encode().split(b"\n")) if x.strip()]
+    assert list(zip(found.row.tolist(), found.line.tolist(), found.n.tolist())) == [(i, k, len(x)) for i, k, x in lines]
+    words = [x for _, _, line in lines for x in line]
+    assert len(set(zip(words, found.words.tolist()))) == len(set(words)) == len(set(found.words.tolist()))
+    joined = [b" ".join(x) for _, _, x in lines]
+    assert len(set(zip(joined, found.hash.tolist()))) == len(set(joined)) == len(set(found.hash.tolist()))
+
+
+def test_majority_bits_of_short_and_long_runs():
+    runs = np.array([1, 2, 255, 256, 600, 3, 1000])
+    hashes = np.random.default_rng(1).integers(0, 1 << 63, runs.sum()).astype(np.uint64)
+    expected = [sum(1 << k for k in range(64) if 2 * sum(int(x) >> k & 1 for x in run) > len(run)) for run in np.split(hashes, np.cumsum(runs)[:-1])]
+    assert simhash.majority_bits(hashes, runs).tolist() == expected
+
+
 def test_lines_are_kept_once(spark, no_docs):
     long = " ".join(f"word{i}" for i in range(60))
     texts = [f"{long}\nOnly here.", f"Other, words!\n{long.upper()}", None, "", "\n\n", f"{long} and more\nother words\nnew",

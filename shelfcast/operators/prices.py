@@ -15,27 +15,36 @@ _DAY = 86_400_000_000
 def price_cuts(history: DataFrame, days: int = CUT_DAYS) -> DataFrame:
     """Every load below the price of the load before it, and whether it is below all prices of the ``days`` before.
 
-    A price holds until the next load, so the price that held when these days began counts too. Loads are compared within
-    blocks of ``days`` days, to each of which the block before is added, so that no task holds all loads of a busy product.
+    A price holds until it changes, so only changes are compared, and the one in force when these days began counts too.
+    Changes lie in blocks of ``days`` days, so these days end in a block and begin in the one before. The lowest
+    price from any place to the end of a block, and from its start to any place, are running minima: each change is looked
+    at a few times only, however many a busy product has.
     """
     loads = newest_of_load(history.where(F.col("price") > 0), ["price"])
-    loads = with_neighbour(loads, ["product_id"], "loaded_at", ["price"], "_old").withColumn("_at", epoch_micros(F.col("loaded_at")))
-    loads = loads.withColumn("_block", F.floor(F.col("_at") / (days * _DAY)))
-    ends = loads.groupBy("product_id", "_block").agg(F.max_by("price", "loaded_at").alias("_price"))
-
-    both = loads.withColumn("_own", F.explode(F.array(F.lit(True), F.lit(False)))).withColumn(
-        "_block", F.when(F.col("_own"), F.col("_block")).otherwise(F.col("_block") + 1))
-    order = Window.partitionBy("product_id", "_block").orderBy("_at")
-    held = F.last("price").over(order.rangeBetween(Window.unboundedPreceding, -days * _DAY))
-    later = F.min("price").over(order.rangeBetween(-days * _DAY, -1))
-    cuts = both.select("*", held.alias("_held"), later.alias("_later")).where(F.col("_own") & (F.col("price") < F.col("_old.price")))
-
-    # What held before both blocks: the last price of the newest block but the one before.
-    older = cuts.where("_held is null").select("product_id", "_block").distinct().join(
-        ends.withColumnRenamed("_block", "_past"), "product_id").where("_past < _block - 1").groupBy("product_id", "_block").agg(
-        F.max_by("_price", "_past").alias("_older"))
-    lowest = F.least("_later", F.coalesce("_held", "_older"))
-    return cuts.join(older, ["product_id", "_block"], "left").select(
+    loads = with_neighbour(loads, ["product_id"], "loaded_at", ["price"], "_old")
+    moves = loads.where(F.col("_old").isNull() | (F.col("price") != F.col("_old.price"))).withColumn("_at", epoch_micros(F.col("loaded_at")))
+    moves = moves.withColumn("_block", F.floor(F.col("_at") / (days * _DAY)))
+
+    block = Window.partitionBy("product_id", "_block")
+    start, here = Window.unboundedPreceding, Window.currentRow
+    moves = moves.withColumn("_since", F.min("price").over(block.orderBy(F.desc("_at")).rowsBetween(start, here)))
+    # ``days`` after a change, the prices from it on to the end of its block are those that count.
+    both = moves.withColumn("_own", F.explode(F.array(F.lit(True), F.lit(False)))).select(
+        "product_id", "loaded_at", "price", "_old", "_own", F.when(~F.col("_own"), F.col("_since")).alias("_since"),
+        F.when(F.col("_own"), F.col("_block")).otherwise(F.col("_block") + 1).alias("_block"),
+        F.when(F.col("_own"), F.col("_at")).otherwise(F.col("_at") + days * _DAY).alias("_at"))
+    order = block.orderBy("_at", "_own")
+    since = F.last("_since", ignorenulls=True).over(order.rowsBetween(start, here))
+    later = F.min(F.when(F.col("_own"), F.col("price"))).over(order.rowsBetween(start, -1))
+    cuts = both.select("*", since.alias("_counted"), later.alias("_later")).where(F.col("_own") & (F.col("price") < F.col("_old.price")))
+
+    # Where no change of the block before is so old: all its prices, and the last one before it.
+    ends = moves.groupBy("product_id", "_block").agg(F.min("price").alias("_lowest"), F.max_by("price", "_at").alias("_last"))
+    blocks = Window.partitionBy("product_id").orderBy("_block")
+    follows = F.lag("_block").over(blocks) == F.col("_block") - 1
+    whole = F.when(follows, F.least(F.lag("_lowest").over(blocks), F.lag("_last", 2).over(blocks))).otherwise(F.lag("_last").over(blocks))
+    lowest = F.least("_later", F.coalesce("_counted", "_whole"))
+    return cuts.join(ends.select("product_id", "_block", whole.alias("_whole")), ["product_id", "_block"]).select(
         "product_id", F.col("loaded_at").alias("cut_at"), F.col("_old.price").alias("old_price"), F.col("price").alias("new_price"),
         lowest.alias("lowest_price"), (F.col("price") < lowest).alias("genuine"))
 

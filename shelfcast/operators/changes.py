@@ -11,7 +11,7 @@ from shelfcast.functions.time import ntz_literal, recency_cutoff
 from shelfcast.operators.catalogue import classify_status
 from shelfcast.schema import ACTIVITY_DAYS, SNAPSHOT_COLUMNS
 
-VERSION_COLUMNS = ["price", "title", "category", "description", "image"]
+VERSION_TEXTS = ["title", "category", "description", "image"]
 
 
 def with_neighbour(df: DataFrame, keys: list[str], time: str, values: list[str], name: str, later: bool = False) -> DataFrame:
@@ -52,13 +52,24 @@ def price_change_events(history: DataFrame) -> DataFrame:
 
 
 def product_versions(history: DataFrame) -> DataFrame:
-    """Runs of a product's loads with the same price and texts, each valid until the next one begins."""
-    loads = newest_of_load(history, VERSION_COLUMNS).withColumn("_state", F.struct(*VERSION_COLUMNS))
+    """Runs of a product's loads with the same price and texts, each valid until the next one begins.
+
+    A product's texts rarely change. They are numbered in ascending order, so that loads are compared by price and number,
+    and the texts themselves travel only once for each product and each version.
+    """
+    history = history.where(F.col("loaded_at").isNotNull())
+    # Hashing leaves out nulls, so it is told where they are.
+    key = F.xxhash64(*VERSION_TEXTS, *[F.col(x).isNull() for x in VERSION_TEXTS])
+    number = F.row_number().over(Window.partitionBy("id").orderBy(*VERSION_TEXTS))
+    texts = history.select("id", *VERSION_TEXTS).distinct().select("*", key.alias("_key"), number.alias("_texts"))
+    numbered = history.select("id", "loaded_at", "_synched", "price", key.alias("_key")).join(texts.select("id", "_key", "_texts"), ["id", "_key"])
+    loads = newest_of_load(numbered, ["price", "_texts"]).withColumn("_state", F.struct("price", "_texts"))
     loads = with_neighbour(loads, ["product_id"], "loaded_at", ["_state"], "_old")
     first = loads.where(F.col("_old").isNull() | ~F.col("_state").eqNullSafe(F.col("_old._state")))
     first = with_neighbour(first.drop("_old", "_state"), ["product_id"], "loaded_at", ["loaded_at"], "_next", later=True)
-    return first.select("product_id", "title", "price", "category", "description", "image",
-                        F.col("loaded_at").alias("valid_from"), F.col("_next.loaded_at").alias("valid_to"))
+    return first.join(texts.withColumnRenamed("id", "product_id"), ["product_id", "_texts"]).select(
+        "product_id", "title", "price", "category", "description", "image",
+        F.col("loaded_at").alias("valid_from"), F.col("_next.loaded_at").alias("valid_to"))
 
 
 def deduplicated(history: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def test_lines_of_many_texts_are_split_at_once():
     lines = [(i, k, fuzzy_lines.normal_words(x)) for i, text in enumerate(texts) for k, x in enumerate((text or "").encode().split(b"\n")) if x.strip()]
     assert list(zip(found.row.tolist(), found.line.tolist(), found.n.tolist())) == [(i, k, len(x)) for i, k, x in lines]
     words = [x for _, _, line in lines for x in line]
-    assert len(set(zip(words, found.words.tolist()))) == len(set(words)) == len(set(found.words.tolist()))
+    assert found.words.tolist() == [xxhash.xxh64_intdigest(x) for x in words]
     joined = [b" ".join(x) for _, _, x in lines]
     assert len(set(zip(joined, found.hash.tolist()))) == len(set(joined)) == len(set(found.hash.tolist()))
 

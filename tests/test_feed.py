@@ -296,6 +296,15 @@ def test_quarantine_is_partitioned_by_epoch(spark, sf001, tmp_path):
     assert glob.glob(str(tmp_path / "quarantine" / "*" / "version=*" / "batch_epoch=*"))
 
 
+def test_quarantined_rows_are_returned_from_few_files(spark, sf001, tmp_path):
+    out = jobs.quarantine_records(spark, sf001, work_dir=str(tmp_path))
+    folders = glob.glob(str(tmp_path / "quarantine" / "*" / "version=*" / "batch_epoch=*"))
+    assert len(out.inputFiles()) < len(folders)
+    written = spark.read.schema(out.schema).json(str(tmp_path / "quarantine" / "*" / "version=*"))
+    assert written.select("fetch_id", "position", "record", "errors").exceptAll(out.drop("batch_epoch")).count() == 0
+    assert written.count() == out.count()
+
+
 def test_continuous_ingest_with_processing_time_trigger(spark, sf001, tmp_path):
     target = str(tmp_path / "continuous")
     query = feed_ingest.ingest_feed(spark, f"{sf001}/feed_responses.parquet", target, trigger="1 second")

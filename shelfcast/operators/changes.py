@@ -73,8 +73,11 @@ def product_versions(history: DataFrame) -> DataFrame:
 
 
 def deduplicated(history: DataFrame) -> DataFrame:
-    """Each history row once: rows equal in all but the sync time become one, with the earliest sync."""
-    return history.groupBy(*SNAPSHOT_COLUMNS).agg(F.min("_synched").alias("_synched"))
+    """Each history row once: rows equal in all but the sync time become one, with the earliest sync.
+
+    Few rows are copies. They are dealt by load first, so that no task collects all the rows that it reads.
+    """
+    return history.repartition("id", "loaded_at").groupBy(*SNAPSHOT_COLUMNS).agg(F.min("_synched").alias("_synched"))
 
 
 def snapshot_changes(history: DataFrame, snapshot: DataFrame, as_of: str | dt.date, days: int = ACTIVITY_DAYS) -> DataFrame:

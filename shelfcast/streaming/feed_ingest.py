@@ -5,7 +5,8 @@ Each batch of responses leaves out every ``fetch_id`` that the load log has, and
 - appends the rows of accepted responses to ``<target>/history`` with ``_synched``
   set at insertion;
 - appends every invalid or unreadable record, with all its reasons, to
-  ``<target>/quarantine`` as JSON lines partitioned by ``batch_epoch``;
+  ``<target>/quarantine`` as JSON lines with their ``batch_epoch``. They have no
+  folder for each epoch, as nearly every response would need its own;
 - last, appends per-response counts (fetched, valid, loaded) and the outcome to
   ``<target>/load_log``.
 
@@ -15,7 +16,7 @@ done again without loading anything twice. One ingest at a time may write to a t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,7 +51,7 @@ def ingest_responses(responses: DataFrame, target: str) -> None:
     try:
         rows = feed.accepted_rows(records, decisions).withColumn("_synched", F.localtimestamp())
         write_batch(rows, f"{target}/history", batch)
-        write_batch(feed.quarantine_records(records), f"{target}/quarantine", batch, ("batch_epoch",), "json")
+        write_batch(feed.quarantine_records(records), f"{target}/quarantine", batch, (), "json")
         loaded = F.when(F.col("accepted"), F.col("valid_records")).otherwise(F.lit(0)).cast("bigint")
         log = decisions.select("fetch_id", "fetched_at", "fetched", F.col("valid_records").alias("valid"), loaded.alias("loaded"), "outcome")
         write_log(log, "fetch_id", target, batch)
@@ -115,5 +116,12 @@ def read_load_log(spark: SparkSession, target: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
-    schema = "fetch_id bigint, position int, record string, errors array<string>, batch_epoch bigint, ingest_batch bigint"
-    return logged_batches(spark, spark.read.schema(schema).json(f"{target}/quarantine"), target)
+    """The quarantined records of finished batches. Older batches may have a folder for each ``batch_epoch`` instead of the column."""
+    schema = "fetch_id bigint, position int, record string, errors array<string>, batch_epoch bigint"
+    rows = spark.read.schema(schema).option("recursiveFileLookup", True).json(f"{target}/quarantine")
+
+    def folder(name: str) -> Column:
+        return F.regexp_extract("_metadata.file_path", f"/{name}=(-?[0-9]+)/", 1).try_cast("bigint")
+
+    epoch = F.coalesce("batch_epoch", folder("batch_epoch")).alias("batch_epoch")
+    return logged_batches(spark, rows.select("fetch_id", "position", "record", "errors", epoch, folder(BATCH_COLUMN).alias(BATCH_COLUMN)), target)

@@ -10,6 +10,7 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.operators import catalogue as cat
@@ -165,6 +166,32 @@ def test_ingest_reads_only_its_part_of_the_log(spark, tmp_path):
     assert feed_ingest.read_history(spark, target).count() == 11
 
 
+def test_batch_of_scattered_keys_writes_few_files(spark, tmp_path):
+    """Each of 300 responses has a bad record, a second and a range of keys of its own."""
+    target = str(tmp_path / "t")
+    rows = [(i * RANGE_KEYS, "/p", dt.datetime(2025, 1, 1) + dt.timedelta(minutes=i), dt.datetime(2025, 1, 2), 200,
+             f'[{{"id": {i}}}, {{"id": {i}, "title": "t", "price": 1}}]') for i in range(300)]
+    responses = spark.createDataFrame(rows, FEED_RESPONSES_SCHEMA)
+    for part in (responses.where(F.col("fetch_id") < 100 * RANGE_KEYS), responses, responses):
+        feed_ingest.ingest_responses(part, target)
+    assert len(list((tmp_path / "t" / "quarantine").rglob("*.json"))) < 100
+    assert len(list((tmp_path / "t" / "load_log").rglob("*.parquet"))) < 100
+    assert feed_ingest.read_history(spark, target).count() == 300
+    epochs = [x.batch_epoch for x in feed_ingest.read_quarantine(spark, target).orderBy("fetch_id").collect()]
+    assert epochs == [1_735_689_600 + 60 * i for i in range(300)]
+
+
+def test_quarantine_reads_batches_with_a_folder_for_each_epoch(spark, tmp_path):
+    target = str(tmp_path / "t")
+    _responses(spark, 4, f"{tmp_path}/feed_responses.parquet")
+    feed_ingest.ingest_responses(spark.read.parquet(f"{tmp_path}/feed_responses.parquet"), target)
+    batch = spark.read.parquet(f"{target}/load_log").first().ingest_batch
+    folder = tmp_path / "t" / "quarantine" / f"ingest_batch={batch}" / "batch_epoch=77"
+    folder.mkdir()
+    (folder / "part.json").write_text('{"fetch_id": 1, "position": 0, "record": "{}", "errors": ["missing_id"]}')
+    assert [(x.fetch_id, x.batch_epoch, x.ingest_batch) for x in feed_ingest.read_quarantine(spark, target).collect()] == [(1, 77, batch)]
+
+
 def test_counts_add_up_over_runs(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -7,9 +7,13 @@ import os
 import re
 import struct
 
+import numpy as np
+
 #: Words of a generation whose ids a worker remembers. When one is full, the one before is forgotten, but for words that come up again.
 REMEMBERED_WORDS = 550_000
 
+#: How byte-level vocabularies write a space.
+_SPACE = "\u0120"
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 #: Letters, punctuation and single line ends, which tokenizers that split texts into words take apart. An apostrophe may belong to a word.
@@ -39,19 +43,36 @@ class Encoder:
         self.older: dict[str, bytes] = {}
         self.inner: dict[str, bytes] = {}
         self.checked = False
+        #: The ids that begin with a space, if this tokenizer keeps it with the word that follows.
+        vocab = self.tokenizer.get_vocab()
+        starts = np.zeros(max(vocab.values(), default=0) + 1, bool)
+        starts[[i for x, i in vocab.items() if x.startswith(_SPACE)]] = True
+        self.starts = starts if starts[self.tokenizer.encode(" a b", add_special_tokens=False).ids].sum() == 2 else None
 
     def whole(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def _after_space(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of each word with a space before it. Those without white space are encoded as one text, which is faster."""
+        found = {}
+        if self.starts is not None and (plain := [x for x in words if x and " " not in x and x.isprintable()]):
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(["", *plain])], add_special_tokens=False)[0].ids, "<u4")
+            at = np.flatnonzero(self.starts[ids])
+            if len(at) == len(plain):
+                data, cuts = ids.tobytes(), [*(4 * at).tolist(), 4 * len(ids)]
+                found = {x: data[i:j] for x, i, j in zip(plain, cuts, cuts[1:])}
+        if rest := [x for x in words if x not in found]:
+            encoded = self.tokenizer.encode_batch_fast([f" {x}" for x in rest], add_special_tokens=False)
+            found.update(zip(rest, [_packed(x.ids) for x in encoded]))
+        return found
+
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of words that follow a space, from those of their pieces, so that each piece is encoded once."""
         known, older, inner = self.known, self.older, self.inner
         parted = {x: found for x in words if len(found := _PIECES.findall(x)) > 1 and sum(map(len, found)) == len(x)}
         heads = {x[0] for x in parted.values()}.difference(known)
         known.update({x: older[x] for x in heads if x in older})
-        if new := list((words.difference(parted) | heads).difference(known)):
-            found = self.tokenizer.encode_batch_fast([f" {x}" for x in new], add_special_tokens=False)
-            known.update(zip(new, [_packed(x.ids) for x in found]))
+        known.update(self._after_space((words.difference(parted) | heads).difference(known)))
         if len(inner) > REMEMBERED_WORDS // 4:
             inner.clear()
         if new := list({x for _, *rest in parted.values() for x in rest}.difference(inner)):

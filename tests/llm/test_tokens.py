@@ -25,6 +25,25 @@ def test_encoder_gives_the_tokenizers_ids(file, texts, request):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected
 
 
+def test_new_words_are_encoded_together(byte_tokenizer):
+    """White space within and around words, and characters that stand for a space in vocabularies, made up for the test."""
+    encoder = Encoder(byte_tokenizer)
+    calls, encode = [], encoder.tokenizer.encode_batch_fast
+
+    class Counted:
+        def __getattr__(self, name):
+            return getattr(Tokenizer.from_file(byte_tokenizer), name)
+
+        def encode_batch_fast(self, texts, **options):
+            calls.extend(texts)
+            return encode(texts, **options)
+
+    encoder.tokenizer = Counted()
+    for text in ("x " + " ".join(f"wort{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)), "a  b", "a\n b c\n \nd  e  ", "  z", "t\ty \u0120 q\u0120 r ", "i\u00a0j k\u00a0 l"):
+        assert encoder.encode(text) == encoder.whole(text)
+    assert len(calls) < 30
+
+
 def test_planes_round_trip():
     for ids in ([], [0], [1, 2**32 - 1, 7] * 99):
         assert token_store.from_planes(token_store.to_planes(np.array(ids, np.uint32))).tolist() == ids

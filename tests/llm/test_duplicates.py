@@ -220,3 +220,13 @@ def test_near_copies_with_repeated_and_missing_ids(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted((x.doc_id or 0, x.text) for x in kept.collect()) == sorted([(3, a), (0, b), (7, c), (7, "other words")])
+
+
+def test_words_are_hashed_together():
+    """Equal to a call for each word, for words of every length, up to the end of the text."""
+    data = random.Random(1).randbytes(3000)
+    size = np.arange(70).repeat(3)
+    start = np.r_[np.random.default_rng(1).integers(0, 2900, len(size) - 70), 3000 - np.arange(70)]
+    size[-70:] = np.arange(70)
+    expected = [xxhash.xxh64_intdigest(data[i: i + n]) for i, n in zip(start.tolist(), size.tolist())]
+    assert fuzzy_lines.word_hashes(data, start, start + size).tolist() == expected

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +56,7 @@ class TokenTree:
 
     @classmethod
     def of(cls, text: str, encode: Encoder) -> TokenTree:
-        return cls.over(_counts(cut_leaves(text), encode))
+        return cls.over(*_counts([cut_leaves(text)], encode))
 
     def find(self, at: int) -> tuple[int, int]:
         """The leaf that holds the character ``at``, or the last one with text, and where it starts."""
@@ -68,12 +69,10 @@ class TokenTree:
                 node += 1
         return node - room, start
 
-    def edit(self, text: str, at: int, removed: int, inserted: str, encode: Encoder) -> tuple[str, TokenTree, int]:
-        """Replace ``removed`` characters from ``at`` on; returns the text, its tree and the characters encoded.
+    def touched(self, text: str, at: int, removed: int, inserted: str) -> Touched:
+        """What an edit of ``text`` that puts ``inserted`` in place of ``removed`` characters from ``at`` on changes.
 
-        Encoded anew are the leaves that the edit touches and one more on each side, whose
-        outer ends it can't change. If they still make as many leaves, only the sums
-        above them change; else the tree is put together anew from the counts.
+        Encoded anew are the leaves that the edit touches and one more on each side, whose outer ends it can't change.
         """
         at = min(max(at, 0), len(text))
         removed = min(max(removed, 0), len(text) - at)
@@ -84,22 +83,48 @@ class TokenTree:
         start = int(self.sums[0, room: room + first].sum()) if first else 0
         stop = start + int(self.sums[0, room + first: room + last].sum())
         region = text[start:at] + inserted + text[at + removed: stop]
-        new = _counts(cut_leaves(region), encode)
-        text = text[:start] + region + text[stop:]
+        return Touched(first, last, used, cut_leaves(region), text[:start] + region + text[stop:])
+
+    def renewed(self, change: Touched, new: np.ndarray) -> TokenTree:
+        """The tree after a change, given the characters and tokens of its leaves.
+
+        If they are as many as before, only the sums above them change; else the tree is put together anew from the counts.
+        """
+        room, (first, last, used, *_) = self.sums.shape[1] // 2, change
         if new.shape[1] != last - first:
             leaves = self.sums[:, room: room + used]
-            return text, TokenTree.over(np.hstack([leaves[:, :first], new, leaves[:, last:]])), len(region)
+            return TokenTree.over(np.hstack([leaves[:, :first], new, leaves[:, last:]]))
         tree = TokenTree(*self.sums)
         tree.sums[:, room + first: room + last] = new
         low, high = room + first, room + last - 1
         while low > 1:
             low, high = low // 2, high // 2
             tree.sums[:, low: high + 1] = tree.sums[:, 2 * low: 2 * high + 2: 2] + tree.sums[:, 2 * low + 1: 2 * high + 2: 2]
-        return text, tree, len(region)
+        return tree
+
+    def edit(self, text: str, at: int, removed: int, inserted: str, encode: Encoder) -> tuple[str, TokenTree, int]:
+        """Replace ``removed`` characters from ``at`` on; returns the text, its tree and the characters encoded."""
+        change = self.touched(text, at, removed, inserted)
+        new, = _counts([change.leaves], encode)
+        return change.text, self.renewed(change, new), int(new[0].sum())
+
+
+class Touched(NamedTuple):
+    """An edit's ``leaves`` in place of those from ``first`` to before ``last`` of the ``used`` ones, and the ``text`` after it."""
+
+    first: int
+    last: int
+    used: int
+    leaves: list[str]
+    text: str
 
 
-def _counts(leaves: list[str], encode: Encoder) -> np.ndarray:
-    return np.array([[len(x) for x in leaves], [len(encode.encode(x)) // 4 for x in leaves]], np.int64).reshape(2, -1)
+def _counts(texts: list[list[str]], encode: Encoder) -> list[np.ndarray]:
+    """For each text, given as leaves, their characters and their tokens in two rows. Words of all texts are encoded together."""
+    leaves = [x for text in texts for x in text]
+    counts = np.stack([np.fromiter(map(len, leaves), np.int64, len(leaves)), encode.count(leaves)])
+    stops = np.cumsum([len(x) for x in texts]).tolist()
+    return [counts[:, i:j] for i, j in zip([0, *stops], stops)]
 
 
 def token_trees(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame:
@@ -111,7 +136,7 @@ def token_trees(docs: DataFrame, tokenizer: str, text_col: str = "text") -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         for batch in batches:
-            trees = [TokenTree.of(x.as_py() or "", encode) for x in batch.column(1)]
+            trees = [TokenTree.over(x) for x in _counts([cut_leaves(x.as_py() or "") for x in batch.column(1)], encode)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([int(x.sums[1, 1]) for x in trees], pa.int64()), _as_arrow(trees)], schema.names)
 
@@ -142,17 +167,17 @@ def recount(trees: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         for batch in batches:
-            texts, new, encoded = [], [], []
-            for text, edits, tree in zip(batch.column(1), batch.column(2).to_pylist(), batch.column(4)):
-                text, before = text.as_py(), tree["chars"].values.to_numpy()
-                tree, done = TokenTree(before, tree["tokens"].values.to_numpy()), 0
-                for x in edits or ():
-                    if x and (x["removed"] or x["inserted"]):
-                        text, tree, n = tree.edit(text or "", x["at"] or 0, x["removed"] or 0, x["inserted"] or "", encode)
-                        done += n
-                texts.append(text)
-                new.append(tree)
-                encoded.append(done)
+            texts, edits = batch.column(1).to_pylist(), [
+                [y for y in x or () if y and (y["removed"] or y["inserted"])] for x in batch.column(2).to_pylist()]
+            new = [TokenTree(x["chars"].values.to_numpy(), x["tokens"].values.to_numpy()) for x in batch.column(4)]
+            encoded = np.zeros(len(texts), np.int64)
+            for k in range(max(map(len, edits), default=0)):  # the edit number k of all texts, as each builds on those before
+                rows = [i for i, x in enumerate(edits) if len(x) > k]
+                changes = [new[i].touched(texts[i] or "", x["at"] or 0, x["removed"] or 0, x["inserted"] or "")
+                           for i in rows for x in edits[i][k: k + 1]]
+                for i, change, counts in zip(rows, changes, _counts([x.leaves for x in changes], encode)):
+                    texts[i], new[i] = change.text, new[i].renewed(change, counts)
+                    encoded[i] += counts[0].sum()
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(texts, pa.string()), _as_arrow(new), batch.column(3),
                 pa.array([int(x.sums[1, 1]) for x in new], pa.int64()), pa.array(encoded, pa.int64())], schema.names)

@@ -8,10 +8,15 @@ import re
 import struct
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 
 #: Words of a generation whose ids a worker remembers. When one is full, the one before is forgotten, but for words that come up again.
 REMEMBERED_WORDS = 550_000
 
+#: Characters of texts whose words are looked up together.
+TOGETHER_CHARS = 2_000_000
+
 #: How byte-level vocabularies write a space.
 _SPACE = "\u0120"
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
@@ -81,6 +86,56 @@ class Encoder:
         for word, (head, *rest) in parted.items():
             known[word] = known[head] + b"".join(map(inner.__getitem__, rest))
 
+    def _knowing(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of remembered words, among them all of these as they are after a space."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.older, self.known = self.known, {}
+        known = self.known
+        new = set(words).difference(known)
+        if again := {x: self.older[x] for x in new if x in self.older}:
+            known.update(again)
+            new.difference_update(again)
+        if new:
+            self._learn(new)
+        return known
+
+    def count(self, texts: list[str]) -> np.ndarray:
+        """How many ids each text has. A word that many of the texts hold is looked up once for all of them."""
+        upto = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
+        found, start = [np.zeros(0, np.int64)], 0
+        while start < len(texts):
+            stop = int(np.searchsorted(upto, (upto[start - 1] if start else 0) + TOGETHER_CHARS)) + 1
+            found.append(self._count(texts[start:stop]))
+            start = stop
+        return np.concatenate(found)
+
+    def _count(self, texts: list[str]) -> np.ndarray:
+        for text in texts:
+            if self.checked:
+                break
+            self.encode(text)
+        every = "\0".join(texts)
+        special = [x for x in self.special if x in every]
+        apart = [i for i, x in enumerate(texts) if _SPACE_AFTER_SPACE.search(x) or special and any(y in x for y in special)]
+        alone = {i: len(self.encode(texts[i])) // 4 for i in apart}
+        words = pa.compute.split_pattern(pa.array(["" if i in alone else x for i, x in enumerate(texts)] if alone else texts, pa.large_string()), " ")
+        cuts, words = words.offsets.to_numpy(), words.flatten()
+        after_space = np.ones(len(words), bool)
+        after_space[cuts[:-1]] = False
+        firsts = words.take(pa.array(cuts[:-1])).to_pylist()
+        words = words.filter(pa.array(after_space)).dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        known = self._knowing(distinct)
+        size = np.fromiter(map(len, map(known.__getitem__, distinct)), np.int64, len(distinct)) // 4
+        before = np.r_[0, np.cumsum(size[words.indices.to_numpy()])]
+        cuts = cuts - np.arange(len(cuts))
+        found = before[cuts[1:]] - before[cuts[:-1]]
+        if some := [i for i, x in enumerate(firsts) if x]:
+            found[some] += [len(x.ids) for x in self.tokenizer.encode_batch_fast([firsts[i] for i in some], add_special_tokens=False)]
+        for i, n in alone.items():
+            found[i] = n
+        return found
+
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers; none for null."""
         if not text:
@@ -92,15 +147,7 @@ class Encoder:
             rest = [x[1:] for x in rest]
         else:
             first, *rest = text.split(" ")
-        if len(self.known) > REMEMBERED_WORDS:
-            self.older, self.known = self.known, {}
-        known = self.known
-        new = set(rest).difference(known)
-        if again := {x: self.older[x] for x in new if x in self.older}:
-            known.update(again)
-            new.difference_update(again)
-        if new:
-            self._learn(new)
+        known = self._knowing(rest)
         ids = (self.whole(first) if first else b"") + b"".join(map(known.__getitem__, rest))
         if not self.checked and rest:
             self.checked = True

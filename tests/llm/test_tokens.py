@@ -44,6 +44,18 @@ def test_new_words_are_encoded_together(byte_tokenizer):
     assert len(calls) < 30
 
 
+@pytest.mark.parametrize("file", ["byte_tokenizer", "word_tokenizer"])
+def test_words_of_many_texts_are_looked_up_together(file, texts, request):
+    encoder = Encoder(request.getfixturevalue(file))
+    texts = [x or "" for x in texts] + ["", " ", " one two", "one  two", "a\n b", *[f"the same words, number {i}" for i in range(50)]]
+    expected = [len(encoder.whole(x)) // 4 for x in texts]
+    encoder.encode("two words")
+    asked, knowing = [], encoder._knowing
+    encoder._knowing = lambda words: asked.extend(words) or knowing(words)
+    assert encoder.count(texts).tolist() == expected
+    assert asked.count("same") == 1 and encoder.count([]).tolist() == []
+
+
 def test_planes_round_trip():
     for ids in ([], [0], [1, 2**32 - 1, 7] * 99):
         assert token_store.from_planes(token_store.to_planes(np.array(ids, np.uint32))).tolist() == ids

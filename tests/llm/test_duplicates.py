@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
@@ -230,3 +232,20 @@ def test_words_are_hashed_together():
     size[-70:] = np.arange(70)
     expected = [xxhash.xxh64_intdigest(data[i: i + n]) for i, n in zip(start.tolist(), size.tolist())]
     assert fuzzy_lines.word_hashes(data, start, start + size).tolist() == expected
+
+
+def test_cells_of_a_bucket_travel_as_one_row():
+    draw = np.random.default_rng(5)
+    cell, line = draw.integers(0, 900, 3000).astype(np.uint64), draw.integers(0, 60, 3000)
+    texts = [f"zeile {x} \u00e9" if x % 3 else None for x in line.tolist()]
+    hashes = np.where(line % 3 > 0, line, 0).astype(np.uint64)
+    cells = pa.table({"cell": cell, "bits": line.astype(np.uint64), "hash": hashes, "text": pa.array(texts, pa.large_string())})
+    halves = [fuzzy_lines._packed_cells(x, 7) for x in (cells.slice(0, 1000), cells.slice(1000))]
+    assert [x.num_rows for x in halves] == [7, 7]
+    found = []
+    for k in range(7):
+        rows = fuzzy_lines._shared_cells(pa.Table.from_batches([x.slice(k, 1) for x in halves]))
+        found += [tuple(x.values()) for x in rows.to_pylist()]
+    distinct = set(zip(cell.tolist(), line.tolist(), hashes.tolist(), texts))
+    several = Counter(x[0] for x in distinct)
+    assert sorted(found, key=str) == sorted((x for x in distinct if several[x[0]] > 1), key=str)
